@@ -1,0 +1,84 @@
+"""Compare a Spark job with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+
+def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float | np.floating):
+        if math.isnan(value):
+            return None
+        return float(f"{float(value):.9g}") + 0.0
+    if isinstance(value, decimal.Decimal):
+        return float(f"{float(value):.9g}")
+    if isinstance(value, bool | np.bool_):
+        return bool(value)
+    if isinstance(value, int | np.integer):
+        return int(value)
+    if isinstance(value, pd.Timestamp):
+        if value is pd.NaT:
+            return None
+        if value.tzinfo is not None:
+            value = value.tz_convert("UTC").tz_localize(None)
+        return value.to_pydatetime().isoformat(sep=" ")
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat(sep=" ")
+    if isinstance(value, dt.date):
+        return f"{value.isoformat()} 00:00:00"
+    if isinstance(value, list | tuple | np.ndarray):
+        return tuple(_norm(v) for v in value)
+    if value is pd.NaT:
+        return None
+    return value
+
+
+def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in pdf.astype(object).itertuples(index=False, name=None):
+        out.append(tuple(None if (not isinstance(v, list | tuple | np.ndarray) and pd.isna(v)) else _norm(v) for v in rec))
+    return out
+
+
+def _sort_key(row: tuple):
+    return tuple((v is None, str(v)) for v in row)
+
+
+def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, max_show: int = 5) -> int:
+    """Assert the job and the statement return the same bag of rows; returns the row count."""
+    got_pdf = spark_df.toPandas()
+    want_pdf = con.sql(sql).df()
+    assert list(got_pdf.columns) == list(want_pdf.columns), (
+        f"columns differ: {list(got_pdf.columns)} vs {list(want_pdf.columns)}"
+    )
+    got = sorted(rows_of(got_pdf), key=_sort_key)
+    want = sorted(rows_of(want_pdf), key=_sort_key)
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        only_got = [r for r in got if r not in want_set][:max_show]
+        only_want = [r for r in want if r not in got_set][:max_show]
+        raise AssertionError(
+            f"{len(got)} rows vs {len(want)} expected\nonly in job: {only_got}\nonly in SQL: {only_want}"
+        )
+    return len(got)
