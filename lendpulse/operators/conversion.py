@@ -38,7 +38,7 @@ def originated_loans(apps: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def _tagged(apps: DataFrame, loans: DataFrame, window: Column) -> DataFrame:
+def tagged_rows(apps: DataFrame, loans: DataFrame, window: Column) -> DataFrame:
     """Accepted and originated rows in the time window, tagged with their segment."""
     in_range = apps.filter(window)
     accepted = in_range.filter(F.col("denial_code") == 0).select(
@@ -52,7 +52,7 @@ def _tagged(apps: DataFrame, loans: DataFrame, window: Column) -> DataFrame:
     return accepted.unionByName(originated)
 
 
-def _segment_sums() -> list[Column]:
+def segment_sums() -> list[Column]:
     out = []
     for side, name in (("orig", "originated"), ("acc", "accepted")):
         for seg in SEGMENTS:
@@ -66,8 +66,8 @@ def conversion_totals(apps: DataFrame, loans: DataFrame, first: dt.date, last: d
 
     A side with no row in the range gives NULL counts.
     """
-    rows = _tagged(apps, loans, on_days("application_ts", first, last))
-    return rows.agg(*_segment_sums()).select(
+    rows = tagged_rows(apps, loans, on_days("application_ts", first, last))
+    return rows.agg(*segment_sums()).select(
         F.lit(first).alias("start_date"), F.lit(last).alias("end_date"),
         *[f"{n}_{s.lower()}" for n in ("originated", "accepted") for s in SEGMENTS],
     )
@@ -78,8 +78,8 @@ def conversion_daily(apps: DataFrame, loans: DataFrame, start: dt.datetime, end:
     from lendpulse.functions.dates import ntz
 
     window = (F.col("application_ts") >= ntz(start)) & (F.col("application_ts") <= ntz(end))
-    rows = _tagged(apps, loans, window)
-    return rows.groupBy(application_day().alias("day")).agg(*_segment_sums()).select(
+    rows = tagged_rows(apps, loans, window)
+    return rows.groupBy(application_day().alias("day")).agg(*segment_sums()).select(
         "day", *[f"{n}_{s.lower()}" for n in ("originated", "accepted") for s in SEGMENTS]
     )
 

@@ -78,6 +78,18 @@ def upsert_history(old: DataFrame, new: DataFrame | None) -> DataFrame:
     return latest_rows(merged, HISTORY_KEY, ["refreshed_at"])
 
 
+def fold_new_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Fold freshly computed rows into the history; a new row always wins its key.
+
+    Old rows compete among themselves by ``refreshed_at``; any new row for
+    a key replaces them, whatever the stored write times say.
+    """
+    merged = old.select(*HISTORY_COLUMNS, F.lit(0).alias("_batch")).unionByName(
+        new.select(*HISTORY_COLUMNS, F.lit(1).alias("_batch"))
+    )
+    return latest_rows(merged, HISTORY_KEY, ["_batch", "refreshed_at"]).select(*HISTORY_COLUMNS)
+
+
 def daily_series(history: DataFrame) -> DataFrame:
     """Daily (window 1) rows, one per (section, metric_key, date), last write winning."""
     daily = history.filter(F.col("window_days") == 1)

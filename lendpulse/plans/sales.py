@@ -42,6 +42,16 @@ def daily_accept_count(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return A.daily_accept_count(_apps(spark, data_dir), today - dt.timedelta(days=days), today - DAY)
 
 
+# Distinct accepted applicants per day over the whole table: what the
+# streaming accept count converges to once every row has arrived.
+ACCEPT_COUNT_STREAM_SQL = """
+SELECT CAST(application_ts AS DATE) AS day, count(DISTINCT app_guid) AS accept_count
+FROM applications
+WHERE upper(rtrim(status)) IN ('A', 'P')
+GROUP BY 1
+"""
+
+
 def approx_daily_accept_count(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct accepted applicants per day over the whole table."""
     return A.approx_daily_accept_count(_apps(spark, data_dir), rsd)
