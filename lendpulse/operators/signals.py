@@ -96,6 +96,73 @@ def status_of(count: Column, yellow_at: Column, red_at: Column) -> Column:
     )
 
 
+def latest_point_stats(rows: DataFrame, keys: Sequence[str], x: str = "x") -> DataFrame:
+    """Statistics of every series at its latest row, as one window pass and one aggregate.
+
+    ``rows`` holds the usable points of each series (``keys`` plus
+    ``as_of_date``, ``x`` and the rule's band length ``window``). Per key:
+
+    * ``as_of_date`` and ``x`` of the latest row, ``_prev`` the x before it;
+    * ``_points`` the number of usable rows;
+    * ``_band_*`` count, mean and population stddev of the last ``window``
+      x values, the latest included (mean = x and stddev 0 when they are
+      all equal, so a flat series gives lower = upper = x exactly);
+    * ``_season_*`` the same over strictly earlier rows of the latest
+      row's month and day.
+
+    Only the latest point of a series is ever graded, so there is no need
+    for sliding frames over every row: each row is ranked once from the
+    newest and the grouped aggregate (combined map-side) reads only the
+    rows that matter.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("as_of_date").desc())
+    whole = Window.partitionBy(*keys)
+    ranked = rows.select(
+        *keys, "as_of_date", F.col(x).alias("_x"), "window",
+        F.row_number().over(newest_first).alias("_rn"),
+        F.max("as_of_date").over(whole).alias("_latest"),
+    )
+    xv = F.col("_x")
+    in_band = F.col("_rn") <= F.col("window")
+    in_season = (
+        (F.month("as_of_date") == F.month("_latest"))
+        & (F.dayofmonth("as_of_date") == F.dayofmonth("_latest"))
+        & (F.col("as_of_date") < F.col("_latest"))
+    )
+    band_x = F.when(in_band, xv)
+    season_x = F.when(in_season, xv)
+    stats = ranked.groupBy(*keys).agg(
+        F.max("_latest").alias("as_of_date"),
+        F.max(F.when(F.col("_rn") == 1, xv)).alias(x),
+        F.max(F.when(F.col("_rn") == 2, xv)).alias("_prev"),
+        F.count(F.lit(1)).alias("_points"),
+        F.count(band_x).alias("_band_count"),
+        F.avg(band_x).alias("_band_avg"),
+        F.stddev_pop(band_x).alias("_band_std"),
+        F.min(band_x).alias("_band_min"),
+        F.max(band_x).alias("_band_max"),
+        F.count(season_x).alias("_season_count"),
+        F.avg(season_x).alias("_season_mean"),
+        F.stddev_pop(season_x).alias("_season_std"),
+    )
+    flat = F.col("_band_min") == F.col("_band_max")
+    return stats.withColumns(
+        {
+            "_band_mean": F.when(flat, F.col("_band_min")).otherwise(F.col("_band_avg")),
+            "_band_std": F.when(flat, F.lit(0.0)).otherwise(F.col("_band_std")),
+        }
+    ).drop("_band_avg", "_band_min", "_band_max")
+
+
+def _seasonal_z(min_points: Column) -> Column:
+    usable = (
+        (F.col("_season_count") >= min_points)
+        & F.col("_season_std").isNotNull()
+        & (F.col("_season_std") != 0)
+    )
+    return F.when(usable, (F.col("x") - F.col("_season_mean")) / F.col("_season_std"))
+
+
 def latest_signals(series: DataFrame, rules: DataFrame, min_seasonal: int = 5) -> DataFrame:
     """Signals of every series at its latest non-null point, dynamic and static alike.
 
@@ -103,22 +170,16 @@ def latest_signals(series: DataFrame, rules: DataFrame, min_seasonal: int = 5) -
     change, signals, signal_count, yellow_at, red_at.
     """
     s = with_rules(non_null(series), rules)
-    x = F.col("value")
-    windows = rule_windows(rules)
-    band = _by_rule_window(windows, x, SERIES_KEY)
-    full = band["count"] == F.col("window")
-    season = seasonal_stats(x)
-    prev = F.lag(x).over(Window.partitionBy(*SERIES_KEY).orderBy("as_of_date"))
-    latest = F.max("as_of_date").over(Window.partitionBy(*SERIES_KEY))
-    staged = s.select(
-        *SERIES_KEY, "as_of_date", x.alias("x"), "mode", "direction", "signals", "z_limit",
+    stats = with_rules(latest_point_stats(s.withColumnRenamed("value", "x"), SERIES_KEY), rules)
+    full = F.col("_band_count") == F.col("window")
+    staged = stats.select(
+        *SERIES_KEY, "as_of_date", "x", "mode", "direction", "signals", "z_limit",
         "change_limit", "yellow_at", "red_at", "k", "lower", "upper",
-        F.when(full, band["mean"]).alias("_mean"),
-        F.when(full, band["stddev"]).alias("_std"),
-        zscore(x, season, min_seasonal).alias("_z"),
-        F.when(prev != 0, x / prev - 1).alias("change"),
-        latest.alias("_latest"),
-    ).filter(F.col("as_of_date") == F.col("_latest"))
+        F.when(full, F.col("_band_mean")).alias("_mean"),
+        F.when(full, F.col("_band_std")).alias("_std"),
+        _seasonal_z(F.lit(min_seasonal)).alias("_z"),
+        F.when(F.col("_prev") != 0, F.col("x") / F.col("_prev") - 1).alias("change"),
+    )
     dynamic = F.col("mode") == "dynamic"
     lower = F.when(dynamic, F.col("_mean") - F.col("k") * F.col("_std")).otherwise(F.col("lower"))
     upper = F.when(dynamic, F.col("_mean") + F.col("k") * F.col("_std")).otherwise(F.col("upper"))
@@ -186,40 +247,30 @@ def serving_snapshot(
     typed = series.withColumn("_type", F.max_by("value_type", "as_of_date").over(whole))
     usable = with_rules(non_null(typed), rules)
     usable = usable.filter(~F.array_contains(F.col("weekdays"), F.weekday("as_of_date")))
-    exploded = usable.withColumn(
-        "window_days", F.explode(F.array(*[F.lit(n) for n in windows]))
-    )
     count_type = is_count("_type")
-    x = None
+    with_x = None
     for n in windows:
-        roll = trailing(F.col("value"), n, count_type, keys)
-        x = F.when(F.col("window_days") == n, roll) if x is None else x.when(F.col("window_days") == n, roll)
-    with_x = exploded.withColumn("x", x)
+        piece = usable.select(
+            *SERIES_KEY, "as_of_date", "window", F.lit(n).alias("window_days"),
+            trailing(F.col("value"), n, count_type).alias("x"),
+        )
+        with_x = piece if with_x is None else with_x.unionByName(piece)
 
-    rule_lengths = rule_windows(rules)
-    band = _by_rule_window(rule_lengths, F.col("x"), keys)
-    ordered = Window.partitionBy(*keys).orderBy("as_of_date")
+    stats = with_rules(latest_point_stats(with_x, keys), rules)
     min_history = F.coalesce(F.col("min_history"), F.greatest(F.col("window"), F.lit(10)))
-    ready = (F.row_number().over(ordered) >= min_history) & (band["count"] == F.col("window"))
-    season = seasonal_stats(F.col("x"), keys)
-    prev = F.lag("x").over(ordered)
-    staged = with_x.select(
-        *keys, "as_of_date", "x", "mode", "direction", "signals", "z_limit", "change_limit",
-        "yellow_at", "red_at", "k", "window", "weekdays",
-        F.col("lower").alias("_static_lower"), F.col("upper").alias("_static_upper"),
-        F.when(ready, band["mean"]).alias("_mean"),
-        F.when(ready, band["stddev"]).alias("_std"),
-        season["count"].alias("_season_points"),
-        zscore(F.col("x"), season, F.col("min_seasonal")).alias("_z"),
-        F.when(prev != 0, (F.col("x") - prev) / prev).alias("change"),
-        F.max("as_of_date").over(Window.partitionBy(*keys)).alias("_latest"),
-    ).filter(F.col("as_of_date") == F.col("_latest"))
-
+    ready = (F.col("_points") >= min_history) & (F.col("_band_count") == F.col("window"))
     dynamic = F.col("mode") == "dynamic"
-    lower = F.when(dynamic, F.col("_mean") - F.col("k") * F.col("_std")).otherwise(F.col("_static_lower"))
-    upper = F.when(dynamic, F.col("_mean") + F.col("k") * F.col("_std")).otherwise(F.col("_static_upper"))
-    ev = staged.withColumns(
-        {"lower": lower, "upper": upper, "z": F.when(dynamic, F.col("_z"))}
+    mean, std = F.when(ready, F.col("_band_mean")), F.when(ready, F.col("_band_std"))
+    lower = F.when(dynamic, mean - F.col("k") * std).otherwise(F.col("lower"))
+    upper = F.when(dynamic, mean + F.col("k") * std).otherwise(F.col("upper"))
+    ev = stats.withColumns(
+        {
+            "lower": lower,
+            "upper": upper,
+            "z": F.when(dynamic, _seasonal_z(F.col("min_seasonal"))),
+            "change": F.when(F.col("_prev") != 0, (F.col("x") - F.col("_prev")) / F.col("_prev")),
+            "_mean": mean,
+        }
     )
     flags = signal_flags(F.col("x"), F.col("lower"), F.col("upper"), F.col("z"), F.col("change"))
     count = signal_count(flags)
@@ -233,7 +284,7 @@ def serving_snapshot(
         count.alias("signal_count"),
         signal_text(flags).alias("signals"),
         F.when(dynamic & F.col("_mean").isNotNull(), F.col("window")).otherwise(0).cast("int").alias("rolling_points_used"),
-        F.when(dynamic, F.col("_season_points")).otherwise(0).cast("int").alias("seasonal_points_used"),
+        F.when(dynamic, F.col("_season_count")).otherwise(0).cast("int").alias("seasonal_points_used"),
         F.lit(True).alias("_evaluated"),
     )
 
