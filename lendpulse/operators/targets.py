@@ -22,8 +22,10 @@ def week_columns(targets: DataFrame) -> list[str]:
 
 def clean_numbers(targets: DataFrame) -> DataFrame:
     """Long form: one row per (sheet row, value column) with the raw text and its number."""
-    cols = target_columns(targets)
-    long = targets.unpivot("metric", cols, "column_name", "raw")
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in target_columns(targets)]
+    )
+    long = targets.select("metric", F.inline(cells))
     return long.select("metric", "column_name", "raw", clean_number("raw").alias("number"))
 
 

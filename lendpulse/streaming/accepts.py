@@ -33,13 +33,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
-def application_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Applications arriving as Parquet files in ``source_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(APPLICATIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def application_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Applications arriving as Parquet files in ``source_dir``, oldest file first.
+
+    ``files_per_batch`` caps the files of one micro-batch; without it a
+    batch takes every file that has arrived.
+    """
+    reader = spark.readStream.schema(APPLICATIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def daily_accept_counts(applications: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def start_accept_count_stream(
     source_dir: str,
     sink_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query; each batch overwrites ``sink_path`` with the per-day counts."""

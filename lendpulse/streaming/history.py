@@ -32,13 +32,16 @@ from lendpulse.schemas import HISTORY, HISTORY_COLUMNS, METRIC_HISTORY
 MONTH = "archive_month"
 
 
-def metric_row_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Metric rows arriving as Parquet files in ``source_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(METRIC_HISTORY)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def metric_row_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Metric rows arriving as Parquet files in ``source_dir``, oldest file first.
+
+    ``files_per_batch`` caps the files of one micro-batch; without it a
+    batch takes every file that has arrived.
+    """
+    reader = spark.readStream.schema(METRIC_HISTORY)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -98,7 +101,7 @@ def start_history_stream(
     serving_path: str,
     checkpoint: str,
     rules: DataFrame,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the fold; every batch updates the history, then the serving rows."""
