@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendpulse.functions import codes
@@ -123,7 +123,7 @@ def daily_originated_new(
     )
     rows = originated_rows(apps.filter(window), loans).filter(codes.is_new_customer("steps"))
     daily = rows.groupBy(application_day().alias("day")).agg(F.count(F.lit(1)).alias("originated_count"))
-    latest = F.max("day").over(Window.partitionBy())
+    latest = daily.agg(F.max("day")).scalar()
     return daily.select("day", "originated_count", (F.col("day") == latest).alias("is_snapshot"))
 
 

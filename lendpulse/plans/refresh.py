@@ -30,12 +30,17 @@ from lendpulse.operators import history as H
 from lendpulse.operators import rules as R
 from lendpulse.operators import sales as A
 from lendpulse.operators.signals import serving_snapshot
+from lendpulse.plans._sql import HISTORY_CTE, LATEST_WRITE_ORDER
 from lendpulse.schemas import HISTORY_COLUMNS
 from lendpulse.session import run_dir
 from lendpulse.sources.files import write_partitioned, write_result_sets, write_table
 from lendpulse.sources.tables import read_table
 
 SALES_SECTION = "Sales"
+# Stored row order: files sorted this way compress well and keep tight
+# min/max statistics, so date and metric filters skip most row groups.
+HISTORY_ORDER = ["as_of_date", "section", "metric_key", "window_days"]
+SERVING_ORDER = ["section", "metric_key", "window_days"]
 # Metrics the refresh derives: extract name -> (metric_key, metric_label, source).
 DERIVED_METRICS = {
     "accept_count": ("AcceptCount", "Accept Count", "accept_count_extract"),
@@ -71,6 +76,54 @@ def to_history_rows(extract: DataFrame, name: str, refreshed_at: dt.datetime) ->
     )
 
 
+# Keys and values of the refreshed active history for the default as-of time:
+# new daily counts replace their keys, the rest keep their latest write, and
+# rows older than 730 days before the newest date are trimmed. Write times,
+# labels and sources of the new rows depend on the run and are left out.
+KPI_HISTORY_REFRESH_VALUES_SQL = (
+    "WITH "
+    + HISTORY_CTE.strip()
+    + f""",
+old AS (
+  SELECT * FROM history
+  QUALIFY row_number() OVER (PARTITION BY as_of_date, window_days, section, metric_key
+                             ORDER BY {LATEST_WRITE_ORDER}) = 1
+),
+acc AS (
+  SELECT CAST(application_ts AS DATE) AS as_of_date, CAST(count(DISTINCT app_guid) AS DOUBLE) AS value
+  FROM applications
+  WHERE upper(rtrim(status)) IN ('A', 'P')
+    AND application_ts >= DATE '2025-10-01' - INTERVAL 90 DAY AND application_ts < DATE '2025-10-01'
+  GROUP BY 1
+),
+org AS (
+  SELECT CAST(a.application_ts AS DATE) AS as_of_date, CAST(count(*) AS DOUBLE) AS value
+  FROM applications a JOIN loans l ON l.application_id = a.application_id AND l.portfolio_id = a.portfolio_id
+  WHERE a.denial_code = 0 AND upper(rtrim(l.loan_status)) NOT IN ('V', 'W', 'G', 'K')
+    AND NOT contains(upper(a.steps), 'R') AND NOT contains(upper(a.steps), 'O')
+    AND a.application_ts >= DATE '2025-10-01' - INTERVAL 90 DAY AND a.application_ts < DATE '2025-10-01'
+  GROUP BY 1
+),
+new AS (
+  SELECT as_of_date, 1 AS window_days, 'Sales' AS section, 'AcceptCount' AS metric_key, value FROM acc
+  UNION ALL
+  SELECT as_of_date, 1, 'Sales', 'OriginatedCount', value FROM org
+),
+merged AS (
+  SELECT * FROM new
+  UNION ALL
+  SELECT o.as_of_date, o.window_days, o.section, o.metric_key, o.value FROM old o
+  WHERE NOT EXISTS (
+    SELECT 1 FROM new n
+    WHERE n.as_of_date = o.as_of_date AND n.window_days = o.window_days
+      AND n.section = o.section AND n.metric_key = o.metric_key
+  )
+)
+SELECT * FROM merged WHERE as_of_date >= (SELECT max(as_of_date) FROM merged) - 729
+"""
+)
+
+
 def kpi_history_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -103,8 +156,10 @@ def kpi_history_refresh(
     flagged = H.split_retention(merged, retention_days)
     expired = flagged.filter(~F.col("kept")).drop("kept")
     write_partitioned(H.archive_content(expired), f"{base}/archive", "archive_month")
-    write_table(flagged.filter(F.col("kept")).drop("kept"), f"{base}/history")
+    kept = flagged.filter(F.col("kept")).drop("kept")
+    write_table(kept.sortWithinPartitions(*HISTORY_ORDER), f"{base}/history")
 
     rules = R.effective_rules(read_table(spark, data_dir, "metric_catalog"))
-    write_table(serving_snapshot(H.daily_series(merged), rules, windows, refreshed_at), f"{base}/serving")
+    serving = serving_snapshot(H.daily_series(merged), rules, windows, refreshed_at)
+    write_table(serving.sortWithinPartitions(*SERVING_ORDER), f"{base}/serving")
     return spark.read.parquet(f"{base}/history").select(*HISTORY_COLUMNS)
