@@ -13,8 +13,8 @@ batch upsert. The history table is partitioned by ``yyyy_MM`` month of
 
 Because the merge is deterministic and a replayed batch carries the same
 rows, replaying a batch after a failure yields the same history. After each
-batch the serving rows are rebuilt from the whole history, which is small
-(one row per metric and day). Progress is kept in the checkpoint folder, so
+batch the serving rows of the series the batch touched are recomputed from
+the stored history; the other series keep their stored serving rows. Progress is kept in the checkpoint folder, so
 a restarted query resumes with the next unprocessed file.
 """
 
@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendpulse.functions.dates import year_month
 from lendpulse.operators import history as H
-from lendpulse.operators.signals import serving_snapshot
+from lendpulse.operators.series import SERIES_KEY
+from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
 from lendpulse.schemas import HISTORY, HISTORY_COLUMNS, METRIC_HISTORY
 
 MONTH = "archive_month"
@@ -89,9 +90,57 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history_pat
         rows.unpersist()
 
 
-def rebuild_serving(spark: SparkSession, history_path: str, rules: DataFrame, serving_path: str) -> None:
+def touched_series(batch: DataFrame) -> DataFrame:
+    """Daily series (section, metric_key) that a micro-batch writes to."""
+    rows = H.canonical_history(batch).filter(F.col("window_days") == 1)
+    return rows.select(*SERIES_KEY).distinct()
+
+
+def rebuild_serving(
+    spark: SparkSession,
+    history_path: str,
+    rules: DataFrame,
+    serving_path: str,
+    touched: DataFrame | None = None,
+    batch_id: int | None = None,
+) -> None:
+    """Serving rows from the stored history.
+
+    A series' serving rows depend only on that series, so with ``touched``
+    only those series are recomputed and the stored rows of every other
+    series are kept as they are (with their own refresh time). The new
+    table is staged under the batch id before it replaces the old one.
+    When a batch touches at least half of the served series, rebuilding
+    everything is cheaper than keeping the rest, and is done instead.
+    """
     series = H.daily_series(read_history(spark, history_path))
-    serving_snapshot(series, rules).write.mode("overwrite").parquet(serving_path)
+    previous = _read_serving(spark, serving_path) if touched is not None else None
+    if previous is not None:
+        served = previous.select(*SERIES_KEY).distinct().count()
+        if 2 * touched.count() >= served:
+            previous = None
+    if previous is None:
+        serving_snapshot(series, rules).write.mode("overwrite").parquet(serving_path)
+        return
+    fresh = serving_snapshot(series.join(F.broadcast(touched), on=SERIES_KEY, how="left_semi"), rules)
+    kept = previous.join(F.broadcast(touched), on=SERIES_KEY, how="left_anti")
+    staging = f"{serving_path.rstrip('/')}_staging/batch_{batch_id}"
+    fresh.select(*SERVING_COLUMNS).unionByName(kept.select(*SERVING_COLUMNS)).write.mode(
+        "overwrite"
+    ).parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(serving_path)
+    _delete(spark, staging)
+
+
+def _read_serving(spark: SparkSession, serving_path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        stored = spark.read.parquet(serving_path)
+        stored.schema
+        return stored
+    except AnalysisException:
+        return None
 
 
 def start_history_stream(
@@ -110,8 +159,12 @@ def start_history_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        fold_batch(spark, batch, batch_id, history_path)
-        rebuild_serving(spark, history_path, rules, serving_path)
+        touched = touched_series(batch).cache()
+        try:
+            fold_batch(spark, batch, batch_id, history_path)
+            rebuild_serving(spark, history_path, rules, serving_path, touched, batch_id)
+        finally:
+            touched.unpersist()
 
     writer = (
         metric_row_stream(spark, source_dir, files_per_batch)

@@ -11,9 +11,11 @@ import tempfile
 
 from lendpulse.operators import history as H
 from lendpulse.operators import rules as R
+from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
 from lendpulse.schemas import APPLICATIONS, HISTORY_COLUMNS, METRIC_CATALOG, METRIC_HISTORY
 from lendpulse.streaming.accepts import start_accept_count_stream
 from lendpulse.streaming.history import read_history, start_history_stream
+from tests.oracle import rows_of
 
 T = dt.datetime
 
@@ -72,6 +74,7 @@ def test_history_stream_equals_batch_upsert_and_replays_safely(spark):
             _metric("9/2/25", "A", 2.0, T(2025, 9, 3, 1)),
             _metric("junk", "A", 9.0, T(2025, 9, 3, 1)),
             _metric("2025-08-31 00:00:00", "B", 5.0, T(2025, 9, 1, 1)),
+            _metric("2025-08-30", "C", 7.0, T(2025, 9, 1, 1)),
         ],
         [
             _metric("2025-09-01", "A", 1.5, T(2025, 9, 4, 1)),
@@ -93,7 +96,13 @@ def test_history_stream_equals_batch_upsert_and_replays_safely(spark):
     canonical = H.canonical_history(spark.createDataFrame(everything, METRIC_HISTORY))
     assert stored == rows(H.upsert_history(canonical, canonical))
     assert {(r[0], r[3], r[5]) for r in stored} >= {(dt.date(2025, 9, 1), "A", 1.5), (dt.date(2025, 9, 2), "A", 2.0)}
-    assert spark.read.parquet(serving).count() > 0
+    served = spark.read.parquet(serving)
+    columns = [c for c in SERVING_COLUMNS if c != "refreshed_at"]
+    full = serving_snapshot(H.daily_series(read_history(spark, history)), rules)
+    assert rows_of(served.select(*columns).orderBy(*columns).toPandas()) == rows_of(
+        full.select(*columns).orderBy(*columns).toPandas()
+    )
+    assert served.count() > 0
 
     start_history_stream(spark, source, history, serving, f"{base}/ckpt-replay", rules).awaitTermination()
     assert rows(read_history(spark, history)) == stored
