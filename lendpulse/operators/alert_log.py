@@ -40,7 +40,9 @@ def conversion_alert(counts: DataFrame, created: dt.datetime) -> DataFrame:
             members.append(F.lit(alert_time_text(created)).alias(key))
         else:
             members.append(F.col(name).cast(dtype).alias(key))
-    payload = F.to_json(F.array(F.struct(*members)))
+    # Every field is written, NULL ones as JSON null, so readers always
+    # find all thirteen keys.
+    payload = F.to_json(F.array(F.struct(*members)), {"ignoreNullFields": "false"})
     return counts.select(
         F.lit(CONVERSION_ALERT_TYPE).alias("alert_type"),
         ntz(created.replace(microsecond=0)).alias("created_ts"),
