@@ -65,15 +65,27 @@ def serving_windows(catalog: DataFrame) -> list[int]:
     return sorted(set(SERVING_WINDOWS) | defaults)
 
 
-def _serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    windows = serving_windows(_catalog(spark, data_dir))
+def default_windows(catalog: DataFrame) -> list[int]:
+    """The registry's default windows (a few values from the small catalog)."""
+    return sorted({int(r[0]) for r in catalog.select("window_days_default").distinct().collect() if r[0]})
+
+
+def _serving(spark: SparkSession, data_dir: str, windows: list[int] | tuple[int, ...] | None = None) -> DataFrame:
+    """Serving rows for ``windows`` only (default: published plus registry windows).
+
+    Each window length is its own pass over the series, so a view that
+    shows one window computes only that one.
+    """
+    if windows is None:
+        windows = serving_windows(_catalog(spark, data_dir))
     return G.serving_snapshot(daily_rows(spark, data_dir), catalog_rules(spark, data_dir), windows)
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry metric with its latest serving row, explanation and weekly delta."""
     deltas = S.period_delta(daily_rows(spark, data_dir))
-    return SC.scorecard(_catalog(spark, data_dir), _serving(spark, data_dir), deltas)
+    catalog = _catalog(spark, data_dir)
+    return SC.scorecard(catalog, _serving(spark, data_dir, default_windows(catalog)), deltas)
 
 
 def scorecard_build(spark: SparkSession, data_dir: str, view: str = "ALL") -> DataFrame:
@@ -114,7 +126,7 @@ def scorecard_build(spark: SparkSession, data_dir: str, view: str = "ALL") -> Da
 
 def latest_daily_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest daily value per series with its seven-day serving status (Yellow if none)."""
-    return SC.latest_daily_with_status(daily_rows(spark, data_dir), _serving(spark, data_dir), 7)
+    return SC.latest_daily_with_status(daily_rows(spark, data_dir), _serving(spark, data_dir, (7,)), 7)
 
 
 def overlay_serving(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
@@ -123,7 +135,9 @@ def overlay_serving(spark: SparkSession, data_dir: str, window_days: int = 7) ->
     The base row carries the metric's latest daily value and a Yellow
     status; a serving row with a numeric value and a valid status wins.
     """
-    latest = SC.latest_daily_with_status(daily_rows(spark, data_dir), _serving(spark, data_dir).limit(0), window_days)
+    latest = SC.latest_daily_with_status(
+        daily_rows(spark, data_dir), _serving(spark, data_dir, (window_days,)).limit(0), window_days
+    )
     per_metric = latest.groupBy("metric_key").agg(
         F.max_by(F.struct("value", "display"), "as_of_date").alias("_v")
     )
@@ -133,7 +147,7 @@ def overlay_serving(spark: SparkSession, data_dir: str, window_days: int = 7) ->
         "metric_key", "metric_label", "value_type",
         F.col("_v.display").alias("value"), F.lit("Yellow").alias("status"),
     )
-    serving = latest_rows_per_metric(_serving(spark, data_dir), window_days)
+    serving = latest_rows_per_metric(_serving(spark, data_dir, (window_days,)), window_days)
     out = FD.overlay_serving(base, serving, window_days)
     return out.select(
         "metric_key", "metric_label",
@@ -281,7 +295,7 @@ def sales_feed_build(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.coalesce("_bench_status", F.lit("Yellow")))
         .alias("status"),
     )
-    serving = latest_rows_per_metric(_serving(spark, data_dir), 7)
+    serving = latest_rows_per_metric(_serving(spark, data_dir, (7,)), 7)
     out = FD.overlay_serving(base, serving, 7)
     return out.select(
         "metric_key", "metric",
