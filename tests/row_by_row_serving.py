@@ -1,4 +1,4 @@
-"""Row-by-row version of the serving snapshot, used as the brute-force reference.
+"""Row-by-row version of the serving snapshot, used as the brute-force check.
 
 It computes every statistic with sliding window frames on every row of
 every series, then keeps each key's latest row: slow, but a direct reading

@@ -11,7 +11,7 @@ import pytest
 import lendpulse.plans as plans
 from lendpulse.plans import conversion, defaults, funnel, history, sales
 from tests.conftest import data_root
-from tests.oracle import rows_of
+from tests.duck_compare import rows_of
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

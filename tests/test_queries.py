@@ -15,7 +15,7 @@ import pytest
 
 import lendpulse.plans as plans
 from tests.conftest import data_root
-from tests.oracle import assert_same, duck_connection
+from tests.duck_compare import assert_same, duck_connection
 
 
 def _jobs_with_sql() -> list[tuple[str, object, str]]:

@@ -6,7 +6,7 @@ import os
 
 from lendpulse.plans import refresh
 from tests.conftest import data_root
-from tests.oracle import assert_same, duck_connection
+from tests.duck_compare import assert_same, duck_connection
 
 KEY_AND_VALUE = ["as_of_date", "window_days", "section", "metric_key", "value"]
 

@@ -1,4 +1,4 @@
-"""The serving snapshot equals its row-by-row reference on real and odd data."""
+"""The serving snapshot equals its row-by-row version on real and odd data."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ from lendpulse.operators import rules as R
 from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
 from lendpulse.sources.tables import read_table
 from tests.conftest import data_root
-from tests.oracle import rows_of
-from tests.reference_serving import serving_by_frames
+from tests.duck_compare import rows_of
+from tests.row_by_row_serving import serving_by_frames
 
 STAMP = dt.datetime(2025, 10, 1, 6, 0, 0)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_serving_matches_reference(spark, folder):
+def test_serving_matches_row_by_row_version(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     series = H.daily_series(H.canonical_history(read_table(spark, data_dir, "metric_history")))
     rules = R.effective_rules(read_table(spark, data_dir, "metric_catalog"))

@@ -15,7 +15,7 @@ from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
 from lendpulse.schemas import APPLICATIONS, HISTORY_COLUMNS, METRIC_CATALOG, METRIC_HISTORY
 from lendpulse.streaming.accepts import start_accept_count_stream
 from lendpulse.streaming.history import read_history, start_history_stream
-from tests.oracle import rows_of
+from tests.duck_compare import rows_of
 
 T = dt.datetime
 
