@@ -21,17 +21,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendpulse.operators.rules import rule_windows, with_rules
-from lendpulse.operators.series import (
-    SERIES_KEY,
-    frame_stats,
-    is_count,
-    non_null,
-    seasonal_stats,
-    trailing,
-    window_rollup,
-    zscore,
-)
+from lendpulse.operators.rules import with_rules
+from lendpulse.operators.series import SERIES_KEY, is_count, non_null, trailing, window_rollup
 
 SERVING_SOURCE = "window_rollup_from_history"
 SERVING_COLUMNS = [
@@ -42,19 +33,6 @@ SERVING_COLUMNS = [
 ]
 
 
-def _by_rule_window(windows: Sequence[int], value: Column, keys: Sequence[str]) -> dict[str, Column]:
-    """Band statistics with the frame length each row's rule asks for."""
-    out: dict[str, Column] = {}
-    for name in ("count", "mean", "stddev"):
-        expr = None
-        for n in windows:
-            stat = frame_stats(value, n, keys)[name]
-            hit = F.col("window") == n
-            expr = F.when(hit, stat) if expr is None else expr.when(hit, stat)
-        out[name] = expr
-    return out
-
-
 def fired(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 

@@ -17,6 +17,14 @@ def data_root() -> str:
     return root
 
 
+def data_folder(name: str) -> str:
+    """A data folder below ``TEST_DATA_DIR``; tests needing a missing one are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder below TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="lendpulse-tests-")

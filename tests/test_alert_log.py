@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
-import os
 
 from lendpulse.plans import segments
 from lendpulse.sources.tables import read_table
-from tests.conftest import data_root
+from tests.conftest import data_folder
 
 FIELDS = {
     "OriginatedCountNEW", "AcceptedCountNEW", "OriginatedCountRTG", "AcceptedCountRTG",
@@ -17,7 +16,7 @@ FIELDS = {
 
 
 def test_append_adds_one_conversion_alert(spark):
-    data_dir = os.path.join(data_root(), "odd")
+    data_dir = data_folder("odd")
     old = {tuple(r) for r in read_table(spark, data_dir, "alerts").collect()}
     log = segments.append_alerts(spark, data_dir).collect()
     new = [r for r in log if tuple(r) not in old]
@@ -33,6 +32,6 @@ def test_append_adds_one_conversion_alert(spark):
 
 
 def test_cleared_log_holds_only_the_new_alert(spark):
-    data_dir = os.path.join(data_root(), "odd")
+    data_dir = data_folder("odd")
     log = segments.append_alerts(spark, data_dir, clear=True).collect()
     assert [(r["alert_id"], r["alert_type"]) for r in log] == [(1, "ConvRate")]

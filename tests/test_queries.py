@@ -8,13 +8,12 @@ the tables with NULLs, repeated rows and repeated keys.
 from __future__ import annotations
 
 import importlib
-import os
 import pkgutil
 
 import pytest
 
 import lendpulse.plans as plans
-from tests.conftest import data_root
+from tests.conftest import data_folder
 from tests.duck_compare import assert_same, duck_connection
 
 
@@ -38,7 +37,7 @@ JOBS = _jobs_with_sql()
 
 @pytest.fixture(scope="module")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    return data_folder("odd")
 
 
 @pytest.fixture(scope="module")

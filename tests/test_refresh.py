@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from lendpulse.plans import refresh
-from tests.conftest import data_root
+from tests.conftest import data_folder, data_root
 from tests.duck_compare import assert_same, duck_connection
 
 KEY_AND_VALUE = ["as_of_date", "window_days", "section", "metric_key", "value"]
@@ -18,7 +18,7 @@ def test_refresh_keys_and_values_match_statement(spark):
 
 
 def test_refresh_stores_extracts_archive_and_serving(spark):
-    data_dir = os.path.join(data_root(), "odd")
+    data_dir = data_folder("odd")
     active = refresh.kpi_history_refresh(spark, data_dir)
     base = active.inputFiles()[0].split("/history/")[0]
     for part in ("raw/accept_count", "raw/originated_count", "merged", "archive", "serving"):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 
@@ -11,7 +10,7 @@ from lendpulse.operators import history as H
 from lendpulse.operators import rules as R
 from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
 from lendpulse.sources.tables import read_table
-from tests.conftest import data_root
+from tests.conftest import data_folder
 from tests.duck_compare import rows_of
 from tests.row_by_row_serving import serving_by_frames
 
@@ -20,7 +19,7 @@ STAMP = dt.datetime(2025, 10, 1, 6, 0, 0)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_serving_matches_row_by_row_version(spark, folder):
-    data_dir = os.path.join(data_root(), folder)
+    data_dir = data_folder(folder)
     series = H.daily_series(H.canonical_history(read_table(spark, data_dir, "metric_history")))
     rules = R.effective_rules(read_table(spark, data_dir, "metric_catalog"))
     got = serving_snapshot(series, rules, refreshed_at=STAMP).select(*SERVING_COLUMNS)
