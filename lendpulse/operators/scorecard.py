@@ -115,11 +115,8 @@ def scorecard_counts(card: DataFrame) -> DataFrame:
     )
 
 
-def latest_daily_with_status(series: DataFrame, serving: DataFrame, window_days: int = 7) -> DataFrame:
-    """Latest daily value per series with the status of its ``window_days`` serving row.
-
-    Without such a serving row the status is Yellow.
-    """
+def latest_daily_values(series: DataFrame) -> DataFrame:
+    """Latest non-null daily value of every series, with its display text."""
     latest = latest_rows(
         series.filter(F.col("value").isNotNull()).select(
             "section", "metric_key", "as_of_date", "metric_label", "value", "value_type"
@@ -127,10 +124,18 @@ def latest_daily_with_status(series: DataFrame, serving: DataFrame, window_days:
         ["section", "metric_key"],
         ["as_of_date"],
     )
+    return latest.withColumn("display", format_value("value", "value_type"))
+
+
+def latest_daily_with_status(series: DataFrame, serving: DataFrame, window_days: int = 7) -> DataFrame:
+    """Latest daily value per series with the status of its ``window_days`` serving row.
+
+    Without such a serving row the status is Yellow.
+    """
+    latest = latest_daily_values(series)
     status = serving.filter(F.col("window_days") == window_days).select("section", "metric_key", "status")
     joined = latest.join(status, on=["section", "metric_key"], how="left")
     return joined.select(
-        "section", "metric_key", "metric_label", "as_of_date", "value",
-        format_value("value", "value_type").alias("display"),
+        "section", "metric_key", "metric_label", "as_of_date", "value", "display",
         F.coalesce(F.col("status"), F.lit("Yellow")).alias("status"),
     )

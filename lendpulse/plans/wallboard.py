@@ -135,9 +135,7 @@ def overlay_serving(spark: SparkSession, data_dir: str, window_days: int = 7) ->
     The base row carries the metric's latest daily value and a Yellow
     status; a serving row with a numeric value and a valid status wins.
     """
-    latest = SC.latest_daily_with_status(
-        daily_rows(spark, data_dir), _serving(spark, data_dir, (window_days,)).limit(0), window_days
-    )
+    latest = SC.latest_daily_values(daily_rows(spark, data_dir))
     per_metric = latest.groupBy("metric_key").agg(
         F.max_by(F.struct("value", "display"), "as_of_date").alias("_v")
     )
