@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 
 from lendpulse.functions.dates import DEFAULT_AS_OF, as_datetime, midnight
 from lendpulse.operators import conversion as C
+from lendpulse.operators import funnel as U
 from lendpulse.operators import history as H
 from lendpulse.operators import rules as R
 from lendpulse.operators import sales as A
 from lendpulse.operators.signals import serving_snapshot
 from lendpulse.plans._sql import HISTORY_CTE, LATEST_WRITE_ORDER
+from lendpulse.plans.funnel import DAILY_FUNNEL_SQL, enriched_new_applications
 from lendpulse.schemas import HISTORY_COLUMNS
 from lendpulse.session import run_dir
 from lendpulse.sources.files import write_partitioned, write_result_sets, write_table
@@ -48,6 +50,84 @@ DERIVED_METRICS = {
 }
 
 
+# Daily funnel measures kept as history rows: metric_key -> daily funnel column.
+# Labels, sections (the catalog domain) and value types come from the catalog.
+FUNNEL_METRICS = {
+    "AppsThroughDoor": "seen",
+    "BidRate": "bid_rate",
+    "WinRate": "win_rate",
+    "AcceptRate": "accept_rate",
+    "ConvRate": "conversion_rate",
+    "FundedAmount": "funded",
+    "CostPerAccepted": "cost_per_accepted",
+}
+FUNNEL_SOURCE = "funnel_extract"
+
+
+# The daily funnel of the 90 days before the default as-of date, unpivoted
+# into history rows of the catalog's funnel metrics.
+FUNNEL_HISTORY_ROWS_SQL = (
+    "WITH daily AS ("
+    + DAILY_FUNNEL_SQL.replace(
+        "application_ts >= DATE '2025-09-24' AND application_ts < DATE '2025-10-02'",
+        "application_ts >= DATE '2025-07-03' AND application_ts < DATE '2025-10-01'",
+    )
+    + """),
+long AS (
+  SELECT day, 'AppsThroughDoor' AS metric_key, CAST(seen AS DOUBLE) AS value FROM daily
+  UNION ALL SELECT day, 'BidRate', bid_rate FROM daily
+  UNION ALL SELECT day, 'WinRate', win_rate FROM daily
+  UNION ALL SELECT day, 'AcceptRate', accept_rate FROM daily
+  UNION ALL SELECT day, 'ConvRate', conversion_rate FROM daily
+  UNION ALL SELECT day, 'FundedAmount', CAST(funded AS DOUBLE) FROM daily
+  UNION ALL SELECT day, 'CostPerAccepted', cost_per_accepted FROM daily
+)
+SELECT l.day AS as_of_date, 1 AS window_days, c.domain AS section, l.metric_key, c.metric_label,
+       l.value, c.value_type, 'funnel_extract' AS source
+FROM long l JOIN metric_catalog c USING (metric_key)
+"""
+)
+
+
+def funnel_history_rows(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, backfill_days: int = 90
+) -> DataFrame:
+    """Daily new-customer funnel measures of [today-backfill_days, today) as history rows.
+
+    One row per (day, catalog funnel metric) in the history layout without
+    the write time, which the fold into the history stamps. The funnel is
+    one aggregate per day over the enriched applications; the measures are
+    unpivoted into rows and labelled from the (broadcast) catalog.
+    """
+    today = as_datetime(as_of).date()
+    first, last = today - dt.timedelta(days=backfill_days), today - dt.timedelta(days=1)
+    daily = U.daily_funnel(enriched_new_applications(spark, data_dir, first, last))
+    long = daily.select(
+        "day",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(key).alias("metric_key"), F.col(col).cast("double").alias("value"))
+                    for key, col in FUNNEL_METRICS.items()
+                ]
+            )
+        ),
+    )
+    catalog = read_table(spark, data_dir, "metric_catalog").select(
+        "metric_key", "metric_label", "domain", "value_type"
+    )
+    return long.join(catalog, on="metric_key", how="inner").select(
+        F.col("day").alias("as_of_date"),
+        F.lit(1).alias("window_days"),
+        F.col("domain").alias("section"),
+        "metric_key",
+        "metric_label",
+        "value",
+        "value_type",
+        F.lit(FUNNEL_SOURCE).alias("source"),
+    )
+
+
 def daily_extracts(apps: DataFrame, loans: DataFrame, today: dt.date, days: int) -> dict[str, DataFrame]:
     """Per-day accept and NEW originated counts for the days [today-days, today)."""
     first = today - dt.timedelta(days=days)
