@@ -211,11 +211,14 @@ def kpi_history_refresh(
     backfill_days: int = 90,
     retention_days: int = 730,
     windows: tuple[int, ...] = (1, 7, 30, 60),
+    include_funnel: bool = False,
 ) -> DataFrame:
     """Run one refresh and return the active history it stored.
 
     With no new rows at all the stored history is carried over unchanged
-    (not re-deduplicated); retention and serving still run.
+    (not re-deduplicated); retention and serving still run. With
+    ``include_funnel`` the daily funnel measures of the same days are
+    folded in as well (see ``funnel_history_rows``).
     """
     today = as_datetime(as_of).date()
     refreshed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
@@ -224,6 +227,13 @@ def kpi_history_refresh(
 
     stored = write_result_sets(daily_extracts(apps, loans, today, backfill_days), f"{base}/raw")
     new_parts = [to_history_rows(spark.read.parquet(path), name, refreshed_at) for name, path in stored.items()]
+    if include_funnel:
+        funnel_rows = funnel_history_rows(spark, data_dir, as_of, backfill_days)
+        write_table(funnel_rows, f"{base}/raw/funnel")
+        stamped = spark.read.parquet(f"{base}/raw/funnel").withColumn(
+            "refreshed_at", F.lit(refreshed_at).cast("timestamp")
+        )
+        new_parts.append(stamped.select(*HISTORY_COLUMNS))
     new = new_parts[0]
     for part in new_parts[1:]:
         new = new.unionByName(part)

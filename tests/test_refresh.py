@@ -26,3 +26,11 @@ def test_refresh_stores_extracts_archive_and_serving(spark):
     merged = spark.read.parquet(f"{base}/merged").count()
     archived = spark.read.parquet(f"{base}/archive").count()
     assert active.count() + archived == merged
+
+
+def test_refresh_can_fold_funnel_rows(spark):
+    data_dir = data_folder("odd")
+    active = refresh.kpi_history_refresh(spark, data_dir, include_funnel=True)
+    funnel = refresh.funnel_history_rows(spark, data_dir).select("as_of_date", "section", "metric_key", "value")
+    folded = active.filter("source = 'funnel_extract'").select("as_of_date", "section", "metric_key", "value")
+    assert sorted(map(tuple, folded.collect()), key=str) == sorted(map(tuple, funnel.collect()), key=str)
