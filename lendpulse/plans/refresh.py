@@ -215,8 +215,9 @@ def kpi_history_refresh(
 ) -> DataFrame:
     """Run one refresh and return the active history it stored.
 
-    With no new rows at all the stored history is carried over unchanged
-    (not re-deduplicated); retention and serving still run. With
+    With no new rows at all the history keeps its rows (the latest write
+    of each key, so an already clean history comes back unchanged);
+    retention and serving still run. With
     ``include_funnel`` the daily funnel measures of the same days are
     folded in as well (see ``funnel_history_rows``).
     """
@@ -239,7 +240,7 @@ def kpi_history_refresh(
         new = new.unionByName(part)
 
     old = H.canonical_history(read_table(spark, data_dir, "metric_history"))
-    merged = old if new.isEmpty() else H.fold_new_rows(old, new)
+    merged = H.fold_new_rows(old, new)
     write_table(merged, f"{base}/merged")
     merged = spark.read.parquet(f"{base}/merged").select(*HISTORY_COLUMNS)
 

@@ -34,3 +34,11 @@ def test_refresh_can_fold_funnel_rows(spark):
     funnel = refresh.funnel_history_rows(spark, data_dir).select("as_of_date", "section", "metric_key", "value")
     folded = active.filter("source = 'funnel_extract'").select("as_of_date", "section", "metric_key", "value")
     assert sorted(map(tuple, folded.collect()), key=str) == sorted(map(tuple, funnel.collect()), key=str)
+
+
+def test_refresh_without_new_rows_keeps_the_latest_write_of_each_key(spark):
+    data_dir = data_folder("sf0.01")
+    active = refresh.kpi_history_refresh(spark, data_dir, as_of="2018-01-01 00:00:00")
+    keys = ["as_of_date", "window_days", "section", "metric_key"]
+    assert active.filter("source IN ('accept_count_extract', 'originated_count_extract')").count() == 0
+    assert active.count() == active.select(*keys).distinct().count() > 0
