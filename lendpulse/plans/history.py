@@ -51,17 +51,18 @@ def history_ingest(spark: SparkSession, data_dir: str, observation: Observation
     """Read the stored history with its declared schema and keep rows whose date parses.
 
     The stored schema is checked against the declared one first. The number
-    of rows read and dropped is recorded on ``observation`` while the result
-    is computed (no extra pass over the data).
+    of rows read and dropped is recorded on an observation while the result
+    is computed (no extra pass over the data): pass ``observation`` to read
+    ``read_rows`` and ``dropped_rows`` after an action; without one the job
+    attaches its own, named ``history_ingest``, whose figures Spark reports
+    to its query listeners.
     """
     check_schema(spark, table_path(data_dir, "metric_history"), METRIC_HISTORY)
-    raw = stored_history(spark, data_dir)
-    if observation is not None:
-        raw = raw.observe(
-            observation,
-            F.count(F.lit(1)).alias("read_rows"),
-            F.count_if(parse_history_date("as_of_date").isNull()).alias("dropped_rows"),
-        )
+    raw = stored_history(spark, data_dir).observe(
+        observation if observation is not None else "history_ingest",
+        F.count(F.lit(1)).alias("read_rows"),
+        F.count_if(parse_history_date("as_of_date").isNull()).alias("dropped_rows"),
+    )
     return H.canonical_history(raw)
 
 

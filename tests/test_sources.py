@@ -59,3 +59,18 @@ def test_declared_schemas_match_the_stored_tables(spark):
 def test_partitioned_jdbc_read_needs_its_bounds(spark):
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:unused", "applications", partition_column="application_id")
+
+
+def test_history_ingest_counts_dropped_rows(spark):
+    from pyspark.sql import Observation
+
+    from lendpulse.plans.history import history_ingest
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    seen = Observation("ingest")
+    kept = history_ingest(spark, data_dir, seen).count()
+    figures = seen.get
+    total = spark.read.parquet(os.path.join(data_dir, "metric_history.parquet")).count()
+    assert figures["read_rows"] == total
+    assert figures["read_rows"] - figures["dropped_rows"] == kept
+    assert history_ingest(spark, data_dir).count() == kept
