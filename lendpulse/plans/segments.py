@@ -40,6 +40,63 @@ def _thresholds(spark: SparkSession, data_dir: str, as_of: str, metric_key: str)
     return G.segment_thresholds(rates, rules, windows), rules
 
 
+# Per-segment thresholds for the default as-of date, with the conversion-rate
+# rule of the shipped catalog written out: band of 30 rows, k 1, bands from
+# the 30th day of a segment on, seasonal z from 5 earlier same-day points.
+SEGMENT_THRESHOLDS_SQL = """
+WITH a AS (SELECT * FROM applications WHERE application_ts < DATE '2025-10-01'),
+acc AS (
+  SELECT CAST(application_ts AS DATE) AS day,
+    sum(CASE WHEN NOT contains(upper(steps), 'R') AND NOT contains(upper(steps), 'O') THEN 1 ELSE 0 END) AS acc_new,
+    sum(CASE WHEN contains(upper(steps), 'R') THEN 1 ELSE 0 END) AS acc_rtg,
+    sum(CASE WHEN contains(upper(steps), 'O') AND NOT contains(upper(steps), 'R') THEN 1 ELSE 0 END) AS acc_rto
+  FROM a WHERE denial_code = 0 GROUP BY 1
+),
+org AS (
+  SELECT CAST(a.application_ts AS DATE) AS day,
+    sum(CASE WHEN NOT contains(upper(steps), 'R') AND NOT contains(upper(steps), 'O') THEN 1 ELSE 0 END) AS org_new,
+    sum(CASE WHEN contains(upper(steps), 'R') AND NOT contains(upper(steps), 'O') THEN 1 ELSE 0 END) AS org_rtg,
+    sum(CASE WHEN contains(upper(steps), 'O') AND NOT contains(upper(steps), 'R') THEN 1 ELSE 0 END) AS org_rto
+  FROM a JOIN loans l ON l.application_id = a.application_id AND l.portfolio_id = a.portfolio_id
+  WHERE a.denial_code = 0 AND upper(rtrim(l.loan_status)) NOT IN ('V', 'W', 'G', 'K') GROUP BY 1
+),
+daily AS (SELECT * FROM acc FULL OUTER JOIN org USING (day)),
+rates AS (
+  SELECT day, 'NEW' AS segment, coalesce(org_new, 0) AS originated, acc_new AS accepted FROM daily
+  UNION ALL SELECT day, 'RTG', coalesce(org_rtg, 0), acc_rtg FROM daily
+  UNION ALL SELECT day, 'RTO', coalesce(org_rto, 0), acc_rto FROM daily
+),
+r AS (SELECT *, originated / accepted AS rate FROM rates WHERE accepted > 0),
+bounds AS (SELECT * FROM (VALUES ('NEW', 0.10, 1.0), ('RTG', 0.65, 1.0), ('RTO', 0.10, 1.0)) b(segment, lo, hi)),
+w AS (
+  SELECT r.*,
+    count(rate) OVER f AS n, avg(rate) OVER f AS m, stddev_pop(rate) OVER f AS sd,
+    min(rate) OVER f AS mn, max(rate) OVER f AS mx,
+    row_number() OVER (PARTITION BY segment ORDER BY day) AS pos,
+    lag(rate) OVER (PARTITION BY segment ORDER BY day) AS prev,
+    count(rate) OVER s AS s_n, avg(rate) OVER s AS s_m, stddev_pop(rate) OVER s AS s_sd
+  FROM r
+  WINDOW f AS (PARTITION BY segment ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+         s AS (PARTITION BY segment, month(day), dayofmonth(day) ORDER BY day
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+banded AS (
+  SELECT *, n = 30 AND pos >= 30 AS ready,
+    CASE WHEN mn = mx THEN mn ELSE m END AS band_mean, CASE WHEN mn = mx THEN 0.0 ELSE sd END AS band_sd
+  FROM w
+)
+SELECT b.segment, b.day, CAST(b.originated AS BIGINT) AS originated, CAST(b.accepted AS BIGINT) AS accepted, b.rate,
+  CASE WHEN ready THEN band_mean END AS rolling_mean, CASE WHEN ready THEN band_sd END AS rolling_std,
+  CASE WHEN ready THEN band_mean - band_sd END AS lower_threshold,
+  CASE WHEN ready THEN band_mean + band_sd END AS upper_threshold,
+  bounds.lo AS static_lower, bounds.hi AS static_upper, strftime(b.day, '%m-%d') AS month_day,
+  s_m AS seasonal_mean, s_sd AS seasonal_std, CAST(s_n AS INTEGER) AS seasonal_points,
+  CASE WHEN s_n >= 5 AND s_sd IS NOT NULL AND s_sd <> 0 THEN (rate - s_m) / s_sd END AS seasonal_zscore,
+  CASE WHEN prev <> 0 THEN rate / prev - 1 END AS pct_change
+FROM banded b JOIN bounds USING (segment)
+"""
+
+
 def segment_thresholds(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, metric_key: str = CONVERSION_METRIC
 ) -> DataFrame:

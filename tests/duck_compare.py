@@ -28,6 +28,10 @@ def _norm(value):
     if isinstance(value, float | np.floating):
         if math.isnan(value):
             return None
+        if abs(value) < 1e-12:
+            # Differences of equal sums come out as 0 or as a last-bit
+            # remainder depending on summation order; both mean zero.
+            return 0.0
         return float(f"{float(value):.9g}") + 0.0
     if isinstance(value, decimal.Decimal):
         return float(f"{float(value):.9g}")
