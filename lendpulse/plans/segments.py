@@ -20,6 +20,7 @@ from lendpulse.operators import alert_log as L
 from lendpulse.operators import conversion as C
 from lendpulse.operators import rules as R
 from lendpulse.operators import segments as G
+from lendpulse.plans._sql import RULES_CTE
 from lendpulse.session import run_dir
 from lendpulse.sources.tables import read_table
 
@@ -105,6 +106,45 @@ def segment_thresholds(
     return thresholds
 
 
+# Each segment graded at its latest day with the catalog's conversion-rate
+# rule: dynamic mode tests the band (gated by direction), the seasonal z and
+# the change, each only when its letter is enabled; static mode tests the
+# segment's fixed bounds.
+SEGMENT_CONVERSION_ALERTS_SQL = (
+    "WITH t AS ("
+    + SEGMENT_THRESHOLDS_SQL
+    + "),\n"
+    + RULES_CTE.strip()
+    + """,
+rule AS (SELECT * FROM rules WHERE metric_key = 'ConvRate'),
+latest AS (SELECT * FROM t QUALIFY day = max(day) OVER (PARTITION BY segment)),
+g AS (
+  SELECT l.*, r.mode, r.direction, r.signals AS letters, r.z_limit, r.change_limit, r.yellow_at, r.red_at,
+    CASE WHEN r.mode = 'dynamic' THEN l.lower_threshold ELSE l.static_lower END AS lo,
+    CASE WHEN r.mode = 'dynamic' THEN l.upper_threshold ELSE l.static_upper END AS hi
+  FROM latest l, rule r
+),
+f AS (
+  SELECT *,
+    coalesce((mode <> 'dynamic' OR (list_contains(letters, 'L') AND direction <> 'upper_only'))
+             AND lo IS NOT NULL AND rate <= lo, false) AS fl,
+    coalesce((mode <> 'dynamic' OR (list_contains(letters, 'U') AND direction <> 'lower_only'))
+             AND hi IS NOT NULL AND rate >= hi, false) AS fu,
+    coalesce(mode = 'dynamic' AND list_contains(letters, 'Z') AND abs(seasonal_zscore) >= z_limit, false) AS fz,
+    coalesce(mode = 'dynamic' AND list_contains(letters, 'P') AND abs(pct_change) >= change_limit, false) AS fp
+  FROM g
+)
+SELECT segment, day, originated, accepted, rate, mode, lo AS lower, hi AS upper, seasonal_zscore, pct_change,
+  concat_ws('|', CASE WHEN fl THEN 'L' END, CASE WHEN fu THEN 'U' END, CASE WHEN fz THEN 'Z' END,
+            CASE WHEN fp THEN 'P' END) AS signals,
+  CAST(fl::INT + fu::INT + fz::INT + fp::INT AS INTEGER) AS signal_count,
+  CASE WHEN fl::INT + fu::INT + fz::INT + fp::INT >= red_at THEN 'Red'
+       WHEN fl::INT + fu::INT + fz::INT + fp::INT >= yellow_at THEN 'Yellow' ELSE 'Green' END AS status
+FROM f
+"""
+)
+
+
 def segment_conversion_alerts(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, metric_key: str = CONVERSION_METRIC
 ) -> DataFrame:
