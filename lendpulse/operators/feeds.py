@@ -43,10 +43,10 @@ def overlay_serving(base: DataFrame, serving: DataFrame, window_days: int = 7) -
     ).drop("_serving_value", "_serving_status")
 
 
-# Display labels that older feeds used, mapped to the current labels.
+# Raw funnel labels mapped to the executive-facing labels shown on feeds.
 LABEL_RENAMES = {
-    "Accept Count (4h)": "Accept Count",
-    "Conv Rate": "Conversion Rate",
+    "Seen": "Apps through the door",
+    "Accepted": "Accept Count",
 }
 
 
@@ -55,7 +55,8 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
 
     A feed grouped by ``section`` or ``domain`` has that column renamed to
     ``group_name``; a history-shaped feed (with ``metric_label``) uses the
-    label as the metric. Two legacy labels are renamed.
+    label as the metric. The raw funnel labels ``Seen`` and ``Accepted``
+    become their display labels.
     """
     cols = set(feed.columns)
     out = feed

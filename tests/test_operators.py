@@ -221,3 +221,18 @@ def test_segment_grades_use_each_segments_bounds(spark):
     got = {r["segment"]: (r["signals"], r["status"], r["pct_change"]) for r in out.collect()}
     assert got["NEW"][0:2] == ("L", "Red") and got["NEW"][2] == pytest.approx(-0.9)
     assert got["RTG"][0:2] == ("L", "Red") and got["RTG"][2] is None
+
+
+def test_normalize_feed_renames_group_and_raw_labels(spark):
+    from lendpulse.operators.feeds import normalize_feed
+
+    feed = spark.createDataFrame(
+        [("Sales", "Seen", 10.0), ("Sales", "Accepted", 4.0), ("Sales", "Bid Rate", 0.5)],
+        "section string, metric_label string, value double",
+    )
+    got = sorted(tuple(r) for r in normalize_feed(feed).collect())
+    assert got == [
+        ("Sales", "Accept Count", 4.0, None),
+        ("Sales", "Apps through the door", 10.0, None),
+        ("Sales", "Bid Rate", 0.5, None),
+    ]
