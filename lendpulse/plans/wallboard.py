@@ -240,29 +240,35 @@ def latest_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# The ten sales KPIs of the development feed: (label, summary column, value type).
+# The ten KPIs of the development sales feed, in display order:
+# (label, period-summary column, value type, targets-sheet row benchmarking it).
 SALES_KPIS = [
-    ("Total Leads (all)", "seen", "count"),
-    ("Accept Count", "accepted", "count"),
-    ("Originated Count", "originated", "count"),
-    ("Funded Amount", "funded", "currency"),
-    ("Bid Cost", "bid_cost", "currency"),
-    ("Accept Rate", "accept_rate", "rate"),
-    ("Conversion Rate", "conversion_rate", "rate"),
-    ("Bid Rate", "bid_rate", "rate"),
-    ("Win Rate", "win_rate", "rate"),
-    ("Scoring Rate", "scoring_rate", "rate"),
+    ("Apps through the door", "seen", "count", "Total Leads (all)"),
+    ("Scoring Count", "scored", "count", None),
+    ("Scoring Rate", "scoring_rate", "rate", "Scoring Rate"),
+    ("Bid Count", "bids", "count", None),
+    ("Bidding Rate", "bid_rate", "rate", "Bid Rate"),
+    ("Accept Count", "accepted", "count", None),
+    ("Accept Rate", "accept_rate", "rate", None),
+    ("Originated Count", "originated", "count", "Originated Count"),
+    ("Originated Rate (Conversion Rate)", "conversion_rate", "rate", None),
+    ("Loans Funded", "funded", "count", None),
 ]
-# KPIs whose summary status is held at Yellow until a serving row replaces it.
-HELD_YELLOW = ("Accept Count", "Accept Rate", "Conversion Rate", "Funded Amount")
+# KPIs whose status is held at Yellow until a serving row replaces it.
+HELD_YELLOW = ("Accept Count", "Accept Rate", "Originated Rate (Conversion Rate)", "Loans Funded")
+# KPIs that serving rows may replace: label -> catalog metric key.
+SERVED_KPIS = {"Accept Count": "AcceptCount", "Originated Count": "OriginatedCount"}
 
 
 def sales_feed_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development feed of ten sales KPIs.
 
-    Values come from the funnel period summary; statuses from the weekly
-    benchmark grade of the same label, with four KPIs held at Yellow; then
-    serving rows (seven-day window) replace value and status where usable.
+    Values come from the new-customer funnel period summary. A KPI with a
+    row in the weekly targets sheet is Green when the mean of its week
+    cells is at least the value and Red when below; without a benchmark
+    (or a value) it is Yellow, and four KPIs are held at Yellow. Then the
+    seven-day serving rows of the accept and originated counts replace
+    value and status where they are usable.
     """
     daily = _apps_loans_daily(spark, data_dir)
     summary = U.period_summary(daily.select("day", "seen", "scored", "accepted", "originated", "bids", "bid_cost", "funded"))
@@ -271,32 +277,32 @@ def sales_feed_build(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(
                 *[
                     F.struct(
+                        F.lit(position).alias("position"),
                         F.lit(label).alias("metric"),
                         F.col(col).cast("double").alias("_value"),
                         F.lit(vtype).alias("value_type"),
+                        F.lit(target).cast("string").alias("_target"),
+                        F.lit(SERVED_KPIS.get(label)).cast("string").alias("metric_key"),
                     )
-                    for label, col, vtype in SALES_KPIS
+                    for position, (label, col, vtype, target) in enumerate(SALES_KPIS, start=1)
                 ]
             )
         )
     )
-    bench = T.benchmark_alert(read_table(spark, data_dir, "kpi_targets"), history_rows(spark, data_dir)).select(
-        "metric", "benchmark", F.col("status").alias("_bench_status")
-    )
-    labelled = kpis.join(bench, on="metric", how="left").join(
-        _catalog(spark, data_dir).select(F.col("metric_label").alias("metric"), "metric_key"), on="metric", how="left"
+    bench = T.benchmarks(read_table(spark, data_dir, "kpi_targets")).select(
+        F.col("metric").alias("_target"), F.col("week_mean").alias("benchmark")
     )
+    labelled = kpis.join(bench, on="_target", how="left")
+    graded = T.benchmark_status("benchmark", "_value")
     base = labelled.select(
-        "metric_key", "metric", "value_type", "benchmark",
+        "position", "metric_key", "metric", "value_type", "benchmark",
         format_value("_value", "value_type").alias("value"),
-        F.when(F.col("metric").isin(*HELD_YELLOW), F.lit("Yellow"))
-        .otherwise(F.coalesce("_bench_status", F.lit("Yellow")))
-        .alias("status"),
+        F.when(F.col("metric").isin(*HELD_YELLOW), F.lit("Yellow")).otherwise(graded).alias("status"),
     )
     serving = latest_rows_per_metric(_serving(spark, data_dir, (7,)), 7)
     out = FD.overlay_serving(base, serving, 7)
     return out.select(
-        "metric_key", "metric",
+        "position", "metric_key", "metric",
         F.when(F.col("from_serving"), format_value(F.col("value").cast("double"), "value_type"))
         .otherwise(F.col("value"))
         .alias("value"),
