@@ -14,6 +14,7 @@ from lendpulse.operators import series as S
 from lendpulse.operators import signals as G
 from lendpulse.operators import targets as T
 from lendpulse.operators.history import latest_snapshot
+from lendpulse.operators.rules import finite
 from lendpulse.plans.alerting import catalog_rules
 from lendpulse.plans.history import daily_rows, history_rows
 from lendpulse.session import run_dir
@@ -172,18 +173,20 @@ def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.normalize_feed(snap.select("section", "metric_label", "value", "status"))
 
 
-# Funnel-day measures shown on the feed: (catalog metric key, daily column, value type).
+# Rows of the latest-day feed, in display order: (label, daily column, kind).
+# Counts keep the raw funnel labels, which ``normalize_feed`` turns into
+# display labels; rates carry their display labels.
 FEED_MEASURES = [
-    ("AppsThroughDoor", "seen", "count"),
-    ("AcceptCount", "accepted", "count"),
-    ("OriginatedCount", "originated", "count"),
-    ("FundedAmount", "funded", "currency"),
-    ("CostPerAccepted", "cost_per_accepted", "currency"),
-    ("AcceptRate", "accept_rate", "rate"),
-    ("ConvRate", "conversion_rate", "rate"),
-    ("BidRate", "bid_rate", "rate"),
-    ("WinRate", "win_rate", "rate"),
+    ("Seen", "seen", "count"),
+    ("Scored", "scored", "count"),
+    ("Accepted", "accepted", "accepted"),
+    ("Scoring Rate", "scoring_rate", "rate"),
+    ("Accept Rate", "accept_rate", "rate"),
+    ("Conversion Rate", "conversion_rate", "rate"),
+    ("Bid Rate", "bid_rate", "rate"),
+    ("Win Rate", "win_rate", "rate"),
 ]
+ACCEPT_COUNT_KEY = "AcceptCount"
 
 
 def _apps_loans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +199,11 @@ def _apps_loans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest funnel day as display rows with simple statuses.
+    """The latest new-customer funnel day as display rows with simple statuses.
 
-    Counts and amounts are Red when not positive and Yellow when missing;
-    the accept count is also Red at or under its catalog lower bound;
-    rates are Green.
+    Counts are Red when not positive, Yellow when missing and Green
+    otherwise; the accepted count is also Red at or under the accept-count
+    metric's lower bound in the catalog. Rates are Green.
     """
     daily = _apps_loans_daily(spark, data_dir)
     last = daily.filter(F.col("day") == daily.agg(F.max("day")).scalar())
@@ -210,33 +213,37 @@ def latest_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(
                 *[
                     F.struct(
-                        F.lit(key).alias("metric_key"),
+                        F.lit(position).alias("position"),
+                        F.lit(label).alias("metric"),
                         F.col(col).cast("double").alias("value"),
-                        F.lit(vtype).alias("value_type"),
+                        F.lit(kind).alias("_kind"),
                     )
-                    for key, col, vtype in FEED_MEASURES
+                    for position, (label, col, kind) in enumerate(FEED_MEASURES, start=1)
                 ]
             )
         ),
     )
-    catalog = _catalog(spark, data_dir).select(
-        "metric_key", "metric_label", "drilldown_url", F.col("static_lower").alias("_lower")
+    lower = (
+        _catalog(spark, data_dir)
+        .filter(F.col("metric_key") == ACCEPT_COUNT_KEY)
+        .select(finite("static_lower").alias("_lower"))
     )
-    joined = rows.join(catalog, on="metric_key", how="left")
+    # The bound (at most one catalog row) attaches to the accepted row only.
+    joined = rows.join(lower.withColumn("_kind", F.lit("accepted")), on="_kind", how="left")
     v = F.col("value")
-    is_rate = F.col("value_type") == "rate"
+    is_rate = F.col("_kind") == "rate"
     status = (
         F.when(is_rate, F.lit("Green"))
         .when(v.isNull(), F.lit("Yellow"))
         .when(v <= 0, F.lit("Red"))
-        .when((F.col("metric_key") == "AcceptCount") & (v <= F.col("_lower")), F.lit("Red"))
+        .when(F.col("_lower").isNotNull() & (v <= F.col("_lower")), F.lit("Red"))
         .otherwise(F.lit("Green"))
     )
+    value_type = F.when(is_rate, F.lit("rate")).otherwise(F.lit("count"))
     return joined.select(
-        F.lit("Sales").alias("group_name"), "metric_key",
-        F.coalesce("metric_label", "metric_key").alias("metric"),
-        "value", format_value(v, "value_type").alias("display"),
-        status.alias("status"), F.col("drilldown_url").alias("link"), F.col("day").alias("as_of_date"),
+        F.lit("Sales").alias("group_name"), "position", "metric", "value",
+        format_value(v, value_type).alias("display"),
+        status.alias("status"), F.lit(None).cast("string").alias("link"), F.col("day").alias("as_of_date"),
     )
 
 
