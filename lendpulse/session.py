@@ -44,25 +44,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+_local_folders: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs.
+    """Shared folder for job outputs and stored intermediates.
 
     On a cluster this is the folder the cluster names in
-    ``spark.checkpoint.dir``. Only when it is unset and the session runs in
-    local mode is a private folder created and registered, so a local run
-    still has somewhere to cut lineage.
+    ``spark.checkpoint.dir``, or else one below the warehouse. A local
+    session without that setting gets one private folder. The session's
+    settings are only read, never changed.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="lendpulse-")
-    else:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_lendpulse_checkpoints"
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if (spark.sparkContext.master or "").startswith("local"):
+        app = spark.sparkContext.applicationId
+        if app not in _local_folders:
+            _local_folders[app] = tempfile.mkdtemp(prefix="lendpulse-")
+        return _local_folders[app]
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_lendpulse_runs"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -70,23 +71,4 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return its folder."""
-    path = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be inspected."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = [
-    "build_session",
-    "ensure_checkpoint_dir",
-    "local_path",
-    "run_dir",
-    "shared_dir",
-]
+__all__ = ["build_session", "run_dir", "shared_dir"]
