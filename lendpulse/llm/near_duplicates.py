@@ -12,7 +12,9 @@ texts within the chosen miss probability:
    the miss probability. Each class keeps its most similar hubs.
 4. Survivors are confirmed on their full shingle sets and joined into groups.
 5. Buckets whose members still lie in different groups are compared across
-   groups, block against block, so that no link is lost to the choice of hubs.
+   groups, block against block: first the most similar pair of any two groups,
+   which joins most of them, then all pairs that are left. So no link is lost to
+   the choice of hubs, and large groups never list their pairs.
 """
 
 from __future__ import annotations
@@ -118,19 +120,32 @@ def _tested(least: list[int]):
     return run
 
 
-def _across(least: list[int]):
-    """Pairs of one block pair that lie in different groups and pass the tests."""
+def _best(equal: np.ndarray, *groups: np.ndarray) -> np.ndarray:
+    """Indices of the entries with the most equal values for each combination of ``groups``."""
+    order = np.lexsort((-equal, *groups))
+    changed = np.any([g[order][1:] != g[order][:-1] for g in groups], axis=0)
+    return order[np.r_[True, changed]] if len(order) else order
+
+
+def _across(least: list[int], best: bool):
+    """Pairs of one block pair that lie in different groups and pass the tests; with ``best`` only one for any two groups."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        a, b = [], []
+        found = [np.zeros((5, 0), np.int64)]
         if left.num_rows and right.num_rows:
             ids, groups, signatures = right["id"].to_numpy(), right["root"].to_numpy(), _matrix(right["signature"].combine_chunks())
             for one, group, signature in zip(left["id"].to_pylist(), left["root"].to_pylist(), _matrix(left["signature"].combine_chunks()), strict=True):
                 other = np.flatnonzero(groups != group)
-                alive, _ = _agreement(np.broadcast_to(signature, (len(other), len(signature))), signatures[other], least)
-                b.append(ids[other[alive]])
-                a.append(np.full(len(alive), one, np.int64))
-        return pa.table({"a": np.concatenate([np.zeros(0, np.int64), *a]), "b": np.concatenate([np.zeros(0, np.int64), *b])})
+                alive, equal = _agreement(np.broadcast_to(signature, (len(other), len(signature))), signatures[other], least)
+                other = other[alive]
+                if best:
+                    keep = _best(equal, groups[other])
+                    other, equal = other[keep], equal[keep]
+                same = np.ones(len(other), np.int64)
+                found.append(np.stack([one * same, ids[other], group * same, groups[other], equal]))
+        a, b, own, others, equal = np.concatenate(found, axis=1)
+        keep = _best(equal, own, others) if best else slice(None)
+        return pa.table({"a": a[keep], "b": b[keep]})
 
     return run
 
@@ -161,7 +176,7 @@ def _sided(frame: DataFrame, side: str, value: str, name: str) -> DataFrame:
     return frame.select(F.col("id").alias(side), F.col(value).alias(name))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-6, hubs: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-5, hubs: int = 2) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a similarity of at least ``percent`` / 100.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -202,21 +217,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
         both = pairs.join(_sided(sets, "a", "shingles", "set_a"), "a").join(_sided(sets, "b", "shingles", "set_b"), "b")
         return stored(both.mapInArrow(_confirmed(percent), "a long, b long"), "confirmed")
 
-    links = confirmed(first)
-    roots = components(links)
-    placed = members.join(roots, F.col("id") == F.col("node"), "left").select("bucket", "n", "id", F.coalesce("root", "id").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket", "low")
-    apart = placed.join(mixed, "bucket").join(signatures, "id").withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = ["bucket", "id", "root", "signature"]
-    left = apart.where("root != low").select(*columns, F.col("block").alias("x"), every.alias("y"))
-    right = apart.select(*(F.expr(c).alias(c) for c in columns), F.col("block").alias("y"), every.alias("x"))
-    keys = ["bucket", "x", "y"]
-    rest = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_across(least), "a long, b long")
-    second = confirmed(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    columns, keys = ["bucket", "id", "root", "signature"], ["bucket", "x", "y"]
+
+    def across(links: DataFrame, best: bool) -> DataFrame:
+        """Pairs of members of one bucket that ``links`` leave in different groups."""
+        placed = members.join(components(links), F.col("id") == F.col("node"), "left").select("bucket", "n", "id", F.coalesce("root", "id").alias("root"))
+        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket", "low")
+        apart = placed.join(mixed, "bucket").join(signatures, "id").withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        left = apart.where("root != low").select(*columns, F.col("block").alias("x"), every.alias("y"))
+        right = apart.select(*(F.expr(c).alias(c) for c in columns), F.col("block").alias("y"), every.alias("x"))
+        pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_across(least, best), "a long, b long")
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    links = confirmed(first)
+    for best in (True, False):
+        links = links.unionByName(confirmed(across(links, best)))
 
     copies = digests.join(classes, "set_key").select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a != b")
-    roots = components(links.unionByName(second).unionByName(copies)).withColumnRenamed("node", "doc_id")
+    roots = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return (
         digests.select("doc_id", "n_shingles")
         .join(roots, "doc_id", "left")
