@@ -103,12 +103,13 @@ def _runs(shared):
 
 
 def longest_overlap(equal: np.ndarray, percent: int) -> tuple[int, int]:
-    """Begin and end of the longest stretch in which at least ``percent`` of 100 entries are true."""
+    """Begin and end of the longest stretch in which at least ``percent`` of 100 entries are true, cut to its true ends."""
     level = np.concatenate([[0], np.cumsum(np.where(equal, 100 - percent, -percent))])
     lowest = np.minimum.accumulate(level)
     begins = np.searchsorted(-lowest, -level)
     end = int(np.argmax(np.arange(len(level)) - begins))
-    return int(begins[end]), end
+    same = np.flatnonzero(equal[begins[end] : end]) + begins[end]
+    return (int(same[0]), int(same[-1]) + 1) if len(same) else (0, 0)
 
 
 def _verified(least: int, percent: int):

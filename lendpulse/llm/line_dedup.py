@@ -67,12 +67,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "key", "at")
     repeated = windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("h", "g", "first")
     later = windows.join(repeated, ["h", "g"]).where(place != F.col("first"))
-    starts = later.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("_starts")).withColumnRenamed("key", "_key")
-    joined = docs.withColumn("_key", _key()).join(starts, "_key", "left")
-    text = F.when(F.col("_starts").isNotNull(), F.col("text"))
-    joined = joined.withColumn("_clean", _cleaned(text, "_starts"))
-    joined = joined.withColumns({"text": F.coalesce("_clean.text", "text"), "n_removed": F.col("_clean.removed")})
-    return joined.select(*(c for c in docs.columns if c != "n_removed"), "n_removed")
+    starts = later.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    rows = docs.select(F.struct("*").alias("row"), _key().alias("key")).join(starts, "key", "left")
+    text = F.when(F.col("starts").isNotNull(), F.col("row.text"))
+    rows = rows.withColumn("clean", _cleaned(text, "starts"))
+    own = [F.coalesce("clean.text", "row.text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "n_removed"]
+    return rows.select(*own, F.col("clean.removed").alias("n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

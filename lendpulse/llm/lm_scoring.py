@@ -45,8 +45,9 @@ def _slots(data: np.ndarray, lo: int, hi: int, bits: int) -> Iterator[np.ndarray
     """For each n-gram length, the slot of the n-gram that ends at each byte of ``lo`` to ``hi``."""
     code = np.zeros(hi - lo, np.uint64)
     for k in range(ORDER):
-        earlier = data[max(lo - k, 0) : hi - k].astype(np.uint64)
-        code[len(code) - len(earlier) :] |= (earlier + np.uint64(1)) << np.uint64(9 * k)
+        earlier = np.full(hi - lo, 256, np.uint64)  # what stands before all bytes is no byte
+        earlier[max(k - lo, 0) :] = data[max(lo - k, 0) : max(hi - k, 0)]
+        code |= (earlier + np.uint64(1)) << np.uint64(9 * k)
         yield ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
 
 

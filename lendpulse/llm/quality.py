@@ -66,13 +66,13 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
     return weights
 
 
-def _scored(centre: np.ndarray, scale: np.ndarray, weights: np.ndarray):
+def _scored(centre: np.ndarray, scale: np.ndarray, weights: np.ndarray, into: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = np.clip((text_features(batch.column("text")) - centre) / scale, -10, 10)
             level = features @ weights[:-1] + weights[-1]
             score = pa.array(1 / (1 + np.exp(-np.clip(level, -500, 500))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*batch.schema.names, into])
 
     return run
 
@@ -82,8 +82,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> DataFrame:
-    """Add ``score``, the estimated chance that a text is good, to all of ``docs`` (``doc_id``, ``text``, ...).
+def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, into: str = "score") -> DataFrame:
+    """Add ``into``, the estimated chance that a text is good, to all of ``docs`` (``doc_id``, ``text``, ...).
 
     The model learns from at most ``sample_rows`` documents labelled good
     (``quality`` 1) and as many drawn from all documents, both by hash and
@@ -100,15 +100,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("trusted", "text")
     rows = sample.mapInArrow(_featured, "trusted boolean, features binary").toPandas()
     trusted = rows["trusted"].to_numpy(bool)
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in docs.schema.fields if f.name != 'score')}, score double"
-    docs = docs.drop("score")
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in docs.schema.fields if f.name != into)}, `{into}` double"
+    docs = docs.drop(into)
     if not trusted.any() or trusted.all():
-        return docs.withColumn("score", F.lit(0.5))
+        return docs.withColumn(into, F.lit(0.5))
     features = np.stack([np.frombuffer(f, np.float32) for f in rows["features"]])
     centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3)
     features = np.clip((features - centre) / scale, -10, 10)
     weights = fit_positive_unlabelled(features[trusted], features[~trusted], float(prior))
-    return docs.mapInArrow(_scored(centre, scale, weights), schema)
+    return docs.mapInArrow(_scored(centre, scale, weights, into), schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
