@@ -27,7 +27,8 @@ def _with_size(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return score_quality(docs, table(spark, data_dir, "labels")).where(F.col("score") >= KEPT_FROM).select(*docs.columns)
+    scored = score_quality(docs, table(spark, data_dir, "labels"), into="_quality")
+    return scored.where(F.col("_quality") >= KEPT_FROM).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
