@@ -15,6 +15,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from lendpulse.llm.common import table
 #: Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words a worker remembers before it starts afresh, and those it encodes in one query.
-REMEMBERED, AT_ONCE = 700_000, 20_000
+REMEMBERED, AT_ONCE = 400_000, 20_000
 _TEXTS = 500
 #: Bytes of the longest word that contracts one pair per step.
 LONGEST = 64
@@ -182,7 +183,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     Null texts are empty and give no ids. Strings of special tokens are
     ordinary text.
     """
-    describe = lambda n, ids, decoded: (n, [int(i) for i in ids.split(",") if i], decoded)
+    describe = lambda n, ids, decoded: (n, np.array(ids.split(",") if ids else [], np.int64), decoded)
     return docs.select("doc_id", "text").mapInArrow(_over_texts(ranks, describe, ["n_tokens", "ids", "decoded"]), "doc_id long, n_tokens long, ids array<long>, decoded binary")
 
 

@@ -68,7 +68,7 @@ def _counted(bits: int):
 
 def count_ngrams(docs: DataFrame, bits: int) -> np.ndarray:
     """Counts of all n-grams of ``docs`` (``text``, boolean ``target``): one row per slot, for target and background."""
-    partial = docs.select("text", "target").mapInArrow(_counted(bits), "slot long, target long, background long")
+    partial = docs.where("text != ''").select("text", "target").mapInArrow(_counted(bits), "slot long, target long, background long")
     counts = partial.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
     out = np.zeros((1 << bits, 2), np.float32)
     out[counts["slot"]] = counts[["target", "background"]]

@@ -12,9 +12,8 @@ texts within the chosen miss probability:
    the miss probability. Each class keeps its most similar hubs.
 4. Survivors are confirmed on their full shingle sets and joined into groups.
 5. Buckets whose members still lie in different groups are compared across
-   groups, block against block: first the most similar pair of any two groups,
-   which joins most of them, then all pairs that are left. So no link is lost to
-   the choice of hubs, and large groups never list their pairs.
+   groups, block against block, and each task confirms what it finds. So no link
+   is lost to the choice of hubs, and large groups never list their pairs.
 """
 
 from __future__ import annotations
@@ -35,7 +34,7 @@ BANDS, ROWS = 20, 4
 #: Signature values compared between two tests of a pair.
 BATCH = 16
 #: Classes of a bucket that are compared with each other in one task.
-BLOCK = 2048
+BLOCK = 1024
 
 _DIGEST = "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"
 
@@ -120,32 +119,47 @@ def _tested(least: list[int]):
     return run
 
 
-def _best(equal: np.ndarray, *groups: np.ndarray) -> np.ndarray:
-    """Indices of the entries with the most equal values for each combination of ``groups``."""
-    order = np.lexsort((-equal, *groups))
-    changed = np.any([g[order][1:] != g[order][:-1] for g in groups], axis=0)
-    return order[np.r_[True, changed]] if len(order) else order
+def _overlap(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many entries of ``one`` each of the ``others`` holds; all are sorted and none is empty."""
+    sizes = np.array([len(x) for x in others])
+    flat = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, flat), len(one) - 1)] == flat
+    return np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
 
 
-def _across(least: list[int], best: bool):
-    """Pairs of one block pair that lie in different groups and pass the tests; with ``best`` only one for any two groups."""
+def _across(least: list[int], percent: int):
+    """Confirmed links between different groups within one block pair, at most one for any two groups.
+
+    A pair that shares several bands is compared only in the first of them.
+    """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [np.zeros((5, 0), np.int64)]
+        links = []
         if left.num_rows and right.num_rows:
-            ids, groups, signatures = right["id"].to_numpy(), right["root"].to_numpy(), _matrix(right["signature"].combine_chunks())
-            for one, group, signature in zip(left["id"].to_pylist(), left["root"].to_pylist(), _matrix(left["signature"].combine_chunks()), strict=True):
-                other = np.flatnonzero(groups != group)
-                alive, equal = _agreement(np.broadcast_to(signature, (len(other), len(signature))), signatures[other], least)
-                other = other[alive]
-                if best:
-                    keep = _best(equal, groups[other])
-                    other, equal = other[keep], equal[keep]
-                same = np.ones(len(other), np.int64)
-                found.append(np.stack([one * same, ids[other], group * same, groups[other], equal]))
-        a, b, own, others, equal = np.concatenate(found, axis=1)
-        keep = _best(equal, own, others) if best else slice(None)
-        return pa.table({"a": a[keep], "b": b[keep]})
+            band = left["band"][0].as_py()
+            ids, groups, minor = (right[c].to_numpy() for c in ("id", "root", "minor"))
+            signatures, sets = _matrix(right["signature"].combine_chunks()), [np.frombuffer(x.as_buffer(), np.uint64) for x in right["shingles"]]
+            joined: dict[int, int] = {}
+            for one, group, signature, own in zip(
+                left["id"].to_pylist(), left["root"].to_pylist(), _matrix(left["signature"].combine_chunks()), left["shingles"], strict=True
+            ):
+                while group in joined:
+                    group = joined[group]
+                other = np.flatnonzero((groups != group) & (~minor | (ids > one)))
+                other = other[_agreement(np.broadcast_to(signature, (len(other), len(signature))), signatures[other], least)[0]]
+                shared = (signatures[other].reshape(-1, BANDS, ROWS) == signature.reshape(BANDS, ROWS)).all(axis=2)
+                other = other[shared.argmax(axis=1) == band]
+                if not len(other):
+                    continue
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                both = _overlap(own, [sets[k] for k in other])
+                total = len(own) + np.array([len(sets[k]) for k in other]) - both
+                for k in other[100 * both >= percent * total]:
+                    if groups[k] != group:
+                        links.append((one, int(ids[k])))
+                        joined[int(groups[k])] = group
+                        groups = np.where(groups == groups[k], group, groups)
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     return run
 
@@ -196,7 +210,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
         "classes",
     )
     signatures = heads.select("id", "signature")
-    members = heads.select("id", F.explode("bands").alias("bucket"))
+    members = heads.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "bucket"), "id")).getField("id").alias("hub")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
 
@@ -218,21 +232,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
         return stored(both.mapInArrow(_confirmed(percent), "a long, b long"), "confirmed")
 
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns, keys = ["bucket", "id", "root", "signature"], ["bucket", "x", "y"]
-
-    def across(links: DataFrame, best: bool) -> DataFrame:
-        """Pairs of members of one bucket that ``links`` leave in different groups."""
-        placed = members.join(components(links), F.col("id") == F.col("node"), "left").select("bucket", "n", "id", F.coalesce("root", "id").alias("root"))
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket", "low")
-        apart = placed.join(mixed, "bucket").join(signatures, "id").withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        left = apart.where("root != low").select(*columns, F.col("block").alias("x"), every.alias("y"))
-        right = apart.select(*(F.expr(c).alias(c) for c in columns), F.col("block").alias("y"), every.alias("x"))
-        pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_across(least, best), "a long, b long")
-        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    columns, keys = ["bucket", "band", "id", "root", "minor", "signature", "shingles"], ["bucket", "x", "y"]
 
     links = confirmed(first)
-    for best in (True, False):
-        links = links.unionByName(confirmed(across(links, best)))
+    placed = members.join(components(links), F.col("id") == F.col("node"), "left").select("bucket", "band", "n", "id", F.coalesce("root", "id").alias("root"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket", "low")
+    apart = placed.join(mixed, "bucket").join(signatures, "id").join(sets, "id")
+    apart = apart.withColumns({"minor": F.expr("root != low"), "blocks": F.ceil(F.col("n") / BLOCK)}).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    left = apart.where("minor").select(*columns, F.col("block").alias("x"), every.alias("y"))
+    right = apart.select(*(F.expr(c).alias(c) for c in columns), F.col("block").alias("y"), every.alias("x"))
+    rest = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_across(least, percent), "a long, b long")
+    links = links.unionByName(stored(rest, "confirmed"))
 
     copies = digests.join(classes, "set_key").select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a != b")
     roots = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")

@@ -206,7 +206,7 @@ def test_losses_follow_counted_ngrams(spark):
             total -= np.log2(chance)
         return total / (len(text) - len(lm_scoring._PAD))
 
-    everything = [t or "" for _, t in rows]
+    everything = [t for _, t in rows if t]
     for k, text in ((1, "abab"), (2, "abcc"), (4, "zz")):
         assert found[k].target_loss == pytest.approx(loss(text, ["abab"]), rel=0.02)
         assert found[k].background_loss == pytest.approx(loss(text, everything), rel=0.02)
