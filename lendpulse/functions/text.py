@@ -33,7 +33,8 @@ def clean_number(c: str | Column) -> Column:
     text = F.regexp_replace(F.trim(_c(c)), ",", "")
     is_pct = text.endswith("%")
     body = F.when(is_pct, F.regexp_replace(text, "%$", "")).otherwise(text)
-    number = F.when(body.rlike(_NUMBER), body.try_cast("double"))
+    value = body.try_cast("double")
+    number = F.when(body.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
     return F.when(is_pct, number / 100.0).otherwise(number)
 
 
@@ -82,19 +83,20 @@ def canonical_source(
     x_marker: int = X_MARKER_PROVIDER,
     delimited: Iterable[int] = DELIMITED_PROVIDERS,
 ) -> Column:
-    """Canonical lead source by provider-specific rules; first match wins."""
+    """Canonical lead source by provider-specific rules; first match wins. A rule that leaves no text leaves the source as it is."""
     pid = _c(provider_id)
     s = strip_source_prefix(lead_source, provider_id)
     low = F.lower(s)
     x_prefixed = low.startswith("xpart") | low.startswith("xinter")
     x_cut = _x_marker_cut(s)
-    return (
+    parsed = (
         F.when(s.isNull(), F.lit(None).cast("string"))
         .when(pid.isin(*list(pass_through)), s)
         .when((pid == x_marker) & x_prefixed & x_cut.isNotNull(), x_cut)
         .when(pid.isin(*list(delimited)), _delimited_cut(s))
         .otherwise(s)
     )
+    return F.when(parsed == "", s).otherwise(parsed)
 
 
 def _grouped(number: Column, decimals: int) -> Column:

@@ -115,7 +115,7 @@ def exact_quantiles(values: DataFrame, qs: Sequence[float], buckets: int = 256)
         aggs.append(F.max(F.when(at_lo, F.col("value"))).alias(f"_lo_{i}"))
         aggs.append(F.max(F.when(at_hi, F.col("value"))).alias(f"_hi_{i}"))
     got = chosen.agg(*aggs)
-    out = [n_val.cast("long").alias("n")]
+    out = [F.coalesce(n_val.cast("long"), F.lit(0).cast("long")).alias("n")]
     for i, pos, lo, _, _ in picks:
         frac = pos - lo
         v_lo, v_hi = F.col(f"_lo_{i}"), F.col(f"_hi_{i}")

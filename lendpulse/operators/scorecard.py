@@ -72,7 +72,7 @@ def scorecard(catalog: DataFrame, serving: DataFrame, deltas: DataFrame) -> Data
 
     ``serving`` is the serving snapshot and ``deltas`` the per-series
     period delta. When a metric is served under several sections the most
-    recent row is shown. A missing or unknown status is Grey.
+    recent row is shown, with the delta of the same section. A missing or unknown status is Grey.
     """
     served = serving.join(
         catalog.select("metric_key", F.col("window_days_default").alias("window_days")),
@@ -87,12 +87,11 @@ def scorecard(catalog: DataFrame, serving: DataFrame, deltas: DataFrame) -> Data
         ["metric_key"],
         ["as_of_date", "section"],
     )
-    delta = latest_rows(deltas.select("metric_key", "section", "delta_pct", "points"), ["metric_key"], ["section"])
     card = catalog.select(
         "metric_key", "metric_label", "domain", "placement", "priority", "value_type",
         "window_days_default", "cust_type_mode", "drilldown_url", "placeholder",
     ).join(latest, on="metric_key", how="left").join(
-        delta.select("metric_key", "delta_pct"), on="metric_key", how="left"
+        deltas.select("metric_key", "section", "delta_pct"), on=["metric_key", "section"], how="left"
     )
     return card.select(
         "metric_key", "metric_label", "domain", "placement", "priority",

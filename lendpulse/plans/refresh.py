@@ -222,7 +222,7 @@ def kpi_history_refresh(
     folded in as well (see ``funnel_history_rows``).
     """
     today = as_datetime(as_of).date()
-    refreshed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    refreshed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     base = run_dir(spark, "kpi_history_refresh")
     apps, loans = read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "loans")
 

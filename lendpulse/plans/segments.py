@@ -22,6 +22,7 @@ from lendpulse.operators import rules as R
 from lendpulse.operators import segments as G
 from lendpulse.plans._sql import RULES_CTE
 from lendpulse.session import run_dir
+from lendpulse.sources.files import path_exists
 from lendpulse.sources.tables import read_table
 
 CONVERSION_METRIC = "ConvRate"
@@ -220,14 +221,9 @@ def append_to_log(alert_rows: DataFrame, log: DataFrame, log_path: str) -> DataF
 
 
 def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
-    try:
-        log = spark.read.schema(L.ALERTS_SCHEMA).parquet(log_path)
-        log.schema
-        return log
-    except AnalysisException:
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], L.ALERTS_SCHEMA)
+    return spark.read.schema(L.ALERTS_SCHEMA).parquet(log_path)
 
 
 def clear_log(spark: SparkSession, log_path: str) -> None:

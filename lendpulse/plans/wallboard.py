@@ -138,7 +138,7 @@ def overlay_serving(spark: SparkSession, data_dir: str, window_days: int = 7) ->
     """
     latest = SC.latest_daily_values(daily_rows(spark, data_dir))
     per_metric = latest.groupBy("metric_key").agg(
-        F.max_by(F.struct("value", "display"), "as_of_date").alias("_v")
+        F.max_by(F.struct("value", "display"), F.struct("as_of_date", "section")).alias("_v")
     )
     base = _catalog(spark, data_dir).select("metric_key", "metric_label", "value_type").join(
         per_metric, on="metric_key", how="left"

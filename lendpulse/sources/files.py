@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -33,19 +34,20 @@ def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_columns: tuple[str, ...] = ()) -> DataFrame:
     """Header CSV with a declared schema; a missing path gives an empty table.
 
     Rows whose listed date columns do not parse are dropped.
     """
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
-
-    try:
-        df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-        df.schema  # resolve now so a missing path surfaces here
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
     for name in date_columns:
         df = df.filter(F.col(name).isNotNull())
     return df

@@ -29,6 +29,7 @@ from lendpulse.operators import history as H
 from lendpulse.operators.series import SERIES_KEY
 from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
 from lendpulse.schemas import HISTORY, HISTORY_COLUMNS, METRIC_HISTORY
+from lendpulse.sources.files import path_exists
 
 MONTH = "archive_month"
 
@@ -46,15 +47,14 @@ def metric_row_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The stored history, or an empty one before the first batch."""
-    from pyspark.errors import AnalysisException
+    """The stored history with its month, or an empty one before the first batch.
 
-    try:
-        stored = spark.read.parquet(history_path)
-        stored.schema
-        return stored.select(*HISTORY_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], HISTORY)
+    A history that is there but lacks a column is an error: folding into an
+    empty table instead would overwrite it.
+    """
+    if not path_exists(spark, history_path):
+        return spark.createDataFrame([], HISTORY).withColumn(MONTH, F.lit(None).cast("string"))
+    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS, F.col(MONTH).cast("string"))
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -69,9 +69,8 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history_pat
     """Fold one micro-batch of stored-layout rows into the month-partitioned history."""
     rows = H.canonical_history(batch).withColumn(MONTH, year_month("as_of_date")).cache()
     try:
-        touched = rows.select(MONTH).distinct()
-        current = read_history(spark, history_path).withColumn(MONTH, year_month("as_of_date"))
-        affected = current.join(F.broadcast(touched), on=MONTH, how="left_semi")
+        months = [row[MONTH] for row in rows.select(MONTH).distinct().collect()]
+        affected = read_history(spark, history_path).filter(F.col(MONTH).isin(months))
         merged = H.upsert_history(affected.drop(MONTH), rows.drop(MONTH)).withColumn(
             MONTH, year_month("as_of_date")
         )
@@ -110,20 +109,14 @@ def rebuild_serving(
     only those series are recomputed and the stored rows of every other
     series are kept as they are (with their own refresh time). The new
     table is staged under the batch id before it replaces the old one.
-    When a batch touches at least half of the served series, rebuilding
-    everything is cheaper than keeping the rest, and is done instead.
     """
     series = H.daily_series(read_history(spark, history_path))
     previous = _read_serving(spark, serving_path) if touched is not None else None
-    if previous is not None:
-        served = previous.select(*SERIES_KEY).distinct().count()
-        if 2 * touched.count() >= served:
-            previous = None
     if previous is None:
         serving_snapshot(series, rules).write.mode("overwrite").parquet(serving_path)
         return
-    fresh = serving_snapshot(series.join(F.broadcast(touched), on=SERIES_KEY, how="left_semi"), rules)
-    kept = previous.join(F.broadcast(touched), on=SERIES_KEY, how="left_anti")
+    fresh = serving_snapshot(series.join(touched, on=SERIES_KEY, how="left_semi"), rules)
+    kept = previous.join(touched, on=SERIES_KEY, how="left_anti")
     staging = f"{serving_path.rstrip('/')}_staging/batch_{batch_id}"
     fresh.select(*SERVING_COLUMNS).unionByName(kept.select(*SERVING_COLUMNS)).write.mode(
         "overwrite"
@@ -133,14 +126,7 @@ def rebuild_serving(
 
 
 def _read_serving(spark: SparkSession, serving_path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        stored = spark.read.parquet(serving_path)
-        stored.schema
-        return stored
-    except AnalysisException:
-        return None
+    return spark.read.parquet(serving_path) if path_exists(spark, serving_path) else None
 
 
 def start_history_stream(
