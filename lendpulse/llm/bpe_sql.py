@@ -26,7 +26,7 @@ from lendpulse.llm.common import table
 #: Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words a worker remembers before it starts afresh, and those it encodes in one query.
-REMEMBERED, AT_ONCE = 400_000, 20_000
+REMEMBERED, AT_ONCE = 250_000, 10_000
 _TEXTS = 500
 #: Bytes of the longest word that contracts one pair per step.
 LONGEST = 64
@@ -109,7 +109,7 @@ class SqlEncoder:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             ranks = [line.split() for line in file if line.strip()]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._load("vocabulary", {"token": pa.array([int(r) for _, r in ranks], pa.int32()), "bytes": pa.array([base64.b64decode(b) for b, _ in ranks], pa.binary())})
         self.db.execute(MERGES)
         self.single = {base64.b64decode(b): int(r) for b, r in ranks}

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendpulse.session import run_dir
 
-#: Bytes of text hashed in one piece, so that the working arrays stay near 100 MB.
-PIECE_BYTES = 4 << 20
+#: Bytes of text hashed in one piece, so that the working arrays stay near 30 MB.
+PIECE_BYTES = 1 << 20
 _PRIME = 0x9E3779B97F4A7C15
 _INVERSE = pow(_PRIME, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}

@@ -64,7 +64,7 @@ def _runs(shared):
         for batch in batches:
             words, first = word_hashes(pc.utf8_lower(batch.column("text")))
             docs, ats, texts, hits = [], [], [], []
-            step = 1 << 20
+            step = 1 << 18
             found, values = [], []
             for lo in range(0, len(words), step):
                 seeds = _seeds(words[lo : lo + step + SPAN - 1])

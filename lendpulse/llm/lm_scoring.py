@@ -20,12 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.common import PIECE_BYTES, table, utf8
+from lendpulse.llm.common import table, utf8
 
 #: Bytes in the longest n-gram.
 ORDER = 4
 #: Weight of the shorter context, in counts.
 PRIOR = 2.0
+#: Bytes scored or counted at once.
+PIECE_BYTES = 4 << 20
 #: Start marks before each text, so that its first bytes have a context too.
 _PAD = "\0" * (ORDER - 1)
 
