@@ -58,15 +58,28 @@ def parse_alerts(alerts: DataFrame) -> DataFrame:
     return elements.select("alert_id", "alert_type", "created_ts", *fields)
 
 
+def _numbers_as_text(json: str) -> Column:
+    """Valid JSON text with every number quoted, so that parsing keeps its digits as written.
+
+    Escaped quotes and backslashes are spelled as code points first; then a
+    string literal is everything between two quotes, and digits outside of
+    one belong to a number. The mark cannot occur in valid JSON.
+    """
+    mark = "\u0001"
+    plain = F.replace(F.replace(F.col(json), F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    marked = F.regexp_replace(plain, r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', f"$1{mark}$2{mark}")
+    return F.replace(F.replace(marked, F.lit(mark * 2), F.lit("")), F.lit(mark), F.lit('"'))
+
+
 def alert_key_values(alerts: DataFrame, alert_type: str = "AcceRate") -> DataFrame:
     """Top-level scalar (key, value) pairs of one alert type's payloads.
 
     Object roots give their keys, array roots the element positions; nested
-    objects, arrays and nulls drop out. Values are the scalar as text.
+    objects, arrays and nulls drop out. Values are the scalar as text, numbers
+    with the digits of the payload.
     """
-    parsed = alerts.filter(F.col("alert_type") == alert_type).select(
-        "alert_id", F.try_parse_json("alert_json").alias("_v")
-    ).filter(_kind(F.col("_v")).isin("OBJECT", "ARRAY"))
+    valid = alerts.filter((F.col("alert_type") == alert_type) & _kind(F.try_parse_json("alert_json")).isin("OBJECT", "ARRAY"))
+    parsed = valid.select("alert_id", F.try_parse_json(_numbers_as_text("alert_json")).alias("_v"))
     pairs = _explode(parsed)
     scalar = ~_kind(F.col("_e")).isin("OBJECT", "ARRAY", "VOID")
     return pairs.filter(scalar).select(

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lendpulse.functions.text import canonical_source, clean_number
+from lendpulse.operators.activity import alert_key_values
 from lendpulse.operators.scorecard import scorecard
 from lendpulse.streaming.history import MONTH, read_history
 
@@ -44,3 +45,18 @@ def test_scorecard_shows_value_and_delta_of_one_section(spark):
     deltas = spark.createDataFrame([("m", "a", -1.5, 2), ("m", "b", 8.0, 2)], "metric_key string, section string, delta_pct double, points int")
     row = scorecard(catalog, served.withColumns(bounds), deltas).first()
     assert (row.value, row.delta_pct) == (5.0, -1.5)
+
+
+def test_alert_numbers_stay_as_written(spark):
+    # Payloads made up for the test.
+    payloads = [
+        r'{"a": 10.50, "b": 12.0, "c": -1e3, "d": "say \"7.0\", 8.0 \\\\", "e": true, "f": [1.0], "1.0": null}',
+        "[12345678901234567890.10, \"x\", {\"a\": 1}]",
+        '{"a": 1.0',
+        "5.0",
+    ]
+    alerts = spark.createDataFrame([(n, "AcceRate", text) for n, text in enumerate(payloads)], "alert_id long, alert_type string, alert_json string")
+    assert sorted(map(tuple, alert_key_values(alerts).collect())) == [
+        (0, "a", "10.50"), (0, "b", "12.0"), (0, "c", "-1e3"), (0, "d", 'say "7.0", 8.0 \\\\'), (0, "e", "true"),
+        (1, "0", "12345678901234567890.10"), (1, "1", "x"),
+    ]
