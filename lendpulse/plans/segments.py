@@ -2,8 +2,8 @@
 
 The conversion rate of NEW, RTG and RTO customers is followed as three
 daily series built from every application day before today. Each segment
-is graded with the conversion-rate metric's rule from the catalog and its
-own fixed bounds. The alert job publishes the counts of a day range as one
+is graded with the conversion-rate metric's limits from the catalog and its
+own fixed bounds and signals. The alert job publishes the counts of a day range as one
 JSON alert, with a 0/1 flag per segment that is 1 when the segment's grade
 is not Green.
 """
@@ -11,6 +11,7 @@ is not Green.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +29,21 @@ from lendpulse.sources.tables import read_table
 CONVERSION_METRIC = "ConvRate"
 
 
-def _segment_rules(spark: SparkSession, data_dir: str, metric_key: str) -> DataFrame:
+SegmentRules = Mapping[str, Mapping[str, object]]
+
+
+def _segment_rules(spark: SparkSession, data_dir: str, metric_key: str, segments: SegmentRules | None) -> DataFrame:
     rules = R.effective_rules(read_table(spark, data_dir, "metric_catalog"))
-    return G.segment_rule_columns(rules.filter(F.col("metric_key") == metric_key), G.SEGMENT_BOUNDS)
+    return G.segment_rule_columns(rules.filter(F.col("metric_key") == metric_key), segments or G.SEGMENT_RULES)
 
 
-def _thresholds(spark: SparkSession, data_dir: str, as_of: str, metric_key: str) -> tuple[DataFrame, DataFrame]:
+def _thresholds(
+    spark: SparkSession, data_dir: str, as_of: str, metric_key: str, segments: SegmentRules | None = None
+) -> tuple[DataFrame, DataFrame]:
     today = as_datetime(as_of).date()
     apps, loans = read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "loans")
     rates = G.daily_segment_rates(apps, loans, before=today)
-    rules = _segment_rules(spark, data_dir, metric_key)
+    rules = _segment_rules(spark, data_dir, metric_key, segments)
     windows = sorted({int(r[0]) for r in rules.select("window").distinct().collect()})
     return G.segment_thresholds(rates, rules, windows), rules
 
@@ -108,9 +114,9 @@ def segment_thresholds(
 
 
 # Each segment graded at its latest day with the catalog's conversion-rate
-# rule: dynamic mode tests the band (gated by direction), the seasonal z and
-# the change, each only when its letter is enabled; static mode tests the
-# segment's fixed bounds.
+# rule, watched on both sides with all four signals: dynamic mode tests the
+# band, the seasonal z and the change; static mode tests the segment's fixed
+# bounds.
 SEGMENT_CONVERSION_ALERTS_SQL = (
     "WITH t AS ("
     + SEGMENT_THRESHOLDS_SQL
@@ -120,7 +126,7 @@ SEGMENT_CONVERSION_ALERTS_SQL = (
 rule AS (SELECT * FROM rules WHERE metric_key = 'ConvRate'),
 latest AS (SELECT * FROM t QUALIFY day = max(day) OVER (PARTITION BY segment)),
 g AS (
-  SELECT l.*, r.mode, r.direction, r.signals AS letters, r.z_limit, r.change_limit, r.yellow_at, r.red_at,
+  SELECT l.*, r.mode, 'both' AS direction, ['L', 'U', 'Z', 'P'] AS letters, r.z_limit, r.change_limit, r.yellow_at, r.red_at,
     CASE WHEN r.mode = 'dynamic' THEN l.lower_threshold ELSE l.static_lower END AS lo,
     CASE WHEN r.mode = 'dynamic' THEN l.upper_threshold ELSE l.static_upper END AS hi
   FROM latest l, rule r
@@ -147,10 +153,17 @@ FROM f
 
 
 def segment_conversion_alerts(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, metric_key: str = CONVERSION_METRIC
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    metric_key: str = CONVERSION_METRIC,
+    segments: SegmentRules | None = None,
 ) -> DataFrame:
-    """Each segment's conversion rate at its latest day, with signals and status."""
-    thresholds, rules = _thresholds(spark, data_dir, as_of, metric_key)
+    """Each segment's conversion rate at its latest day, with signals and status.
+
+    ``segments`` gives one rule per segment (default ``SEGMENT_RULES``).
+    """
+    thresholds, rules = _thresholds(spark, data_dir, as_of, metric_key, segments)
     return G.segment_alerts(thresholds, rules)
 
 
