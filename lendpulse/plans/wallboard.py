@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendpulse.functions import codes
+from lendpulse.functions.dates import DEFAULT_AS_OF, as_datetime, ntz
 from lendpulse.functions.text import format_value
 from lendpulse.operators import feeds as FD
 from lendpulse.operators import funnel as U
@@ -189,15 +192,25 @@ FEED_MEASURES = [
 ACCEPT_COUNT_KEY = "AcceptCount"
 
 
-def _apps_loans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New-customer daily funnel from applications and loans alone (all dates)."""
-    apps = read_table(spark, data_dir, "applications").filter(codes.is_new_customer("steps"))
+def _new_customer_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "applications").filter(codes.is_new_customer("steps"))
+
+
+def _daily(spark: SparkSession, data_dir: str, apps: DataFrame) -> DataFrame:
+    """Daily funnel of the given applications, from them and the loans alone."""
     loans = read_table(spark, data_dir, "loans").select(
         "application_id", "portfolio_id", "loan_id", "loan_status", "originated_amount"
     )
     return U.daily_funnel(apps.join(loans, on=["application_id", "portfolio_id"], how="left"))
 
 
+def latest_funnel_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel of the latest day with new-customer applications; only that day is joined to loans."""
+    apps = _new_customer_apps(spark, data_dir)
+    midnight = apps.agg(F.max("application_ts").cast("date").cast("timestamp_ntz").alias("midnight")).scalar()
+    return _daily(spark, data_dir, apps.filter(F.col("application_ts") >= midnight))
+
+
 def latest_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest new-customer funnel day as display rows with simple statuses.
 
@@ -205,9 +218,7 @@ def latest_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     otherwise; the accepted count is also Red at or under the accept-count
     metric's lower bound in the catalog. Rates are Green.
     """
-    daily = _apps_loans_daily(spark, data_dir)
-    last = daily.filter(F.col("day") == daily.agg(F.max("day")).scalar())
-    rows = last.select(
+    rows = latest_funnel_day(spark, data_dir).select(
         "day",
         F.inline(
             F.array(
@@ -267,44 +278,75 @@ HELD_YELLOW = ("Accept Count", "Accept Rate", "Originated Rate (Conversion Rate)
 SERVED_KPIS = {"Accept Count": "AcceptCount", "Originated Count": "OriginatedCount"}
 
 
-def sales_feed_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Development feed of ten sales KPIs.
+# Application days summarised in the feed: the as-of date and the seven before it.
+SUMMARY_DAYS = 7
 
-    Values come from the new-customer funnel period summary. A KPI with a
-    row in the weekly targets sheet is Green when the mean of its week
-    cells is at least the value and Red when below; without a benchmark
-    (or a value) it is Yellow, and four KPIs are held at Yellow. Then the
-    seven-day serving rows of the accept and originated counts replace
-    value and status where they are usable.
-    """
-    daily = _apps_loans_daily(spark, data_dir)
-    summary = U.period_summary(daily.select("day", "seen", "scored", "accepted", "originated", "bids", "bid_cost", "funded"))
-    kpis = summary.select(
+
+def _kpi_rows(measures: DataFrame) -> DataFrame:
+    """One row of funnel measures as the ten KPIs of the feed."""
+    return measures.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(position).alias("position"),
-                        F.lit(label).alias("metric"),
-                        F.col(col).cast("double").alias("_value"),
-                        F.lit(vtype).alias("value_type"),
-                        F.lit(target).cast("string").alias("_target"),
-                        F.lit(SERVED_KPIS.get(label)).cast("string").alias("metric_key"),
-                    )
-                    for position, (label, col, vtype, target) in enumerate(SALES_KPIS, start=1)
+                    F.struct(F.lit(label).alias("metric"), F.col(col).cast("double").alias("_value"))
+                    for label, col, _, _ in SALES_KPIS
                 ]
             )
         )
     )
+
+
+def existing_kpis(feed: DataFrame | None, spark: SparkSession) -> DataFrame:
+    """The feed's KPIs as an earlier feed shows them (one row per ``metric``, any one if it repeats)."""
+    if feed is None:
+        return spark.createDataFrame([], "metric string, value string, graded string")
+    picked = feed.groupBy("metric").agg(F.max(F.struct("value", "status")).alias("_row"))
+    return picked.select("metric", "_row.value", F.col("_row.status").alias("graded"))
+
+
+def sales_feed_build(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, existing: DataFrame | None = None
+) -> DataFrame:
+    """Development feed of ten sales KPIs, from the first source that has rows.
+
+    1. The summary of the new-customer funnel over the eight days up to the
+       as-of date. A KPI with a row in the weekly targets sheet is Green when
+       the mean of its week cells is at least the value and Red when below.
+    2. The latest day with applications before that. A KPI is Green when its
+       value is positive and Red otherwise.
+    3. ``existing``, an earlier feed (``metric``, ``value``, ``status``).
+
+    Missing values and benchmarks give Yellow, and four KPIs are held at
+    Yellow. Then the seven-day serving rows of the accept and originated
+    counts replace value and status where they are usable.
+    """
+    first, last = U.funnel_window(as_datetime(as_of), SUMMARY_DAYS)
+    apps = _new_customer_apps(spark, data_dir)
+    recent = apps.filter((F.col("application_ts") >= ntz(first)) & (F.col("application_ts") < ntz(last + dt.timedelta(days=1))))
     bench = T.benchmarks(read_table(spark, data_dir, "kpi_targets")).select(
         F.col("metric").alias("_target"), F.col("week_mean").alias("benchmark")
     )
-    labelled = kpis.join(bench, on="_target", how="left")
-    graded = T.benchmark_status("benchmark", "_value")
-    base = labelled.select(
+    labels = spark.createDataFrame(
+        [(n, label, kind, target, SERVED_KPIS.get(label)) for n, (label, _, kind, target) in enumerate(SALES_KPIS, start=1)],
+        "position int, metric string, value_type string, _target string, metric_key string",
+    ).join(bench, on="_target", how="left")
+    shown = format_value("_value", "value_type").alias("value")
+    if not recent.isEmpty():
+        daily = _daily(spark, data_dir, recent)
+        summary = U.period_summary(daily.select("day", "seen", "scored", "accepted", "originated", "bids", "bid_cost", "funded"))
+        source, found = "summary", labels.join(_kpi_rows(summary), on="metric", how="left")
+        found = found.select("*", shown, T.benchmark_status("benchmark", "_value").alias("graded"))
+    elif not apps.filter("application_ts is not null").isEmpty():
+        source, found = "latest day", labels.join(_kpi_rows(latest_funnel_day(spark, data_dir)), on="metric", how="left")
+        positive = F.when(F.col("_value") > 0, "Green").when(F.col("_value") <= 0, "Red")
+        found = found.select("*", shown, positive.alias("graded"))
+    else:
+        source, found = "existing feed", labels.join(existing_kpis(existing, spark), on="metric", how="left")
+    held = F.when(F.col("metric").isin(*HELD_YELLOW), F.lit("Yellow"))
+    base = found.select(
         "position", "metric_key", "metric", "value_type", "benchmark",
-        format_value("_value", "value_type").alias("value"),
-        F.when(F.col("metric").isin(*HELD_YELLOW), F.lit("Yellow")).otherwise(graded).alias("status"),
+        F.coalesce("value", F.lit("-")).alias("value"),
+        held.otherwise(F.coalesce("graded", F.lit("Yellow"))).alias("status"),
     )
     serving = latest_rows_per_metric(_serving(spark, data_dir, (7,)), 7)
     out = FD.overlay_serving(base, serving, 7)
@@ -314,5 +356,5 @@ def sales_feed_build(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.col("value"))
         .alias("value"),
         "status", "benchmark",
-        F.when(F.col("from_serving"), F.lit("serving")).otherwise(F.lit("summary")).alias("source"),
+        F.when(F.col("from_serving"), F.lit("serving")).otherwise(F.lit(source)).alias("source"),
     )
