@@ -57,14 +57,6 @@ def canonical_history(raw: DataFrame, keep_nan: bool = False) -> DataFrame:
     )
 
 
-def dropped_date_rows(raw: DataFrame) -> DataFrame:
-    """One-row count of stored rows whose date text does not parse."""
-    return raw.agg(
-        F.count_if(parse_history_date("as_of_date").isNull()).alias("dropped_rows"),
-        F.count(F.lit(1)).alias("read_rows"),
-    )
-
-
 def upsert_history(old: DataFrame, new: DataFrame | None) -> DataFrame:
     """Fold ``new`` rows into ``old``; per key the latest write wins.
 
@@ -91,8 +83,8 @@ def fold_new_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def daily_series(history: DataFrame) -> DataFrame:
-    """Daily (window 1) rows, one per (section, metric_key, date), last write winning."""
-    daily = history.filter(F.col("window_days") == 1)
+    """Daily (window 1) rows, one per (section, metric_key, date), last write winning; NaN reads as NULL."""
+    daily = history.filter(F.col("window_days") == 1).withColumn("value", nan_to_null("value"))
     return latest_rows(daily, [*SERIES_KEY, "as_of_date"], ["refreshed_at"])
 
 

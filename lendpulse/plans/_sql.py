@@ -35,6 +35,9 @@ hist AS (
 history AS (SELECT * FROM hist WHERE as_of_date IS NOT NULL)
 """
 
+# The same rows with their values as stored, NaN included.
+STORED_HISTORY_CTE = HISTORY_CTE.replace("CASE WHEN isnan(value) THEN NULL ELSE value END AS value", "value")
+
 # Deterministic "latest write" order: write time, then the remaining columns.
 LATEST_WRITE_ORDER = (
     "refreshed_at DESC, metric_label DESC NULLS LAST, value DESC NULLS LAST, "

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendpulse.functions.dates import (
     month_day,
@@ -21,10 +22,10 @@ from lendpulse.functions.dates import (
 from lendpulse.functions.text import format_value
 from lendpulse.operators import history as H
 from lendpulse.operators import series as S
-from lendpulse.plans._sql import HISTORY_CTE, LATEST_WRITE_ORDER, SERIES_CTE, history_date
-from lendpulse.schemas import HISTORY_COLUMNS, METRIC_HISTORY
+from lendpulse.plans._sql import HISTORY_CTE, LATEST_WRITE_ORDER, SERIES_CTE, STORED_HISTORY_CTE, history_date
+from lendpulse.schemas import HISTORY, HISTORY_COLUMNS, METRIC_HISTORY
 from lendpulse.session import run_dir
-from lendpulse.sources.files import check_schema, write_partitioned
+from lendpulse.sources.files import check_schema, path_exists, write_partitioned
 from lendpulse.sources.tables import read_table, table_path
 
 
@@ -37,6 +38,11 @@ def history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.canonical_history(stored_history(spark, data_dir))
 
 
+def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows with parsed dates and their values as stored (NaN stays NaN)."""
+    return H.canonical_history(stored_history(spark, data_dir), keep_nan=True)
+
+
 def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily series rows: one per (section, metric_key, date), last write winning."""
     return H.daily_series(history_rows(spark, data_dir))
@@ -102,7 +108,7 @@ def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_HISTORY_SQL = (
     "WITH "
-    + HISTORY_CTE.strip()
+    + STORED_HISTORY_CTE.strip()
     + f"""
 SELECT * FROM history
 QUALIFY row_number() OVER (PARTITION BY as_of_date, window_days, section, metric_key
@@ -113,7 +119,7 @@ QUALIFY row_number() OVER (PARTITION BY as_of_date, window_days, section, metric
 
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the stored rows into the history (the table is its own write log) and store it."""
-    rows = history_rows(spark, data_dir)
+    rows = stored_rows(spark, data_dir)
     merged = H.upsert_history(rows, rows)
     target = run_dir(spark, "history")
     merged.write.mode("overwrite").parquet(target)
@@ -122,7 +128,7 @@ def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPLIT_RETENTION_SQL = (
     "WITH "
-    + HISTORY_CTE.strip()
+    + STORED_HISTORY_CTE.strip()
     + """
 SELECT *, as_of_date >= (SELECT max(as_of_date) FROM history) - 729 AS kept
 FROM history
@@ -132,12 +138,12 @@ FROM history
 
 def split_retention(spark: SparkSession, data_dir: str, days: int = 730) -> DataFrame:
     """Every history row flagged ``kept`` (inside the retention horizon) or not."""
-    return H.split_retention(history_rows(spark, data_dir), days)
+    return H.split_retention(stored_rows(spark, data_dir), days)
 
 
 ARCHIVE_MONTHLY_SQL = (
     "WITH "
-    + HISTORY_CTE.strip()
+    + STORED_HISTORY_CTE.strip()
     + f""",
 expired AS (
   SELECT * FROM history WHERE as_of_date < (SELECT max(as_of_date) FROM history) - 729
@@ -149,25 +155,45 @@ QUALIFY row_number() OVER (PARTITION BY as_of_date, window_days, section, metric
 )
 
 
-def archive_monthly(spark: SparkSession, data_dir: str, days: int = 730) -> DataFrame:
+def merge_into_archive(expired: DataFrame, archive_dir: str, staging_dir: str) -> None:
+    """Fold expired rows into the monthly archive; per key the latest write wins.
+
+    Only the months of ``expired`` are read and replaced. They are stored
+    whole at ``staging_dir`` first, so an interrupted run loses no row.
+    """
+    spark = expired.sparkSession
+    months = [row[0] for row in expired.select(year_month("as_of_date")).distinct().collect()]
+    previous = None
+    if path_exists(spark, archive_dir):
+        previous = read_archive(spark, archive_dir).filter(F.col("archive_month").isin(months))
+    write_partitioned(H.archive_content(expired, previous), staging_dir, "archive_month")
+    write_partitioned(read_archive(spark, staging_dir), archive_dir, "archive_month")
+
+
+def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The archived rows with their month; an archive without rows is empty."""
+    return spark.read.schema(T.StructType([*HISTORY.fields, T.StructField("archive_month", T.StringType())])).parquet(archive_dir)
+
+
+def archive_monthly(spark: SparkSession, data_dir: str, days: int = 730, archive_dir: str | None = None) -> DataFrame:
     """Archive expired rows into monthly partitions, then trim the active table.
 
-    The archive is written first (one partition per touched month, last
-    write per key winning); only then is the active table rewritten with
-    the kept rows, so a failure in between loses nothing.
+    The archive at ``archive_dir`` (a fresh one below the shared folder when
+    not given) keeps what earlier runs stored there. It is written first;
+    only then is the active table written with the kept rows, so a failure
+    in between loses nothing. Returns the archive's content.
     """
-    rows = history_rows(spark, data_dir)
+    rows = stored_rows(spark, data_dir)
     base = run_dir(spark, "history_archive")
-    archive_dir, active_dir = f"{base}/archive", f"{base}/active"
-    archived = H.archive_content(H.expired_rows(rows, days))
-    write_partitioned(archived, archive_dir, "archive_month")
-    H.kept_rows(rows, days).write.mode("overwrite").parquet(active_dir)
-    return spark.read.parquet(archive_dir).select(*HISTORY_COLUMNS, "archive_month")
+    target = archive_dir or f"{base}/archive"
+    merge_into_archive(H.expired_rows(rows, days), target, f"{base}/staging")
+    H.kept_rows(rows, days).write.mode("overwrite").parquet(f"{base}/active")
+    return read_archive(spark, target)
 
 
 HISTORY_MONTH_PARTITIONS_SQL = (
     "WITH "
-    + HISTORY_CTE.strip()
+    + STORED_HISTORY_CTE.strip()
     + """
 SELECT strftime(as_of_date, '%Y_%m') AS year_month, count(*) AS "rows",
        count(DISTINCT (as_of_date, window_days, section, metric_key)) AS keys
@@ -178,7 +204,7 @@ FROM history GROUP BY 1
 
 def history_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history partitioned by month and report rows and keys per stored month."""
-    rows = history_rows(spark, data_dir).withColumn("year_month", year_month("as_of_date"))
+    rows = stored_rows(spark, data_dir).withColumn("year_month", year_month("as_of_date"))
     target = run_dir(spark, "history_by_month")
     write_partitioned(rows, target, "year_month")
     stored = spark.read.parquet(target)
@@ -187,7 +213,7 @@ def history_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_SNAPSHOT_SQL = (
     "WITH "
-    + HISTORY_CTE.strip()
+    + STORED_HISTORY_CTE.strip()
     + f"""
 SELECT section, metric_key, window_days, as_of_date, metric_label, value, value_type, refreshed_at
 FROM history
@@ -199,7 +225,7 @@ QUALIFY row_number() OVER (PARTITION BY window_days, section, metric_key
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest stored row of every (window, section, metric)."""
-    return H.latest_snapshot(history_rows(spark, data_dir))
+    return H.latest_snapshot(stored_rows(spark, data_dir))
 
 
 FORMAT_VALUES_SQL = """

@@ -31,11 +31,12 @@ from lendpulse.operators import history as H
 from lendpulse.operators import rules as R
 from lendpulse.operators import sales as A
 from lendpulse.operators.signals import serving_snapshot
-from lendpulse.plans._sql import HISTORY_CTE, LATEST_WRITE_ORDER
+from lendpulse.plans._sql import LATEST_WRITE_ORDER, STORED_HISTORY_CTE
 from lendpulse.plans.funnel import DAILY_FUNNEL_SQL, enriched_new_applications
+from lendpulse.plans.history import merge_into_archive, stored_rows
 from lendpulse.schemas import HISTORY_COLUMNS
 from lendpulse.session import run_dir
-from lendpulse.sources.files import write_partitioned, write_result_sets, write_table
+from lendpulse.sources.files import write_result_sets, write_table
 from lendpulse.sources.tables import read_table
 
 SALES_SECTION = "Sales"
@@ -162,7 +163,7 @@ def to_history_rows(extract: DataFrame, name: str, refreshed_at: dt.datetime) ->
 # labels and sources of the new rows depend on the run and are left out.
 KPI_HISTORY_REFRESH_VALUES_SQL = (
     "WITH "
-    + HISTORY_CTE.strip()
+    + STORED_HISTORY_CTE.strip()
     + f""",
 old AS (
   SELECT * FROM history
@@ -212,9 +213,18 @@ def kpi_history_refresh(
     retention_days: int = 730,
     windows: tuple[int, ...] = (1, 7, 30, 60),
     include_funnel: bool = False,
+    output_dir: str | None = None,
+    previous_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Run one refresh and return the active history it stored.
 
+    The run writes to ``output_dir`` (a fresh folder below the shared one
+    when not given). It starts from the history that an earlier run stored
+    in its output folder ``previous_dir``, or else from the
+    ``metric_history`` table, and never writes there, so a failed run can
+    be repeated. Runs that share an ``archive_dir`` add to one archive.
+
     With no new rows at all the history keeps its rows (the latest write
     of each key, so an already clean history comes back unchanged);
     retention and serving still run. With
@@ -223,7 +233,9 @@ def kpi_history_refresh(
     """
     today = as_datetime(as_of).date()
     refreshed_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    base = run_dir(spark, "kpi_history_refresh")
+    base = output_dir.rstrip("/") if output_dir else run_dir(spark, "kpi_history_refresh")
+    if previous_dir and previous_dir.rstrip("/") == base:
+        raise ValueError("a refresh cannot write to the folder it starts from")
     apps, loans = read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "loans")
 
     stored = write_result_sets(daily_extracts(apps, loans, today, backfill_days), f"{base}/raw")
@@ -239,14 +251,14 @@ def kpi_history_refresh(
     for part in new_parts[1:]:
         new = new.unionByName(part)
 
-    old = H.canonical_history(read_table(spark, data_dir, "metric_history"))
+    old = spark.read.parquet(f"{previous_dir.rstrip('/')}/history") if previous_dir else stored_rows(spark, data_dir)
     merged = H.fold_new_rows(old, new)
     write_table(merged, f"{base}/merged")
     merged = spark.read.parquet(f"{base}/merged").select(*HISTORY_COLUMNS)
 
     flagged = H.split_retention(merged, retention_days)
     expired = flagged.filter(~F.col("kept")).drop("kept")
-    write_partitioned(H.archive_content(expired), f"{base}/archive", "archive_month")
+    merge_into_archive(expired, archive_dir or f"{base}/archive", f"{base}/archive_staging")
     kept = flagged.filter(F.col("kept")).drop("kept")
     write_table(kept.sortWithinPartitions(*HISTORY_ORDER), f"{base}/history")
 

@@ -67,7 +67,7 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history_path: str) -> None:
     """Fold one micro-batch of stored-layout rows into the month-partitioned history."""
-    rows = H.canonical_history(batch).withColumn(MONTH, year_month("as_of_date")).cache()
+    rows = H.canonical_history(batch, keep_nan=True).withColumn(MONTH, year_month("as_of_date")).cache()
     try:
         months = [row[MONTH] for row in rows.select(MONTH).distinct().collect()]
         affected = read_history(spark, history_path).filter(F.col(MONTH).isin(months))

@@ -7,10 +7,12 @@ import decimal
 import glob
 import math
 import os
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -27,7 +29,7 @@ def _norm(value):
         return None
     if isinstance(value, float | np.floating):
         if math.isnan(value):
-            return None
+            return "NaN"
         if abs(value) < 1e-12:
             # Differences of equal sums come out as 0 or as a last-bit
             # remainder depending on summation order; both mean zero.
@@ -53,6 +55,8 @@ def _norm(value):
         return f"{value.isoformat()} 00:00:00"
     if isinstance(value, list | tuple | np.ndarray):
         return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if value is pd.NaT:
         return None
     return value
@@ -65,20 +69,20 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return out
 
 
-def _sort_key(row: tuple):
-    return tuple((v is None, str(v)) for v in row)
+def arrow_rows(table: pa.Table) -> list[tuple]:
+    """Rows of an Arrow table, in which NaN and NULL differ."""
+    columns = [column.to_pylist() for column in table.columns]
+    return [tuple(_norm(v) for v in row) for row in zip(*columns, strict=True)]
 
 
 def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, max_show: int = 5) -> int:
     """Assert the job and the statement return the same bag of rows; returns the row count."""
-    got_pdf = spark_df.toPandas()
-    want_pdf = con.sql(sql).df()
-    assert list(got_pdf.columns) == list(want_pdf.columns), (
-        f"columns differ: {list(got_pdf.columns)} vs {list(want_pdf.columns)}"
+    got_table, want_table = spark_df.toArrow(), con.sql(sql).to_arrow_table()
+    assert got_table.column_names == want_table.column_names, (
+        f"columns differ: {got_table.column_names} vs {want_table.column_names}"
     )
-    got = sorted(rows_of(got_pdf), key=_sort_key)
-    want = sorted(rows_of(want_pdf), key=_sort_key)
-    if got != want:
+    got, want = arrow_rows(got_table), arrow_rows(want_table)
+    if Counter(got) != Counter(want):
         got_set, want_set = set(got), set(want)
         only_got = [r for r in got if r not in want_set][:max_show]
         only_want = [r for r in want if r not in got_set][:max_show]

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from lendpulse.plans import refresh
+import pytest
+from pyspark.sql import functions as F
+
+from lendpulse.plans import history, refresh
 from tests.conftest import data_folder, data_root
 from tests.duck_compare import assert_same, duck_connection
 
@@ -42,3 +45,31 @@ def test_refresh_without_new_rows_keeps_the_latest_write_of_each_key(spark):
     keys = ["as_of_date", "window_days", "section", "metric_key"]
     assert active.filter("source IN ('accept_count_extract', 'originated_count_extract')").count() == 0
     assert active.count() == active.select(*keys).distinct().count() > 0
+
+
+def test_refresh_starts_from_the_previous_run(spark, tmp_path):
+    data_dir, archive = data_folder("odd"), f"{tmp_path}/archive"
+    first = refresh.kpi_history_refresh(spark, data_dir, output_dir=f"{tmp_path}/first", archive_dir=archive).count()
+    archived = history.read_archive(spark, archive).count()
+    spark.read.parquet(f"{tmp_path}/first/history").withColumn("section", F.lit("kept")).write.mode("append").parquet(f"{tmp_path}/first/history")
+    second = refresh.kpi_history_refresh(
+        spark, data_dir, output_dir=f"{tmp_path}/second", previous_dir=f"{tmp_path}/first", archive_dir=archive
+    )
+    assert second.filter("section = 'kept'").count() > 0
+    assert second.filter("section != 'kept' or section is null").count() == first
+    assert history.read_archive(spark, archive).count() == archived > 0
+    with pytest.raises(ValueError):
+        refresh.kpi_history_refresh(spark, data_dir, output_dir=archive, previous_dir=archive)
+
+
+def test_archive_keeps_rows_of_earlier_runs(spark, tmp_path):
+    columns = "as_of_date date, window_days int, section string, metric_key string, metric_label string, value double, value_type string, source string, refreshed_at timestamp"
+    rows = spark.sql(
+        "SELECT DATE'2020-01-05', 1, 's', 'a', 'A', 1D, 'count', 'x', TIMESTAMP'2020-01-06 00:00:00' UNION ALL "
+        "SELECT DATE'2020-01-07', 1, 's', 'a', 'A', double('NaN'), 'count', 'x', TIMESTAMP'2020-01-08 00:00:00' UNION ALL "
+        "SELECT DATE'2020-01-05', 1, 's', 'a', 'A', 3D, 'count', 'x', TIMESTAMP'2020-01-09 00:00:00'"
+    ).toDF(*[c.split()[0] for c in columns.split(", ")])
+    for n, part in enumerate((rows.filter("value = 1"), rows.filter("isnan(value)"), rows.filter("value = 3"), rows.filter("value = 9"))):
+        history.merge_into_archive(part, f"{tmp_path}/archive", f"{tmp_path}/staging{n}")
+    got = history.read_archive(spark, f"{tmp_path}/archive").orderBy("as_of_date").collect()
+    assert [(str(r.as_of_date), str(r.value), r.archive_month) for r in got] == [("2020-01-05", "3.0", "2020_01"), ("2020-01-07", "nan", "2020_01")]

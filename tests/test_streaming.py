@@ -90,10 +90,10 @@ def test_history_stream_equals_batch_upsert_and_replays_safely(spark):
         start_history_stream(spark, source, history, serving, f"{base}/ckpt", rules).awaitTermination()
 
     def rows(df):
-        return sorted(tuple(r) for r in df.select(*HISTORY_COLUMNS).collect())
+        return sorted(tuple("NaN" if v != v else v for v in r) for r in df.select(*HISTORY_COLUMNS).collect())
 
     stored = rows(read_history(spark, history))
-    canonical = H.canonical_history(spark.createDataFrame(everything, METRIC_HISTORY))
+    canonical = H.canonical_history(spark.createDataFrame(everything, METRIC_HISTORY), keep_nan=True)
     assert stored == rows(H.upsert_history(canonical, canonical))
     assert {(r[0], r[3], r[5]) for r in stored} >= {(dt.date(2025, 9, 1), "A", 1.5), (dt.date(2025, 9, 2), "A", 2.0)}
     served = spark.read.parquet(serving)
