@@ -5,16 +5,15 @@ non-void loan on (application_id, portfolio_id). Accepted and originated
 counts use different segment schemes (steps with both R and O count as RTG
 when accepted and in no segment when originated).
 
-Both sides are aggregated in one pass: accepted rows and originated rows
-are tagged and unioned, so a range summary is one aggregate and a daily
-series one shuffle on the day key.
+Applications are read once: valid loans are counted per application, joined
+to the accepted applications, and both sides are summed in one aggregate.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendpulse.functions import codes
@@ -38,26 +37,24 @@ def originated_loans(apps: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def tagged_rows(apps: DataFrame, loans: DataFrame, window: Column) -> DataFrame:
-    """Accepted and originated rows in the time window, tagged with their segment."""
-    in_range = apps.filter(window)
-    accepted = in_range.filter(F.col("denial_code") == 0).select(
-        F.lit("acc").alias("_side"), "application_ts",
-        codes.accepted_segment("steps").alias("_segment"),
-    )
-    originated = originated_rows(in_range, loans).select(
-        F.lit("orig").alias("_side"), "application_ts",
-        codes.originated_segment("steps").alias("_segment"),
-    )
-    return accepted.unionByName(originated)
+def accepted_with_loans(apps: DataFrame, loans: DataFrame, window: Column) -> DataFrame:
+    """Accepted applications in the time window with ``_loans``, the number of their non-void loans (NULL for none)."""
+    accepted = apps.filter(window).filter(F.col("denial_code") == 0).select(*APP_KEY, "application_ts", "steps")
+    valid = loans.filter(~codes.code_in("loan_status", codes.VOID_LOAN_STATUSES))
+    return accepted.join(valid.groupBy(*APP_KEY).agg(F.count(F.lit(1)).alias("_loans")), on=APP_KEY, how="left")
 
 
 def segment_sums() -> list[Column]:
+    """Originated and accepted counts per segment over rows of ``accepted_with_loans``."""
+    sides = {
+        "originated": (codes.originated_segment("steps"), F.col("_loans")),
+        "accepted": (codes.accepted_segment("steps"), F.lit(1)),
+    }
     out = []
-    for side, name in (("orig", "originated"), ("acc", "accepted")):
+    for name, (segment, rows) in sides.items():
         for seg in SEGMENTS:
-            hit = F.when(F.col("_segment") == seg, 1).otherwise(0)
-            out.append(F.sum(F.when(F.col("_side") == side, hit)).cast("long").alias(f"{name}_{seg.lower()}"))
+            hits = F.when(rows.isNotNull(), F.when(segment == seg, rows).otherwise(0))
+            out.append(F.sum(hits).cast("long").alias(f"{name}_{seg.lower()}"))
     return out
 
 
@@ -66,7 +63,7 @@ def conversion_totals(apps: DataFrame, loans: DataFrame, first: dt.date, last: d
 
     A side with no row in the range gives NULL counts.
     """
-    rows = tagged_rows(apps, loans, on_days("application_ts", first, last))
+    rows = accepted_with_loans(apps, loans, on_days("application_ts", first, last))
     return rows.agg(*segment_sums()).select(
         F.lit(first).alias("start_date"), F.lit(last).alias("end_date"),
         *[f"{n}_{s.lower()}" for n in ("originated", "accepted") for s in SEGMENTS],
@@ -78,7 +75,7 @@ def conversion_daily(apps: DataFrame, loans: DataFrame, start: dt.datetime, end:
     from lendpulse.functions.dates import ntz
 
     window = (F.col("application_ts") >= ntz(start)) & (F.col("application_ts") <= ntz(end))
-    rows = tagged_rows(apps, loans, window)
+    rows = accepted_with_loans(apps, loans, window)
     return rows.groupBy(application_day().alias("day")).agg(*segment_sums()).select(
         "day", *[f"{n}_{s.lower()}" for n in ("originated", "accepted") for s in SEGMENTS]
     )
@@ -123,7 +120,8 @@ def daily_originated_new(
     )
     rows = originated_rows(apps.filter(window), loans).filter(codes.is_new_customer("steps"))
     daily = rows.groupBy(application_day().alias("day")).agg(F.count(F.lit(1)).alias("originated_count"))
-    latest = daily.agg(F.max("day")).scalar()
+    # One row per day is left, so a window over all of them is small.
+    latest = F.max("day").over(Window.partitionBy())
     return daily.select("day", "originated_count", (F.col("day") == latest).alias("is_snapshot"))
 
 

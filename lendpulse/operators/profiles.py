@@ -8,8 +8,8 @@ task):
    times is one row;
 2. approximate quantile edges (a bounded list) split the value range into
    buckets, and bucket totals give every bucket's first global position;
-3. only the distinct values are ranked, inside their bucket, and the rows
-   holding the needed order statistics are picked with scalar subqueries.
+3. only buckets that hold a needed order statistic go on; their distinct
+   values are ranked inside the bucket, and the wanted rows are picked.
 
 The result equals linear interpolation between order statistics at
 position q x (n - 1).
@@ -93,14 +93,8 @@ def exact_quantiles(values: DataFrame, qs: Sequence[float], buckets: int = 256)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
     n = totals.agg(F.sum("_tot").alias("n"))
     n_val = n.scalar()
-    in_bucket = Window.partitionBy("_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        bucketed.join(offsets.select("_b", "_off"), on="_b", how="inner")
-        .withColumn("_end", F.col("_off") + F.sum("cnt").over(in_bucket))
-        .withColumn("_start", F.col("_end") - F.col("cnt"))
-    )
     picks = []
-    hit_any = F.lit(False)
+    hit_any, holds_any = F.lit(False), F.lit(False)
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (n_val - 1)
         lo = F.floor(pos)
@@ -108,7 +102,15 @@ def exact_quantiles(values: DataFrame, qs: Sequence[float], buckets: int = 256)
         at_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
         at_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
         hit_any = hit_any | at_lo | at_hi
+        for position in (lo, hi):
+            holds_any = holds_any | ((F.col("_off") <= position) & (position < F.col("_off") + F.col("_tot")))
         picks.append((i, pos, lo, at_lo, at_hi))
+    in_bucket = Window.partitionBy("_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        bucketed.join(offsets.filter(holds_any).select("_b", "_off"), on="_b", how="inner")
+        .withColumn("_end", F.col("_off") + F.sum("cnt").over(in_bucket))
+        .withColumn("_start", F.col("_end") - F.col("cnt"))
+    )
     chosen = ranked.filter(hit_any)
     aggs = []
     for i, pos, lo, at_lo, at_hi in picks:

@@ -226,13 +226,13 @@ def serving_snapshot(
     usable = with_rules(non_null(typed), rules)
     usable = usable.filter(~F.array_contains(F.col("weekdays"), F.weekday("as_of_date")))
     count_type = is_count("_type")
-    with_x = None
-    for n in windows:
-        piece = usable.select(
-            *SERIES_KEY, "as_of_date", "window", F.lit(n).alias("window_days"),
-            trailing(F.col("value"), n, count_type).alias("x"),
-        )
-        with_x = piece if with_x is None else with_x.unionByName(piece)
+    # All window lengths share one pass over the series; its columns then become rows.
+    rolled = usable.select(
+        *SERIES_KEY, "as_of_date", "window",
+        *[trailing(F.col("value"), n, count_type).alias(f"_x_{n}") for n in windows],
+    )
+    per_window = [F.struct(F.lit(n).alias("window_days"), F.col(f"_x_{n}").alias("x")) for n in windows]
+    with_x = rolled.select(*SERIES_KEY, "as_of_date", "window", F.inline(F.array(*per_window)))
 
     stats = with_rules(latest_point_stats(with_x, keys), rules)
     min_history = F.coalesce(F.col("min_history"), F.greatest(F.col("window"), F.lit(10)))

@@ -51,6 +51,14 @@ def test_scans_read_only_used_columns(spark):
     assert schema and all("offer_price" not in line and "lead_source" not in line for line in schema)
 
 
+@pytest.mark.parametrize(
+    "job", [conversion.conversion_totals, conversion.conversion_daily, conversion.conversion_rates, conversion.daily_originated_count]
+)
+def test_applications_are_read_once(spark, job):
+    scans = [line for line in _plan(job(spark, _sf())).splitlines() if "FileScan" in line and "applications.parquet" in line]
+    assert len(scans) == 1
+
+
 def _all_jobs():
     for info in pkgutil.iter_modules(plans.__path__):
         if info.name.startswith("_") or info.name in ("refresh", "segments"):
