@@ -1,10 +1,12 @@
 """Benchmark decontamination: find test passages in training documents, even with words replaced.
 
 Spaced seeds are fixed masks over ten words in a row. A mask hashes only the
-words it selects, so it still matches where an ignored word was replaced; the
-masks below leave no single replacement in ten words undetected. Hits join the
-seeds of the benchmark, and the words around them are compared to confirm an
-overlap.
+words it selects, so it still matches where ignored words were replaced. The
+masks below match in every overlap of ten or more words of which at least 80%
+are equal: a longer one can be halved until ten words with two replacements or
+fifteen with three are left, and some mask ignores each of these. Hits join
+the seeds of the benchmark, and all words in step with the item are compared
+to confirm an overlap.
 """
 
 from __future__ import annotations
@@ -19,9 +21,21 @@ from pyspark.sql import functions as F
 
 from lendpulse.llm.common import mix, stored, table, word_hashes
 
-#: Word positions that each mask selects (1) and ignores (0). Every position is ignored by some mask.
-MASKS = ("0110110111", "1011011011", "1101101101", "1101110110")
+#: Word positions that each mask selects (1) and ignores (0). Any two positions are ignored together by some mask.
+MASKS = (
+    "0000111111",
+    "0111010101",
+    "0111101010",
+    "1011001011",
+    "1011110100",
+    "1100011110",
+    "1100110101",
+    "1101101001",
+    "1110100011",
+)
 SPAN = len(MASKS[0])
+#: Percentage of equal words from which the masks match in every overlap.
+LEAST_PERCENT = 80
 #: Bits of the filter that spares most documents the join; it has this size whatever the benchmark.
 FILTER_BITS = 1 << 24
 
@@ -56,8 +70,8 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _runs(shared):
-    """Stretches of documents that hold possible seeds of the benchmark, with ten more words on either side."""
+def _runs(shared, margin: int):
+    """Stretches of documents that hold possible seeds of the benchmark, with ``margin`` more words on either side."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(np.frombuffer(shared.value, np.uint8)).view(bool)
@@ -81,10 +95,10 @@ def _runs(shared):
             text = np.searchsorted(first, at, side="right") - 1
             inside = at + SPAN <= first[text + 1]
             at, value, text = at[inside], value[inside], text[inside]
-            cuts = np.flatnonzero((np.diff(at) > 3 * SPAN) | (np.diff(text) > 0)) + 1
+            cuts = np.flatnonzero((np.diff(at) > margin + SPAN) | (np.diff(text) > 0)) + 1
             for part in np.split(np.arange(len(at)), cuts) if len(at) else []:
                 k = text[part[0]]
-                begin, end = max(at[part[0]] - SPAN, first[k]), min(at[part[-1]] + 2 * SPAN, first[k + 1])
+                begin, end = max(at[part[0]] - margin, first[k]), min(at[part[-1]] + SPAN + margin, first[k + 1])
                 docs.append(k)
                 ats.append(begin - first[k])
                 texts.append(words[begin:end].tobytes())
@@ -103,13 +117,15 @@ def _runs(shared):
 
 
 def longest_overlap(equal: np.ndarray, percent: int) -> tuple[int, int]:
-    """Begin and end of the longest stretch in which at least ``percent`` of 100 entries are true, cut to its true ends."""
+    """Begin and end of the longest stretch that begins and ends with true and has at least ``percent`` of 100 entries true."""
     level = np.concatenate([[0], np.cumsum(np.where(equal, 100 - percent, -percent))])
-    lowest = np.minimum.accumulate(level)
-    begins = np.searchsorted(-lowest, -level)
-    end = int(np.argmax(np.arange(len(level)) - begins))
-    same = np.flatnonzero(equal[begins[end] : end]) + begins[end]
-    return (int(same[0]), int(same[-1]) + 1) if len(same) else (0, 0)
+    ends = np.flatnonzero(equal) + 1
+    if not len(ends):
+        return 0, 0
+    lowest = np.minimum.accumulate(np.where(equal, level[:-1], level.max() + 1))
+    begins = np.searchsorted(-lowest, -level[ends])
+    best = int(np.argmax(ends - begins))
+    return int(begins[best]), int(ends[best])
 
 
 def _verified(least: int, percent: int):
@@ -136,13 +152,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = SPAN,
     """Passages that documents share with benchmark items.
 
     An overlap is a stretch of at least ``least`` words (ten or more), in step
-    with the item, of which at least ``percent`` of 100 are equal (in either
-    case). Returns ``doc_id``, ``item_id`` and the longest overlap of the two:
+    with the item, of which at least ``percent`` of 100 (80 or more) are equal
+    (in either case), the first and the last among them. Returns ``doc_id``, ``item_id`` and the longest overlap of the two:
     ``first_word`` in the document, ``n_words`` and ``n_equal``. Items and
     documents with fewer than ten words, null texts among them, overlap with
     nothing; so does everything if either table is empty. Rows without a
     ``doc_id`` are reported under null.
     """
+    if least < SPAN or percent < LEAST_PERCENT:
+        raise ValueError(f"overlaps are found from {SPAN} words and {LEAST_PERCENT} percent")
     spark = docs.sparkSession
     items = stored(benchmark.select("item_id", "text").mapInArrow(_item_seeds, "item_id long, item_words binary, seeds array<long>"), "benchmark")
     seeds = items.select("item_id", F.posexplode("seeds").alias("at", "seed")).withColumn("at", F.floor(F.col("at") / len(MASKS)))
@@ -150,8 +168,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = SPAN,
     bits = np.zeros(FILTER_BITS, bool)
     bits[seeds.select(own).distinct().toPandas()["bit"].to_numpy(np.int64)] = True
     shared = spark.sparkContext.broadcast(np.packbits(bits).tobytes())
+    longest = (items.agg(F.max(F.octet_length("item_words"))).first()[0] or 0) // 8
 
-    runs = stored(docs.select("doc_id", "text").mapInArrow(_runs(shared), _RUNS), "runs").withColumn("run", F.xxhash64("doc_id", "at", "words"))
+    runs = stored(docs.select("doc_id", "text").mapInArrow(_runs(shared, max(longest - SPAN, 0)), _RUNS), "runs").withColumn("run", F.xxhash64("doc_id", "at", "words"))
     hits = runs.select("run", F.explode("hits").alias("hit")).select("run", "hit.*")
     aligned = hits.join(seeds, "seed").select("run", "item_id", (F.col("offset") - F.col("at")).cast("int").alias("shift")).distinct()
     pairs = aligned.join(runs.select("run", "doc_id", "at", "words"), "run").join(items.select("item_id", "item_words"), "item_id")

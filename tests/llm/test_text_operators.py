@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -173,6 +174,45 @@ def test_any_single_replacement_leaves_a_seed():
     assert all(any(mask[k] == "0" for mask in decontamination.MASKS) for k in range(decontamination.SPAN))
 
 
+def test_every_overlap_with_enough_equal_words_leaves_a_seed():
+    def seeded(size: int, replaced: tuple[int, ...]) -> bool:
+        ignored = [{k for k, c in enumerate(mask) if c == "0"} for mask in decontamination.MASKS]
+        windows = [{k - at for k in replaced if at <= k < at + decontamination.SPAN} for at in range(size - decontamination.SPAN + 1)]
+        return any(window <= own for window in windows for own in ignored)
+
+    assert all(seeded(10, pair) for pair in itertools.combinations(range(10), 2))
+    assert all(seeded(15, three) for three in itertools.combinations(range(15), 3))
+
+
+def test_benchmark_passages_are_found_with_a_fifth_of_their_words_replaced(spark):
+    """Made-up items; all their two-word replacements in ten words, three close ones in fifteen, and every fifth word."""
+    item = prose(60, 59)
+    cases = [(10, pair) for pair in itertools.combinations(range(1, 9), 2)]
+    cases += [(15, three) for three in itertools.combinations(range(5, 10), 3)]
+    cases += [(size, tuple(range(first, size - 1, 5))) for size in (16, 31, 56) for first in (2, 4)]
+    rows = []
+    for k, (size, replaced) in enumerate(cases):
+        passage = [f"other{w}" if w in replaced else item[w] for w in range(size)]
+        rows.append((k, " ".join([f"before{w}" for w in range(30)] + passage + [f"after{w}" for w in range(30)])))
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, r.n_equal) for r in decontamination.benchmark_overlaps(spark.createDataFrame(rows, TEXTS), items).collect()}
+    expected = {k: (30, size, size - len(replaced)) for k, (size, replaced) in enumerate(cases)}
+    assert found == expected
+    with pytest.raises(ValueError, match="80 percent"):
+        decontamination.benchmark_overlaps(items, items, percent=70)
+
+
+def test_longest_overlap_matches_all_stretches():
+    draw = random.Random(61)
+    rows = [[draw.random() < 0.75 for _ in range(draw.randrange(40))] for _ in range(300)]
+    rows.append([True] * 9 + [False] * 15 + [True, False, True, True, True, True, True, True, False, True])
+    for equal in rows:
+        sizes = [b - a for a in range(len(equal)) for b in range(a + 1, len(equal) + 1) if equal[a] and equal[b - 1] and 5 * sum(equal[a:b]) >= 4 * (b - a)]
+        begin, end = decontamination.longest_overlap(np.array(equal, bool), 80)
+        assert end - begin == max(sizes, default=0)
+        assert 5 * sum(equal[begin:end]) >= 4 * (end - begin)
+
+
 def test_quality_tells_good_text_from_noise(spark):
     """Made-up prose against made-up shouting; only good labels and the prior are learned from."""
     rows = [(k, " ".join(prose(k, 80)) if k % 4 else "!!! ".join(prose(k, 80)).upper()) for k in range(400)]
