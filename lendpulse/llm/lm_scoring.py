@@ -1,13 +1,15 @@
 """Cross-entropy difference: how much more a document resembles a target corpus than the background.
 
-Two n-gram models over UTF-8 bytes, one of the target documents and one of all
-documents, share their vocabulary (the 256 bytes), their order, their smoothing
-and one table of counts. A document's score is its mean loss per byte under
-the target model less that under the background model; lower is closer to the
-target.
-
-n-grams are counted over all documents. Counts live in hashed slots, so the
-table that scoring needs has a fixed size however large the corpus grows.
+Two word-pair models, one of the target documents and one of all documents,
+share their vocabulary (every word of all documents) and their smoothing. A
+document's score is its loss per byte under the target model less that under
+the background model; lower is closer to the target.
+
+Pairs are counted under the words themselves, so no two of them share a count.
+The counts stay in distributed tables, which grow with the corpus, and each
+document's distinct pairs are joined to them. A document's own words are taken
+out of both models when it is scored; else rare words would only tell whether
+it is itself a target.
 """
 
 from __future__ import annotations
@@ -17,117 +19,120 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.common import table, utf8
+from lendpulse.llm.common import stored, table
 
-#: Bytes in the longest n-gram.
-ORDER = 4
-#: Weight of the shorter context, in counts.
+#: Weight of the estimate without context, in counts.
 PRIOR = 2.0
-#: Bytes scored or counted at once.
-PIECE_BYTES = 4 << 20
-#: Start marks before each text, so that its first bytes have a context too.
-_PAD = "\0" * (ORDER - 1)
-
-
-def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    return utf8(pc.binary_join_element_wise(pa.scalar(_PAD, pa.large_string()), texts, pa.scalar("", pa.large_string())))
-
-
-def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of bounded size that cover all bytes, each to be read with the context before it."""
-    for lo in range(0, len(data), PIECE_BYTES):
-        yield lo, min(lo + PIECE_BYTES, len(data))
-
-
-def _slots(data: np.ndarray, lo: int, hi: int, bits: int) -> Iterator[np.ndarray]:
-    """For each n-gram length, the slot of the n-gram that ends at each byte of ``lo`` to ``hi``."""
-    code = np.zeros(hi - lo, np.uint64)
-    for k in range(ORDER):
-        earlier = np.full(hi - lo, 256, np.uint64)  # what stands before all bytes is no byte
-        earlier[max(k - lo, 0) :] = data[max(lo - k, 0) : max(hi - k, 0)]
-        code |= (earlier + np.uint64(1)) << np.uint64(9 * k)
-        yield ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def _counted(bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 1 << bits), np.int64)
-        for batch in batches:
-            for kind in (0, 1):
-                data, _ = _padded(batch.column("text").filter(pc.equal(batch.column("target"), bool(kind))))
-                for lo, hi in _pieces(data):
-                    for slots in _slots(data, lo, hi, bits):
-                        totals[kind] += np.bincount(slots, minlength=1 << bits)
-        used = np.flatnonzero(totals.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[1, used]), pa.array(totals.sum(axis=0)[used])], names=["slot", "target", "background"])
+#: Bytes of text whose pairs are gathered at once; a longer text is taken whole.
+PIECE_BYTES = 8 << 20
+
+_COUNTS = pa.schema([("pair", pa.string()), ("target", pa.int64()), ("background", pa.int64())])
+_LISTED = pa.schema([*((c, pa.int64()) for c in ("row", "doc_id", "n_bytes", "own", "size")), ("pair", pa.string()), *((c, pa.int64()) for c in ("n", "n_word", "n_before"))])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in pieces of bounded text size."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
+        for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(lo, hi - lo)
+
+
+def word_pairs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array, pa.Array]:
+    """Each word after the word before it and a space, the index of its text, and both words alone. Nothing stands before a first word."""
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+    words, text = pc.list_flatten(lists), pc.list_parent_indices(lists)
+    real = pc.not_equal(words, "")
+    words, text = words.filter(real), text.filter(real).to_numpy()
+    before = pa.concat_arrays([pa.array([""], pa.large_string()), words])[: len(words)]
+    first = np.diff(text, prepend=-1) != 0
+    before = pc.if_else(pa.array(first), pa.scalar("", pa.large_string()), before)
+    return pc.binary_join_element_wise(before, words, pa.scalar(" ", pa.large_string())), text, before, words
+
+
+def _own_counts(text: np.ndarray, words: pa.Array) -> np.ndarray:
+    """For each word, how often its text has it."""
+    codes = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    _, at, counts = np.unique(text * (len(words) + 1) + codes, return_inverse=True, return_counts=True)
+    return counts[at]
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _pieces(batches):
+        pairs, text, _, _ = word_pairs(batch.column("text"))
+        target = batch.column("target").cast(pa.int64()).take(pa.array(text))
+        counts = pa.table({"pair": pairs, "target": target}).group_by("pair").aggregate([("target", "sum"), ("target", "count")])
+        yield from counts.select(["pair", "target_sum", "target_count"]).rename_columns(["pair", "target", "background"]).cast(_COUNTS).to_batches()
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _pieces(batches):
+        pairs, text, before, words = word_pairs(batch.column("text"))
+        counts = pa.table({"text": text, "pair": pairs, "at": np.arange(len(text))}).group_by(["text", "pair"]).aggregate([("at", "min"), ("at", "count")])
+        at = counts["at_min"].to_numpy()
+        wordless = np.setdiff1d(np.arange(batch.num_rows), text)
+        rows = np.concatenate([text[at], wordless])
+        columns = [batch.column(c).cast(pa.int64()).take(pa.array(rows)) for c in ("row", "doc_id", "n_bytes", "own")]
+        columns.append(pa.array(np.bincount(text, minlength=batch.num_rows)[rows]))
+        for found in (counts["pair"], counts["at_count"], pa.array(_own_counts(text, words)[at]), pa.array(_own_counts(text, before)[at])):
+            chunks = found.chunks if isinstance(found, pa.ChunkedArray) else [found]
+            columns.append(pa.chunked_array([*chunks, pa.nulls(len(wordless), found.type)]))
+        yield from pa.table(columns, names=_LISTED.names).cast(_LISTED).to_batches()
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often each word pair of ``docs`` (``text``, boolean ``target``) occurs: ``pair``, ``target`` and ``background``."""
+    partial = docs.select("text", "target").mapInArrow(_counted, "pair string, target long, background long")
+    return partial.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def _losses(listed: DataFrame, counts: DataFrame) -> DataFrame:
+    """``listed`` with the loss in bits of each pair's second word after the first, under both models.
+
+    The estimate is drawn towards the word's own frequency, and that towards
+    equal chances for all words.
+    """
 
-    return run
+    def summed(key: Column, name: str) -> DataFrame:
+        return counts.groupBy(key.alias(name)).agg(*(F.sum(m).alias(f"{name}_{m}") for m in ("target", "background")))
 
+    first, second = F.substring_index("pair", " ", 1), F.substring_index("pair", " ", -1)
+    words = summed(second, "word")
+    total = words.agg(F.count("*").alias("words"), F.sum("word_target").alias("target"), F.sum("word_background").alias("background")).first()
 
-def count_ngrams(docs: DataFrame, bits: int) -> np.ndarray:
-    """Counts of all n-grams of ``docs`` (``text``, boolean ``target``): one row per slot, for target and background."""
-    partial = docs.where("text != ''").select("text", "target").mapInArrow(_counted(bits), "slot long, target long, background long")
-    counts = partial.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
-    out = np.zeros((1 << bits, 2), np.float32)
-    out[counts["slot"]] = counts[["target", "background"]]
-    return out
+    def loss(model: str, own: Column) -> Column:
+        alone = (F.col(f"word_{model}") - own * F.col("n_word") + PRIOR / max(total["words"], 1)) / ((total[model] or 0) - own * F.col("size") + PRIOR)
+        return -F.log2((F.col(model) - own * F.col("n") + PRIOR * alone) / (F.col(f"before_{model}") - own * F.col("n_before") + PRIOR))
 
+    known = counts.join(words, second == F.col("word")).join(summed(first, "before"), first == F.col("before")).drop("word", "before")
+    return listed.join(known, "pair", "left").withColumns({"target_loss": loss("target", F.col("own")), "background_loss": loss("background", F.lit(1))})
 
-def byte_losses(data: np.ndarray, lo: int, hi: int, counts: np.ndarray, bits: int) -> np.ndarray:
-    """Loss in bits of each byte from ``lo`` to ``hi`` under both models.
 
-    The estimate for each context length is drawn towards that of the next
-    shorter one, starting from equal chances for all bytes.
-    """
-    before = max(lo - 1, 0)
-    chance, context = np.full((hi - before, 2), 1 / 256, np.float32), None
-    for slots in _slots(data, before, hi, bits):
-        seen = counts[slots]
-        if context is None:
-            context = np.broadcast_to(counts.sum(axis=0) / ORDER, seen.shape)
-        chance = (seen + np.float32(PRIOR) * chance) / (np.maximum(context, seen) + np.float32(PRIOR))
-        context = np.concatenate([seen[:1], seen[:-1]])
-    return -np.log2(chance[lo - before :])
-
-
-def _scored(shared, bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.frombuffer(shared.value, np.float32).reshape(-1, 2)
-        for batch in batches:
-            data, at = _padded(batch.column("text"))
-            losses = np.zeros((batch.num_rows, 2))
-            sizes = np.diff(at) - len(_PAD)
-            for lo, hi in _pieces(data):
-                own = byte_losses(data, lo, hi, counts, bits).astype(np.float64)
-                total = np.concatenate([np.zeros((1, 2)), np.cumsum(own, axis=0)])
-                begin, end = np.clip(at[:-1] + len(_PAD), lo, hi) - lo, np.clip(at[1:], lo, hi) - lo
-                losses += total[end] - total[begin]
-            mean = losses / np.maximum(sizes, 1)[:, None]
-            values = [pa.array(x, mask=sizes == 0) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes), *values], names=["doc_id", "n_bytes", "target_loss", "background_loss", "score"]
-            )
-
-    return run
-
-
-def cross_entropy_difference(docs: DataFrame, targets: DataFrame, bits: int = 22) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Score every document of ``docs`` (``doc_id``, ``text``) against those whose ids are in ``targets``.
 
     Returns ``doc_id``, ``n_bytes``, ``target_loss``, ``background_loss`` (bits
-    per byte) and ``score``, their difference. The background is all documents.
-    Texts without bytes have null losses. Without targets, the target model
-    knows only equal chances. ``bits`` sets the number of slots for counts,
-    which bounds what goes to the driver and to every worker (8 bytes a slot).
+    per byte) and ``score``, their difference. The background is all documents;
+    both models leave out the row that is scored.
+    Texts without words have null losses. Without targets, the target model
+    knows only equal chances.
     """
     wanted = targets.select("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
     marked = docs.select("doc_id", "text").join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    shared = docs.sparkSession.sparkContext.broadcast(count_ngrams(marked, bits).tobytes())
-    return docs.select("doc_id", "text").mapInArrow(_scored(shared, bits), "doc_id long, n_bytes long, target_loss double, background_loss double, score double")
+    counts = stored(count_pairs(marked), "word_pairs")
+
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", size, "text").join(wanted, "doc_id", "left")
+    rows = rows.withColumn("own", F.coalesce(F.col("target").cast("long"), F.lit(0)))
+    listed = rows.mapInArrow(_listed, "row long, doc_id long, n_bytes long, own long, size long, pair string, n long, n_word long, n_before long")
+    means = [(F.sum(F.col("n") * F.col(c)) / F.col("n_bytes")).alias(c) for c in ("target_loss", "background_loss")]
+    scored = _losses(listed, counts).groupBy("row", "doc_id", "n_bytes").agg(*means)
+    return scored.select("doc_id", "n_bytes", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
 
 
 def trusted_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -224,30 +225,45 @@ def test_quality_tells_good_text_from_noise(spark):
     assert {r.score for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
-def test_losses_follow_counted_ngrams(spark):
-    rows = [(1, "abab"), (2, "abcc"), (3, None), (4, "zz")]
-    found = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(spark.createDataFrame(rows, TEXTS), spark.createDataFrame([(1,)], "doc_id long"), bits=20).collect()}
+def test_losses_follow_counted_word_pairs(spark):
+    rows = [(1, "a b a b"), (2, " a b\n\nc c "), (3, None), (4, "zz"), (None, "a b a b"), (4, "b a"), (5, " \n")]
+    docs = spark.createDataFrame(rows, TEXTS)
+    found = lm_scoring.cross_entropy_difference(docs, spark.createDataFrame([(1,), (1,), (2,), (None,)], "doc_id long")).collect()
+    vocabulary = {w for _, t in rows for w in (t or "").split()}
 
     def loss(text: str, corpus: list[str]) -> float:
         """The same estimate from plain dictionaries."""
-        seen: dict[str, int] = {}
-        padded = [lm_scoring._PAD + t for t in corpus]
-        for t in padded:
-            for end in range(1, len(t) + 1):
-                for k in range(1, lm_scoring.ORDER + 1):
-                    key = t[max(end - k, 0) : end].rjust(k, "^")
-                    seen[key] = seen.get(key, 0) + 1
-        total, text = 0.0, lm_scoring._PAD + text
-        for end in range(lm_scoring.ORDER, len(text) + 1):
-            chance = 1 / 256
-            for k in range(1, lm_scoring.ORDER + 1):
-                context = sum(map(len, padded)) if k == 1 else seen.get(text[end - k : end - 1], 0)
-                chance = (seen.get(text[end - k : end], 0) + lm_scoring.PRIOR * chance) / (context + lm_scoring.PRIOR)
-            total -= np.log2(chance)
-        return total / (len(text) - len(lm_scoring._PAD))
-
-    everything = [t for _, t in rows if t]
-    for k, text in ((1, "abab"), (2, "abcc"), (4, "zz")):
-        assert found[k].target_loss == pytest.approx(loss(text, ["abab"]), rel=0.02)
-        assert found[k].background_loss == pytest.approx(loss(text, everything), rel=0.02)
-    assert found[1].score < found[2].score and found[3].score is None and found[3].n_bytes == 0
+        pairs = Counter(p for t in corpus for p in itertools.pairwise(["", *t.split()]))
+        words, before = Counter(w for t in corpus for w in t.split()), Counter()
+        for (first, _), n in pairs.items():
+            before[first] += n
+        total = 0.0
+        for first, word in itertools.pairwise(["", *text.split()]):
+            alone = (words[word] + lm_scoring.PRIOR / len(vocabulary)) / (words.total() + lm_scoring.PRIOR)
+            total -= np.log2((pairs[first, word] + lm_scoring.PRIOR * alone) / (before[first] + lm_scoring.PRIOR))
+        return total / len(text)
+
+    def others(k: int, own: list[int]) -> list[str]:
+        return [rows[i][1] or "" for i in own if i != k]
+
+    expected = [(k, len(t), loss(t, others(i, [0, 1])), loss(t, others(i, range(len(rows))))) if t and t.split() else (k, len(t or ""), None, None) for i, (k, t) in enumerate(rows)]
+    key = lambda r: (str(r[0]), r[1])
+    for got, want in zip(sorted(found, key=key), sorted(expected, key=key), strict=True):
+        assert tuple(got[:2]) == want[:2]
+        assert got.target_loss == (want[2] and pytest.approx(want[2])) and got.background_loss == (want[3] and pytest.approx(want[3]))
+    scores = {r.doc_id: r.score for r in found}
+    assert scores[3] is None and scores[5] is None
+    assert lm_scoring.cross_entropy_difference(docs.limit(0), docs).count() == 0
+
+
+def test_word_order_tells_the_target_from_the_background(spark):
+    """Made-up texts of the same words, in the order of the target or reversed."""
+    rows = [(k, " ".join(prose(70, 60)[:: 1 if k % 2 else -1])) for k in range(20)]
+    scores = {r.doc_id: r.score for r in lm_scoring.cross_entropy_difference(spark.createDataFrame(rows, TEXTS), spark.createDataFrame([(k,) for k in range(1, 10, 2)], "doc_id long")).collect()}
+    assert max(scores[k] for k in range(11, 20, 2)) < min(scores[k] for k in range(0, 20, 2)) - 0.2
+
+
+def test_different_word_pairs_never_share_a_count(spark):
+    texts = [f"w{k} v{k}" for k in range(200_000)]
+    counts = lm_scoring.count_pairs(spark.createDataFrame([(" ".join(texts), True)], "text string, target boolean"))
+    assert counts.count() == 399_999 + 1 and counts.where("background != 1 or target != 1").count() == 0
