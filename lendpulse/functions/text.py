@@ -83,20 +83,19 @@ def canonical_source(
     x_marker: int = X_MARKER_PROVIDER,
     delimited: Iterable[int] = DELIMITED_PROVIDERS,
 ) -> Column:
-    """Canonical lead source by provider-specific rules; first match wins. A rule that leaves no text leaves the source as it is."""
+    """Canonical lead source by provider-specific rules; first match wins. Text between two leading delimiters may be empty."""
     pid = _c(provider_id)
     s = strip_source_prefix(lead_source, provider_id)
     low = F.lower(s)
     x_prefixed = low.startswith("xpart") | low.startswith("xinter")
     x_cut = _x_marker_cut(s)
-    parsed = (
+    return (
         F.when(s.isNull(), F.lit(None).cast("string"))
         .when(pid.isin(*list(pass_through)), s)
         .when((pid == x_marker) & x_prefixed & x_cut.isNotNull(), x_cut)
         .when(pid.isin(*list(delimited)), _delimited_cut(s))
         .otherwise(s)
     )
-    return F.when(parsed == "", s).otherwise(parsed)
 
 
 def _grouped(number: Column, decimals: int) -> Column:

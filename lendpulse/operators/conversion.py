@@ -37,9 +37,12 @@ def originated_loans(apps: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def accepted_with_loans(apps: DataFrame, loans: DataFrame, window: Column) -> DataFrame:
-    """Accepted applications in the time window with ``_loans``, the number of their non-void loans (NULL for none)."""
-    accepted = apps.filter(window).filter(F.col("denial_code") == 0).select(*APP_KEY, "application_ts", "steps")
+def accepted_with_loans(apps: DataFrame, loans: DataFrame, window: Column, *more: str) -> DataFrame:
+    """Accepted applications in the time window with ``_loans``, the number of their non-void loans (NULL for none).
+
+    ``more`` names further columns of the applications to keep.
+    """
+    accepted = apps.filter(window).filter(F.col("denial_code") == 0).select(*APP_KEY, "application_ts", "steps", *more)
     valid = loans.filter(~codes.code_in("loan_status", codes.VOID_LOAN_STATUSES))
     return accepted.join(valid.groupBy(*APP_KEY).agg(F.count(F.lit(1)).alias("_loans")), on=APP_KEY, how="left")
 
@@ -81,14 +84,14 @@ def conversion_daily(apps: DataFrame, loans: DataFrame, start: dt.datetime, end:
     )
 
 
-def conversion_rates(daily: DataFrame) -> DataFrame:
+def conversion_rates(daily: DataFrame, *more: str) -> DataFrame:
     """Long form (day, segment) with originated, accepted and their ratio.
 
     Only (day, segment) pairs with accepted rows are kept; a day without
-    originated rows counts 0 originated.
+    originated rows counts 0 originated. ``more`` names further key columns.
     """
     stacked = daily.select(
-        "day",
+        "day", *more,
         F.inline(
             F.array(
                 *[

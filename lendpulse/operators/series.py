@@ -59,6 +59,15 @@ def frame_stats(value: Column, window: int, keys: Sequence[str] = SERIES_KEY) ->
     }
 
 
+def frame_stats_by_length(value: Column, lengths: Sequence[int], keys: Sequence[str] = SERIES_KEY) -> dict[str, Column]:
+    """``frame_stats`` over the length that each row's column ``window`` names, one of ``lengths``."""
+    every = {n: frame_stats(value, n, keys) for n in lengths}
+    return {
+        name: F.coalesce(*[F.when(F.col("window") == n, stats[name]) for n, stats in every.items()])
+        for name in ("count", "mean", "stddev")
+    }
+
+
 def control_bands(
     series: DataFrame, window: int = 30, k: float = 1.0, min_points: int | None = None
 ) -> DataFrame:

@@ -73,6 +73,7 @@ rules AS (
     CASE WHEN signals IS NULL THEN ['L', 'U', 'Z', 'P']
          ELSE list_filter(list_transform(signals, lambda s: upper(trim(s))), lambda s: s IN ('L', 'U', 'Z', 'P'))
     END AS signals,
+    min_history, coalesce(min_seasonal, 5) AS min_seasonal,
     coalesce(yellow_at, 1) AS yellow_at,
     coalesce(red_at, CASE WHEN lower(trim(rule_mode)) = 'dynamic' THEN 2 ELSE 1 END) AS red_at,
     list_distinct(list_filter(list_transform(exclude_weekdays, lambda e:

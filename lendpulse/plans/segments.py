@@ -1,17 +1,19 @@
 """Conversion alert jobs: per-segment thresholds, segment grades and the alert log.
 
 The conversion rate of NEW, RTG and RTO customers is followed as three
-daily series built from every application day before today. Each segment
-is graded with the conversion-rate metric's limits from the catalog and its
-own fixed bounds and signals. The alert job publishes the counts of a day range as one
-JSON alert, with a 0/1 flag per segment that is 1 when the segment's grade
-is not Green.
+daily series built from every application day before today. Each segment is
+graded by its own rule in the ``segment_rules`` table. The alert job
+publishes the counts of a day range as one JSON alert, with a 0/1 flag per
+segment that is 1 when the segment's grade is not Green.
+
+Grading needs counts per day and segment only. A job that runs often can
+take them from the table that ``streaming.segments`` keeps up to date
+(``counts_path``), so that it need not count all applications again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,36 +25,36 @@ from lendpulse.operators import rules as R
 from lendpulse.operators import segments as G
 from lendpulse.plans._sql import RULES_CTE
 from lendpulse.session import run_dir
-from lendpulse.sources.files import path_exists
+from lendpulse.sources.files import path_exists, write_table
 from lendpulse.sources.tables import read_table
 
-CONVERSION_METRIC = "ConvRate"
-
-
-SegmentRules = Mapping[str, Mapping[str, object]]
-
-
-def _segment_rules(spark: SparkSession, data_dir: str, metric_key: str, segments: SegmentRules | None) -> DataFrame:
-    rules = R.effective_rules(read_table(spark, data_dir, "metric_catalog"))
-    return G.segment_rule_columns(rules.filter(F.col("metric_key") == metric_key), segments or G.SEGMENT_RULES)
-
 
 def _thresholds(
-    spark: SparkSession, data_dir: str, as_of: str, metric_key: str, segments: SegmentRules | None = None
+    spark: SparkSession, data_dir: str, as_of: str, counts_path: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     today = as_datetime(as_of).date()
-    apps, loans = read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "loans")
-    rates = G.daily_segment_rates(apps, loans, before=today)
-    rules = _segment_rules(spark, data_dir, metric_key, segments)
-    windows = sorted({int(r[0]) for r in rules.select("window").distinct().collect()})
-    return G.segment_thresholds(rates, rules, windows), rules
+    if counts_path:
+        stored = spark.read.parquet(counts_path).filter(F.col("day") < F.lit(today))
+        rates = stored.select("day", "segment", "originated", "accepted", (F.col("originated") / F.col("accepted")).alias("rate"))
+    else:
+        apps, loans = read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "loans")
+        rates = G.daily_segment_rates(apps, loans, before=today)
+    rules = G.segment_rules(read_table(spark, data_dir, "segment_rules"))
+    return G.segment_thresholds(rates, rules, R.rule_windows(rules)), rules
+
 
+# Effective rule of each segment.
+_SEGMENT_RULES_CTE = RULES_CTE.strip().replace(
+    "FROM metric_catalog",
+    "FROM (SELECT *, segment AS metric_key, CAST(NULL AS VARCHAR[]) AS exclude_weekdays FROM segment_rules)",
+)
 
-# Per-segment thresholds for the default as-of date, with the conversion-rate
-# rule of the shipped catalog written out: band of 30 rows, k 1, bands from
-# the 30th day of a segment on, seasonal z from 5 earlier same-day points.
-SEGMENT_THRESHOLDS_SQL = """
-WITH a AS (SELECT * FROM applications WHERE application_ts < DATE '2025-10-01'),
+# Per-segment thresholds for the default as-of date.
+SEGMENT_THRESHOLDS_SQL = (
+    "WITH "
+    + _SEGMENT_RULES_CTE
+    + """,
+a AS (SELECT * FROM applications WHERE application_ts < DATE '2025-10-01'),
 acc AS (
   SELECT CAST(application_ts AS DATE) AS day,
     sum(CASE WHEN NOT contains(upper(steps), 'R') AND NOT contains(upper(steps), 'O') THEN 1 ELSE 0 END) AS acc_new,
@@ -74,8 +76,11 @@ rates AS (
   UNION ALL SELECT day, 'RTG', coalesce(org_rtg, 0), acc_rtg FROM daily
   UNION ALL SELECT day, 'RTO', coalesce(org_rto, 0), acc_rto FROM daily
 ),
-r AS (SELECT *, originated / accepted AS rate FROM rates WHERE accepted > 0),
-bounds AS (SELECT * FROM (VALUES ('NEW', 0.10, 1.0), ('RTG', 0.65, 1.0), ('RTO', 0.10, 1.0)) b(segment, lo, hi)),
+r AS (
+  SELECT d.*, originated / accepted AS rate, rules."window" AS win, rules.k, rules.min_seasonal,
+    coalesce(rules.min_history, greatest(rules."window", 10)) AS min_history, rules.lower AS lo, rules.upper AS hi
+  FROM rates d JOIN rules ON rules.metric_key = d.segment WHERE accepted > 0
+),
 w AS (
   SELECT r.*,
     count(rate) OVER f AS n, avg(rate) OVER f AS m, stddev_pop(rate) OVER f AS sd,
@@ -84,52 +89,48 @@ w AS (
     lag(rate) OVER (PARTITION BY segment ORDER BY day) AS prev,
     count(rate) OVER s AS s_n, avg(rate) OVER s AS s_m, stddev_pop(rate) OVER s AS s_sd
   FROM r
-  WINDOW f AS (PARTITION BY segment ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+  WINDOW f AS (PARTITION BY segment ORDER BY day ROWS BETWEEN (win - 1) PRECEDING AND CURRENT ROW),
          s AS (PARTITION BY segment, month(day), dayofmonth(day) ORDER BY day
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 banded AS (
-  SELECT *, n = 30 AND pos >= 30 AS ready,
+  SELECT *, n = win AND pos >= min_history AS ready,
     CASE WHEN mn = mx THEN mn ELSE m END AS band_mean, CASE WHEN mn = mx THEN 0.0 ELSE sd END AS band_sd
   FROM w
 )
 SELECT b.segment, b.day, CAST(b.originated AS BIGINT) AS originated, CAST(b.accepted AS BIGINT) AS accepted, b.rate,
   CASE WHEN ready THEN band_mean END AS rolling_mean, CASE WHEN ready THEN band_sd END AS rolling_std,
-  CASE WHEN ready THEN band_mean - band_sd END AS lower_threshold,
-  CASE WHEN ready THEN band_mean + band_sd END AS upper_threshold,
-  bounds.lo AS static_lower, bounds.hi AS static_upper, strftime(b.day, '%m-%d') AS month_day,
+  CASE WHEN ready THEN band_mean - k * band_sd END AS lower_threshold,
+  CASE WHEN ready THEN band_mean + k * band_sd END AS upper_threshold,
+  lo AS static_lower, hi AS static_upper, strftime(b.day, '%m-%d') AS month_day,
   s_m AS seasonal_mean, s_sd AS seasonal_std, CAST(s_n AS INTEGER) AS seasonal_points,
-  CASE WHEN s_n >= 5 AND s_sd IS NOT NULL AND s_sd <> 0 THEN (rate - s_m) / s_sd END AS seasonal_zscore,
+  CASE WHEN s_n >= min_seasonal AND s_sd IS NOT NULL AND s_sd <> 0 THEN (rate - s_m) / s_sd END AS seasonal_zscore,
   CASE WHEN prev <> 0 THEN rate / prev - 1 END AS pct_change
-FROM banded b JOIN bounds USING (segment)
+FROM banded b
 """
+)
 
 
-def segment_thresholds(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, metric_key: str = CONVERSION_METRIC
-) -> DataFrame:
+def segment_thresholds(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per (segment, day before today): conversion rate, control band, seasonal z and change."""
-    thresholds, _ = _thresholds(spark, data_dir, as_of, metric_key)
+    thresholds, _ = _thresholds(spark, data_dir, as_of)
     return thresholds
 
 
-# Each segment graded at its latest day with the catalog's conversion-rate
-# rule, watched on both sides with all four signals: dynamic mode tests the
-# band, the seasonal z and the change; static mode tests the segment's fixed
-# bounds.
+# Each segment graded at its latest day by its own rule: dynamic mode tests
+# the band, the seasonal z and the change; static mode the fixed bounds.
 SEGMENT_CONVERSION_ALERTS_SQL = (
     "WITH t AS ("
     + SEGMENT_THRESHOLDS_SQL
     + "),\n"
-    + RULES_CTE.strip()
+    + _SEGMENT_RULES_CTE
     + """,
-rule AS (SELECT * FROM rules WHERE metric_key = 'ConvRate'),
 latest AS (SELECT * FROM t QUALIFY day = max(day) OVER (PARTITION BY segment)),
 g AS (
-  SELECT l.*, r.mode, 'both' AS direction, ['L', 'U', 'Z', 'P'] AS letters, r.z_limit, r.change_limit, r.yellow_at, r.red_at,
+  SELECT l.*, r.mode, r.direction, r.signals AS letters, r.z_limit, r.change_limit, r.yellow_at, r.red_at,
     CASE WHEN r.mode = 'dynamic' THEN l.lower_threshold ELSE l.static_lower END AS lo,
     CASE WHEN r.mode = 'dynamic' THEN l.upper_threshold ELSE l.static_upper END AS hi
-  FROM latest l, rule r
+  FROM latest l JOIN rules r ON r.metric_key = l.segment
 ),
 f AS (
   SELECT *,
@@ -153,20 +154,29 @@ FROM f
 
 
 def segment_conversion_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: str = DEFAULT_AS_OF,
-    metric_key: str = CONVERSION_METRIC,
-    segments: SegmentRules | None = None,
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, counts_path: str | None = None
 ) -> DataFrame:
     """Each segment's conversion rate at its latest day, with signals and status.
 
-    ``segments`` gives one rule per segment (default ``SEGMENT_RULES``).
+    With ``counts_path`` the counts come from that stored table (``day``,
+    ``segment``, ``originated``, ``accepted``) instead of the applications.
     """
-    thresholds, rules = _thresholds(spark, data_dir, as_of, metric_key, segments)
+    thresholds, rules = _thresholds(spark, data_dir, as_of, counts_path)
     return G.segment_alerts(thresholds, rules)
 
 
+def alert_restatements(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each day's published segment grades beside those that the same day gets from all rows known now.
+
+    Applications arrive late, so a published rate and its band can change
+    afterwards. Counts per day, segment and load day are computed once and
+    stored; all grading works on them.
+    """
+    apps, loans = read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "loans")
+    counts = write_table(G.loaded_counts(apps, loans, as_datetime(as_of).date()), run_dir(spark, "loaded_counts"))
+    return G.alert_restatements(spark.read.parquet(counts), G.segment_rules(read_table(spark, data_dir, "segment_rules")))
+
+
 CONVERSION_ALERT_JOB_SQL = """
 WITH a AS (
   SELECT * FROM applications
@@ -213,12 +223,14 @@ def range_counts(
     return C.percent_rates(C.conversion_totals(apps, loans, first, last)).select(*_COUNT_COLUMNS)
 
 
-def conversion_alert_row(spark: SparkSession, data_dir: str, counts: DataFrame, as_of: str, created: dt.datetime) -> DataFrame:
+def conversion_alert_row(
+    spark: SparkSession, data_dir: str, counts: DataFrame, as_of: str, created: dt.datetime, counts_path: str | None = None
+) -> DataFrame:
     """The counts as one conversion alert; a segment's flag is 1 unless its grade is Green.
 
     The grades are one row per segment (three rows), read on the driver.
     """
-    grades = segment_conversion_alerts(spark, data_dir, as_of).select("segment", "status").collect()
+    grades = segment_conversion_alerts(spark, data_dir, as_of, counts_path).select("segment", "status").collect()
     flagged = {row["segment"]: int(row["status"] != "Green") for row in grades}
     payload = counts.withColumns(
         {f"status_{seg.lower()}": F.lit(flagged.get(seg)).cast("int") for seg in C.SEGMENTS}
@@ -253,15 +265,17 @@ def conversion_alert_job(
     start_days: int = 1,
     end_days: int = 1,
     log_path: str | None = None,
+    counts_path: str | None = None,
 ) -> DataFrame:
     """Count conversions per segment for a day range and append them as one alert.
 
     The alert goes to the log at ``log_path`` (a fresh log below the shared
-    folder when not given). Returns the counts and percent rates.
+    folder when not given). With ``counts_path`` the segments are graded from
+    stored daily counts. Returns the counts and percent rates.
     """
     counts = range_counts(spark, data_dir, as_of, start_days, end_days).cache()
     created = dt.datetime.now().replace(microsecond=0)
-    alert = conversion_alert_row(spark, data_dir, counts, as_of, created)
+    alert = conversion_alert_row(spark, data_dir, counts, as_of, created, counts_path)
     target = log_path or run_dir(spark, "alert_log")
     log = _read_log(spark, target) if log_path else spark.createDataFrame([], L.ALERTS_SCHEMA)
     append_to_log(alert, log, target)

@@ -55,6 +55,11 @@ METRIC_CATALOG = _struct(
     ("change_limit", _D), ("exclude_weekdays", T.ArrayType(_S)), ("signals", T.ArrayType(_S)),
     ("min_history", _I), ("min_seasonal", _I), ("yellow_at", _I), ("red_at", _I),
 )
+SEGMENT_RULES = _struct(
+    ("segment", _S), ("rule_mode", _S), ("static_lower", _D), ("static_upper", _D), ("direction", _S),
+    ("rule_window", _I), ("k", _D), ("z_limit", _D), ("change_limit", _D), ("signals", T.ArrayType(_S)),
+    ("min_history", _I), ("min_seasonal", _I), ("yellow_at", _I), ("red_at", _I),
+)
 KPI_TARGET_WEEKS = [f"wk_2025_{week}" for week in range(27, 40)]
 KPI_TARGETS = _struct(("metric", _S), *[(name, _S) for name in KPI_TARGET_WEEKS], ("totals", _S))
 
@@ -79,4 +84,5 @@ INPUTS: dict[str, T.StructType] = {
     "metric_history": METRIC_HISTORY,
     "metric_catalog": METRIC_CATALOG,
     "kpi_targets": KPI_TARGETS,
+    "segment_rules": SEGMENT_RULES,
 }

@@ -12,9 +12,9 @@ from lendpulse.operators.scorecard import scorecard
 from lendpulse.streaming.history import MONTH, read_history
 
 
-def test_source_that_parses_to_nothing_stays(spark):
-    rows = spark.createDataFrame([("--x", 37), ("ab-x", 37)], "s string, p int")
-    assert [r[0] for r in rows.select(canonical_source("s", "p")).collect()] == ["--x", "ab"]
+def test_source_between_two_leading_delimiters_may_be_empty(spark):
+    rows = spark.createDataFrame([("--x", 37), ("__x", 37), ("-x", 37), ("-", 37), ("ab-x", 37), ("--x", 5)], "s string, p int")
+    assert [r[0] for r in rows.select(canonical_source("s", "p")).collect()] == ["", "", "-x", "-", "ab", "--x"]
 
 
 def test_numbers_beyond_double_are_null(spark):

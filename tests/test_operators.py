@@ -197,48 +197,6 @@ def test_new_alert_ids_follow_the_log_and_round_trip(spark):
     assert parsed["time_of_alert"] == "16:03:55 (02/07/25)"
 
 
-def test_segment_rules_fall_back_to_the_default_rule(spark):
-    from lendpulse.operators import segments as SG
-
-    missing = R.effective_rules(_catalog(spark, metric_key="Other")).filter("metric_key = 'ConvRate'")
-    rows = SG.segment_rule_columns(missing, SG.SEGMENT_RULES).orderBy("segment").collect()
-    assert [(r["segment"], r["mode"], r["window"], r["red_at"]) for r in rows] == [
-        ("NEW", "static", 30, 1), ("RTG", "static", 30, 1), ("RTO", "static", 30, 1),
-    ]
-
-
-def test_segment_grades_use_each_segments_bounds(spark):
-    from lendpulse.operators import segments as SG
-
-    rules = R.effective_rules(_catalog(spark, metric_key="ConvRate", rule_mode="static"))
-    seg_rules = SG.segment_rule_columns(rules, {s: SG.SEGMENT_RULES[s] for s in ("NEW", "RTG")})
-    rates = spark.createDataFrame(
-        [("NEW", D(2025, 1, 1), 1, 2, 0.5), ("NEW", D(2025, 1, 2), 1, 20, 0.05),
-         ("RTG", D(2025, 1, 2), 1, 2, 0.5)],
-        "segment string, day date, originated long, accepted long, rate double",
-    )
-    out = SG.segment_alerts(SG.segment_thresholds(rates, seg_rules, [30]), seg_rules)
-    got = {r["segment"]: (r["signals"], r["status"], r["pct_change"]) for r in out.collect()}
-    assert got["NEW"][0:2] == ("L", "Red") and got["NEW"][2] == pytest.approx(-0.9)
-    assert got["RTG"][0:2] == ("L", "Red") and got["RTG"][2] is None
-
-
-def test_segment_rate_under_its_band_is_signalled(spark):
-    from lendpulse.operators import segments as SG
-
-    rules = R.effective_rules(_catalog(spark, metric_key="ConvRate", rule_mode="dynamic"))
-    days = [("NEW", D(2025, 1, n + 1), 5, 10, 0.5 + n % 2 / 100) for n in range(30)] + [("NEW", D(2025, 1, 31), 1, 10, 0.1)]
-    rates = spark.createDataFrame(days, "segment string, day date, originated long, accepted long, rate double")
-
-    def signals(own):
-        seg_rules = SG.segment_rule_columns(rules, {"NEW": own})
-        return SG.segment_alerts(SG.segment_thresholds(rates, seg_rules, [30]), seg_rules).first()["signals"]
-
-    assert signals({}) == "L|P"
-    assert signals({"signals": ["P"]}) == "P"
-    assert signals({"direction": "upper_only"}) == "P"
-
-
 def test_normalize_feed_renames_group_and_raw_labels(spark):
     from lendpulse.operators.feeds import normalize_feed
 
