@@ -9,6 +9,7 @@ section) never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -145,3 +146,20 @@ def month_partitions(history: DataFrame) -> DataFrame:
             F.count_distinct(*HISTORY_KEY).alias("keys"),
         )
     )
+
+
+def metric_rows(
+    daily: DataFrame, key: str, label: str, section: str, value_type: str, source: str, refreshed_at: dt.datetime
+) -> DataFrame:
+    """Daily values (``day``, ``value``) of one metric in the history layout; days without a value are left out."""
+    return daily.filter(F.col("value").isNotNull()).select(
+        F.col("day").alias("as_of_date"),
+        F.lit(1).alias("window_days"),
+        F.lit(section).alias("section"),
+        F.lit(key).alias("metric_key"),
+        F.lit(label).alias("metric_label"),
+        F.col("value").cast("double").alias("value"),
+        F.lit(value_type).alias("value_type"),
+        F.lit(source).alias("source"),
+        F.lit(refreshed_at).cast("timestamp").alias("refreshed_at"),
+    )

@@ -50,6 +50,17 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_rows(df: DataFrame, sample: int | None = None) -> DataFrame:
+    """Rows in which any column is NULL, with ``missing``, the names of those columns joined by ``|``.
+
+    Every such row is returned, or only ``sample`` of them: those with the
+    smallest hashes, so the choice does not depend on how the rows are dealt.
+    """
+    missing = F.concat_ws("|", *[F.when(F.col(c).isNull(), F.lit(c)) for c in df.columns])
+    found = df.withColumn("missing", missing).filter(F.col("missing") != "")
+    return found if sample is None else found.orderBy(F.xxhash64(*df.columns), *df.columns).limit(sample)
+
+
 def valid_ibv(df: DataFrame) -> DataFrame:
     """Rows whose IBV score is not the unscorable sentinel (NULL kept)."""
     return df.filter(~F.col("ibv_score").eqNullSafe(UNSCORABLE))

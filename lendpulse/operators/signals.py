@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendpulse.operators.rules import with_rules
+from lendpulse.operators.rules import SIGNAL_LETTERS, with_rules
 from lendpulse.operators.series import SERIES_KEY, is_count, non_null, trailing, window_rollup
 
 SERVING_SOURCE = "window_rollup_from_history"
@@ -42,7 +42,7 @@ def signal_flags(
 ) -> dict[str, Column]:
     """Fired letters for a row carrying rule columns (mode, direction, signals, limits)."""
     dynamic = F.col("mode") == "dynamic"
-    enabled = {s: F.array_contains(F.col("signals"), s) for s in ("L", "U", "Z", "P")}
+    enabled = {s: F.array_contains(F.col("signals"), s) for s in SIGNAL_LETTERS}
     lower_ok = dynamic & enabled["L"] & (F.col("direction") != "upper_only")
     upper_ok = dynamic & enabled["U"] & (F.col("direction") != "lower_only")
     return {
@@ -54,12 +54,12 @@ def signal_flags(
 
 
 def signal_text(flags: dict[str, Column]) -> Column:
-    return F.concat_ws("|", *[F.when(flags[s], F.lit(s)) for s in ("L", "U", "Z", "P")])
+    return F.concat_ws("|", *[F.when(flags[s], F.lit(s)) for s in SIGNAL_LETTERS])
 
 
 def signal_count(flags: dict[str, Column]) -> Column:
     total = F.lit(0)
-    for s in ("L", "U", "Z", "P"):
+    for s in SIGNAL_LETTERS:
         total = total + F.when(flags[s], 1).otherwise(0)
     return total.cast("int")
 

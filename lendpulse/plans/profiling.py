@@ -34,6 +34,18 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.null_profile(_scored(spark, data_dir))
 
 
+INCOMPLETE_ROWS_SQL = (
+    "SELECT * FROM (SELECT *, concat_ws('|', "
+    + ", ".join(f"CASE WHEN {f.name} IS NULL THEN '{f.name}' END" for f in SCORED_APPLICATIONS.fields)
+    + ") AS missing FROM scored_applications) WHERE missing <> ''"
+)
+
+
+def incomplete_rows(spark: SparkSession, data_dir: str, sample: int | None = None) -> DataFrame:
+    """Scored applications with missing fields, and which ones; all of them, or a repeatable sample."""
+    return P.incomplete_rows(_scored(spark, data_dir), sample)
+
+
 SCORE_CUTOFFS_SQL = """
 SELECT 'ibv_score' AS score, count(*) AS n, quantile_cont(ibv_score, 0.90) AS p90, quantile_cont(ibv_score, 0.95) AS p95
 FROM scored_applications WHERE ibv_score IS NOT NULL AND ibv_score <> 999
