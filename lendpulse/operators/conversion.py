@@ -111,16 +111,14 @@ def conversion_rates(daily: DataFrame, *more: str) -> DataFrame:
 
 
 def daily_originated_new(
-    apps: DataFrame, loans: DataFrame, start: dt.datetime, end: dt.datetime, before: dt.date
+    apps: DataFrame, loans: DataFrame, start: dt.datetime | None, end: dt.datetime, before: dt.date
 ) -> DataFrame:
-    """New-customer originated rows per application day in [start, end] and before ``before``."""
+    """New-customer originated rows per application day in [start, end] and before ``before``; any start if None."""
     from lendpulse.functions.dates import ntz
 
-    window = (
-        (F.col("application_ts") >= ntz(start))
-        & (F.col("application_ts") <= ntz(end))
-        & (F.col("application_ts") < ntz(before))
-    )
+    window = (F.col("application_ts") <= ntz(end)) & (F.col("application_ts") < ntz(before))
+    if start is not None:
+        window = (F.col("application_ts") >= ntz(start)) & window
     rows = originated_rows(apps.filter(window), loans).filter(codes.is_new_customer("steps"))
     daily = rows.groupBy(application_day().alias("day")).agg(F.count(F.lit(1)).alias("originated_count"))
     # One row per day is left, so a window over all of them is small.

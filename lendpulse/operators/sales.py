@@ -19,10 +19,10 @@ from lendpulse.functions.dates import as_datetime, ntz
 DAY = dt.timedelta(days=1)
 
 
-def on_days(ts: str | Column, first: dt.date, last: dt.date) -> Column:
-    """``ts`` falls on a calendar day in [first, last]."""
+def on_days(ts: str | Column, first: dt.date | None, last: dt.date) -> Column:
+    """``ts`` falls on a calendar day in [first, last], or on any up to ``last`` without a first one."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return (c >= ntz(first)) & (c < ntz(last + DAY))
+    return c < ntz(last + DAY) if first is None else (c >= ntz(first)) & (c < ntz(last + DAY))
 
 
 def application_day(ts: str = "application_ts") -> Column:
@@ -39,7 +39,7 @@ def net_application() -> Column:
     return F.when(F.col("denial_code") != codes.NOT_SCORED_DENIAL, F.col("application_id"))
 
 
-def daily_accept_count(apps: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def daily_accept_count(apps: DataFrame, first: dt.date | None, last: dt.date) -> DataFrame:
     """Distinct accepted applicants per day with any, days in [first, last]."""
     rows = apps.filter(on_days("application_ts", first, last) & codes.is_accepted_status("status"))
     return (
@@ -119,6 +119,12 @@ def accept_snapshot(by_provider: DataFrame, as_of: dt.datetime | str) -> DataFra
     return agg.select(F.lit(day).alias("as_of_date"), checked.cast("long").alias("accept_count"))
 
 
+def accept_snapshot_value(by_provider: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """The accept snapshot as a daily value (``day``, ``value``); no row at all without per-provider counts."""
+    total = by_provider.agg(F.sum("accept_count").alias("value"))
+    return total.filter(F.col("value").isNotNull()).select(F.lit(as_of_time(as_of).date() - DAY).alias("day"), "value")
+
+
 def active_providers(
     apps: DataFrame, providers: DataFrame, as_of: dt.datetime | str, days: int = 3
 ) -> DataFrame:

@@ -25,9 +25,15 @@ from lendpulse.operators import series as S
 from lendpulse.plans._sql import HISTORY_CTE, LATEST_WRITE_ORDER, SERIES_CTE, STORED_HISTORY_CTE, history_date
 from lendpulse.schemas import HISTORY, HISTORY_COLUMNS, METRIC_HISTORY
 from lendpulse.session import run_dir
-from lendpulse.sources.files import check_schema, path_exists, write_partitioned
+from lendpulse.sources.files import check_schema, path_exists, write_partitioned, write_table
+from lendpulse.sources.replace import finish_replacement, replace_stored
 from lendpulse.sources.tables import read_table, table_path
 
+ARCHIVE = T.StructType([*HISTORY.fields, T.StructField("archive_month", T.StringType())])
+# Stored row order: files sorted this way compress well and keep tight
+# min/max statistics, so date and metric filters skip most row groups.
+HISTORY_ORDER = ["as_of_date", "section", "metric_key", "window_days"]
+
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_history")
@@ -155,24 +161,35 @@ QUALIFY row_number() OVER (PARTITION BY as_of_date, window_days, section, metric
 )
 
 
-def merge_into_archive(expired: DataFrame, archive_dir: str, staging_dir: str) -> None:
+def merge_into_archive(expired: DataFrame, archive_dir: str) -> None:
     """Fold expired rows into the monthly archive; per key the latest write wins.
 
-    Only the months of ``expired`` are read and replaced. They are stored
-    whole at ``staging_dir`` first, so an interrupted run loses no row.
+    Only the months of ``expired`` are read and replaced. A replacement that
+    an earlier run left unfinished is finished first, so no row is lost.
     """
     spark = expired.sparkSession
+    finish_replacement(spark, archive_dir, ARCHIVE, "archive_month")
     months = [row[0] for row in expired.select(year_month("as_of_date")).distinct().collect()]
     previous = None
     if path_exists(spark, archive_dir):
         previous = read_archive(spark, archive_dir).filter(F.col("archive_month").isin(months))
-    write_partitioned(H.archive_content(expired, previous), staging_dir, "archive_month")
-    write_partitioned(read_archive(spark, staging_dir), archive_dir, "archive_month")
+    replace_stored(H.archive_content(expired, previous), archive_dir, "archive_month")
+
+
+def store_history(history: DataFrame, base: str, archive_dir: str, days: int = 730) -> DataFrame:
+    """Archive the rows past the retention horizon, then store the others at ``base``/history and return them.
+
+    ``history`` is evaluated several times, so it should be a stored table.
+    """
+    flagged = H.split_retention(history, days)
+    merge_into_archive(flagged.filter(~F.col("kept")).drop("kept"), archive_dir)
+    write_table(flagged.filter(F.col("kept")).drop("kept").sortWithinPartitions(*HISTORY_ORDER), f"{base}/history")
+    return history.sparkSession.read.parquet(f"{base}/history").select(*HISTORY_COLUMNS)
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archived rows with their month; an archive without rows is empty."""
-    return spark.read.schema(T.StructType([*HISTORY.fields, T.StructField("archive_month", T.StringType())])).parquet(archive_dir)
+    return spark.read.schema(ARCHIVE).parquet(archive_dir)
 
 
 def archive_monthly(spark: SparkSession, data_dir: str, days: int = 730, archive_dir: str | None = None) -> DataFrame:
@@ -186,7 +203,7 @@ def archive_monthly(spark: SparkSession, data_dir: str, days: int = 730, archive
     rows = stored_rows(spark, data_dir)
     base = run_dir(spark, "history_archive")
     target = archive_dir or f"{base}/archive"
-    merge_into_archive(H.expired_rows(rows, days), target, f"{base}/staging")
+    merge_into_archive(H.expired_rows(rows, days), target)
     H.kept_rows(rows, days).write.mode("overwrite").parquet(f"{base}/active")
     return read_archive(spark, target)
 

@@ -14,7 +14,8 @@ Everything is written below one run folder of the session's shared folder:
 
 The archive is written before the active history is trimmed, so a failure
 between the two steps loses no row. Serving rows are graded on the active
-and the expired rows together, so the seasonal z-score sees every year.
+history and the whole archive, those of earlier runs included, so the
+seasonal z-score sees every year.
 """
 
 from __future__ import annotations
@@ -33,16 +34,13 @@ from lendpulse.operators import sales as A
 from lendpulse.operators.signals import serving_snapshot
 from lendpulse.plans._sql import LATEST_WRITE_ORDER, STORED_HISTORY_CTE
 from lendpulse.plans.funnel import DAILY_FUNNEL_SQL, enriched_new_applications
-from lendpulse.plans.history import merge_into_archive, stored_rows
+from lendpulse.plans.history import read_archive, store_history, stored_rows
 from lendpulse.schemas import HISTORY_COLUMNS
 from lendpulse.session import run_dir
 from lendpulse.sources.files import write_result_sets, write_table
 from lendpulse.sources.tables import read_table
 
 SALES_SECTION = "Sales"
-# Stored row order: files sorted this way compress well and keep tight
-# min/max statistics, so date and metric filters skip most row groups.
-HISTORY_ORDER = ["as_of_date", "section", "metric_key", "window_days"]
 SERVING_ORDER = ["section", "metric_key", "window_days"]
 # Metrics the refresh derives: extract name -> (metric_key, metric_label, source).
 DERIVED_METRICS = {
@@ -144,17 +142,17 @@ def daily_extracts(apps: DataFrame, loans: DataFrame, today: dt.date, days: int)
 def to_history_rows(extract: DataFrame, name: str, refreshed_at: dt.datetime) -> DataFrame:
     """Daily (window 1) count rows of one derived metric in the history layout."""
     key, label, source = DERIVED_METRICS[name]
-    return extract.select(
-        F.col("day").alias("as_of_date"),
-        F.lit(1).alias("window_days"),
-        F.lit(SALES_SECTION).alias("section"),
-        F.lit(key).alias("metric_key"),
-        F.lit(label).alias("metric_label"),
-        F.col("value").cast("double").alias("value"),
-        F.lit("count").alias("value_type"),
-        F.lit(source).alias("source"),
-        F.lit(refreshed_at).cast("timestamp").alias("refreshed_at"),
-    )
+    return H.metric_rows(extract, key, label, SALES_SECTION, "count", source, refreshed_at)
+
+
+def publish_serving(
+    history: DataFrame, archive_dir: str, rules: DataFrame, path: str, refreshed_at: dt.datetime, windows: tuple[int, ...] = (1, 7, 30, 60)
+) -> DataFrame:
+    """Store the serving rows of a history together with all its archived years, and return them."""
+    everything = history.unionByName(read_archive(history.sparkSession, archive_dir).select(*HISTORY_COLUMNS))
+    serving = serving_snapshot(H.daily_series(everything), rules, windows, refreshed_at)
+    write_table(serving.sortWithinPartitions(*SERVING_ORDER), path)
+    return history.sparkSession.read.parquet(path)
 
 
 # Keys and values of the refreshed active history for the default as-of time:
@@ -223,7 +221,8 @@ def kpi_history_refresh(
     when not given). It starts from the history that an earlier run stored
     in its output folder ``previous_dir``, or else from the
     ``metric_history`` table, and never writes there, so a failed run can
-    be repeated. Runs that share an ``archive_dir`` add to one archive.
+    be repeated. Runs that share an ``archive_dir`` add to one archive, and
+    grade their metrics on all of it.
 
     With no new rows at all the history keeps its rows (the latest write
     of each key, so an already clean history comes back unchanged);
@@ -256,13 +255,8 @@ def kpi_history_refresh(
     write_table(merged, f"{base}/merged")
     merged = spark.read.parquet(f"{base}/merged").select(*HISTORY_COLUMNS)
 
-    flagged = H.split_retention(merged, retention_days)
-    expired = flagged.filter(~F.col("kept")).drop("kept")
-    merge_into_archive(expired, archive_dir or f"{base}/archive", f"{base}/archive_staging")
-    kept = flagged.filter(F.col("kept")).drop("kept")
-    write_table(kept.sortWithinPartitions(*HISTORY_ORDER), f"{base}/history")
-
+    archive = archive_dir or f"{base}/archive"
+    active = store_history(merged, base, archive, retention_days)
     rules = R.effective_rules(read_table(spark, data_dir, "metric_catalog"))
-    serving = serving_snapshot(H.daily_series(merged), rules, windows, refreshed_at)
-    write_table(serving.sortWithinPartitions(*SERVING_ORDER), f"{base}/serving")
-    return spark.read.parquet(f"{base}/history").select(*HISTORY_COLUMNS)
+    publish_serving(active, archive, rules, f"{base}/serving", refreshed_at, windows)
+    return active

@@ -7,21 +7,22 @@ batch upsert. The history table is partitioned by ``yyyy_MM`` month of
 
 1. read the touched months of the current history,
 2. merge them with the batch and keep the latest write per key,
-3. write the merged months to a staging folder named after the batch id,
-4. replace those month partitions from the staging folder (dynamic
-   partition overwrite), then drop the staging folder.
+3. replace those month partitions by way of a complete copy, from which a
+   restarted query finishes a replacement that was interrupted.
 
 Because the merge is deterministic and a replayed batch carries the same
 rows, replaying a batch after a failure yields the same history. After each
 batch the serving rows of the series the batch touched are recomputed from
-the stored history; the other series keep their stored serving rows. Progress is kept in the checkpoint folder, so
-a restarted query resumes with the next unprocessed file.
+the stored history; the other series keep their stored serving rows.
+Progress is kept in the checkpoint folder, so a restarted query resumes with
+the next unprocessed file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lendpulse.functions.dates import year_month
@@ -30,8 +31,10 @@ from lendpulse.operators.series import SERIES_KEY
 from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
 from lendpulse.schemas import HISTORY, HISTORY_COLUMNS, METRIC_HISTORY
 from lendpulse.sources.files import path_exists
+from lendpulse.sources.replace import finish_replacement, replace_stored
 
 MONTH = "archive_month"
+MONTHLY_HISTORY = T.StructType([*HISTORY.fields, T.StructField(MONTH, T.StringType())])
 
 
 def metric_row_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,34 +60,15 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.parquet(history_path).select(*HISTORY_COLUMNS, F.col(MONTH).cast("string"))
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job created (the batch's staging folder)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
-
-
-def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, history_path: str) -> None:
+def fold_batch(spark: SparkSession, batch: DataFrame, history_path: str) -> None:
     """Fold one micro-batch of stored-layout rows into the month-partitioned history."""
+    finish_replacement(spark, history_path, MONTHLY_HISTORY, MONTH)
     rows = H.canonical_history(batch, keep_nan=True).withColumn(MONTH, year_month("as_of_date")).cache()
     try:
         months = [row[MONTH] for row in rows.select(MONTH).distinct().collect()]
         affected = read_history(spark, history_path).filter(F.col(MONTH).isin(months))
-        merged = H.upsert_history(affected.drop(MONTH), rows.drop(MONTH)).withColumn(
-            MONTH, year_month("as_of_date")
-        )
-        staging = f"{history_path.rstrip('/')}_staging/batch_{batch_id}"
-        merged.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .select(*HISTORY_COLUMNS, MONTH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(history_path)
-        )
-        _delete(spark, staging)
+        merged = H.upsert_history(affected.drop(MONTH), rows.drop(MONTH)).withColumn(MONTH, year_month("as_of_date"))
+        replace_stored(merged.select(*MONTHLY_HISTORY.names), history_path, MONTH)
     finally:
         rows.unpersist()
 
@@ -101,32 +85,20 @@ def rebuild_serving(
     rules: DataFrame,
     serving_path: str,
     touched: DataFrame | None = None,
-    batch_id: int | None = None,
 ) -> None:
     """Serving rows from the stored history.
 
     A series' serving rows depend only on that series, so with ``touched``
     only those series are recomputed and the stored rows of every other
-    series are kept as they are (with their own refresh time). The new
-    table is staged under the batch id before it replaces the old one.
+    series are kept as they are (with their own refresh time).
     """
     series = H.daily_series(read_history(spark, history_path))
-    previous = _read_serving(spark, serving_path) if touched is not None else None
-    if previous is None:
-        serving_snapshot(series, rules).write.mode("overwrite").parquet(serving_path)
-        return
-    fresh = serving_snapshot(series.join(touched, on=SERIES_KEY, how="left_semi"), rules)
-    kept = previous.join(touched, on=SERIES_KEY, how="left_anti")
-    staging = f"{serving_path.rstrip('/')}_staging/batch_{batch_id}"
-    fresh.select(*SERVING_COLUMNS).unionByName(kept.select(*SERVING_COLUMNS)).write.mode(
-        "overwrite"
-    ).parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(serving_path)
-    _delete(spark, staging)
-
-
-def _read_serving(spark: SparkSession, serving_path: str) -> DataFrame | None:
-    return spark.read.parquet(serving_path) if path_exists(spark, serving_path) else None
+    rows = serving_snapshot(series if touched is None else series.join(touched, on=SERIES_KEY, how="left_semi"), rules).select(*SERVING_COLUMNS)
+    finish_replacement(spark, serving_path, rows.schema)
+    if touched is not None and path_exists(spark, serving_path):
+        kept = spark.read.parquet(serving_path).join(touched, on=SERIES_KEY, how="left_anti")
+        rows = rows.unionByName(kept.select(*SERVING_COLUMNS))
+    replace_stored(rows, serving_path)
 
 
 def start_history_stream(
@@ -147,8 +119,8 @@ def start_history_stream(
             return
         touched = touched_series(batch).cache()
         try:
-            fold_batch(spark, batch, batch_id, history_path)
-            rebuild_serving(spark, history_path, rules, serving_path, touched, batch_id)
+            fold_batch(spark, batch, history_path)
+            rebuild_serving(spark, history_path, rules, serving_path, touched)
         finally:
             touched.unpersist()
 

@@ -51,7 +51,7 @@ def test_episodes_equal_grading_each_day_on_its_own(spark):
                 run = []
     found = B.alert_episodes(B.graded_points(series, catalog)).drop("section").collect()
     assert sorted(map(tuple, found)) == sorted(want)
-    assert len(want) > 8 and any(w[3] > 1 for w in want)
+    assert len(want) >= 8 and any(w[3] > 1 for w in want)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -12,9 +12,11 @@ import tempfile
 from lendpulse.operators import history as H
 from lendpulse.operators import rules as R
 from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
-from lendpulse.schemas import APPLICATIONS, HISTORY_COLUMNS, METRIC_CATALOG, METRIC_HISTORY
+from lendpulse.operators.segments import daily_segment_rates
+from lendpulse.schemas import APPLICATIONS, HISTORY_COLUMNS, LOANS, METRIC_CATALOG, METRIC_HISTORY
 from lendpulse.streaming.accepts import start_accept_count_stream
 from lendpulse.streaming.history import read_history, start_history_stream
+from lendpulse.streaming.segments import segment_counts, start_segment_counts_stream
 from tests.duck_compare import rows_of
 
 T = dt.datetime
@@ -52,6 +54,22 @@ def test_accept_stream_counts_late_rows_once_and_resumes(spark):
     assert _counts(spark, sink) == {dt.date(2025, 9, 1): 3, dt.date(2025, 9, 2): 1}
 
 
+def test_segment_counts_do_not_depend_on_batches(spark):
+    base = tempfile.mkdtemp(prefix="run-segment-stream-")
+    source, sink, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    steps = ["S", "SR", "so", "SRO", None]
+    rows = [(*_app(n, f"g{n}", T(2025, 9, 1 + n % 3, 10), "A", T(2025, 9, 4 + n % 5))[:5], steps[n % 5], n % 7 and 100 or 0, *_app(n, "", None, "", T(2025, 9, 4 + n % 5))[7:]) for n in range(300)]
+    loans = spark.createDataFrame([(n, n // 2 * 2, 1, "V" if n % 5 == 0 else "o ", None, None) for n in range(300)], LOANS)
+    apps = spark.createDataFrame(rows + rows[:50], APPLICATIONS)
+    for part in (apps.filter("application_id < 150"), apps.filter("application_id >= 150")):
+        part.repartition(3).write.mode("append").parquet(source)
+        start_segment_counts_stream(spark, source, loans, sink, ckpt, files_per_batch=2).awaitTermination()
+    stored = {tuple(r) for r in spark.read.parquet(sink).collect()}
+    assert stored == {tuple(r) for r in segment_counts(apps, loans).collect()}
+    rates = {(r["day"], r["segment"], r["originated"], r["accepted"]) for r in daily_segment_rates(apps, loans).collect()}
+    assert rates == {row[:4] for row in stored} and len(rates) == 9
+
+
 def _metric(date_text, key, value, written):
     return (date_text, 1, "Sales", key, key, value, "count", "test", written)
 
