@@ -76,22 +76,30 @@ def _listed(shared, probes: int, query: bool):
 
 def scan(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, point) that may be among the ``count`` nearest of a query, as two index arrays."""
-    size = points.shape[1]
-    block = slice(0, COLUMNS)
-    near = (queries[:, block] ** 2).sum(axis=1)[:, None] + (points[:, block] ** 2).sum(axis=1) - 2 * queries[:, block] @ points[:, block].T
+    size, places = points.shape[1], np.arange(len(points))
     if len(points) <= count:
-        return tuple(np.divmod(np.arange(near.size), len(points)))
-    first = np.argpartition(near, count - 1, axis=1)[:, :count]
+        return tuple(np.divmod(np.arange(len(queries) * len(points)), len(points)))
+
+    def distance(lo: int, places: np.ndarray) -> np.ndarray:
+        """Squared distances over one block of columns, between all queries and the points at ``places``."""
+        asked, given = queries[:, lo : lo + COLUMNS], points[places, lo : lo + COLUMNS]
+        return (asked**2).sum(axis=1)[:, None] + (given**2).sum(axis=1) - 2 * asked @ given.T
+
+    partial = distance(0, places)
+    first = np.argpartition(partial, count - 1, axis=1)[:, :count]
     limit = ((points[first] - queries[:, None]) ** 2).sum(axis=2).max(axis=1)
     wider = lambda seen: limit * (1 + ERRORS / np.sqrt(seen)) ** 2 * seen / size if seen < size else limit * (1 + 1e-4) + 1e-6
-    q, p = np.nonzero(near <= wider(COLUMNS)[:, None])
-    partial = near[q, p]
-    for lo in range(COLUMNS, size, COLUMNS):
-        block = slice(lo, lo + COLUMNS)
-        partial = partial + ((queries[q, block] - points[p, block]) ** 2).sum(axis=1)
-        keep = partial <= wider(min(lo + COLUMNS, size))[q]
-        q, p, partial = q[keep], p[keep], partial[keep]
-    return q, p
+    for lo in range(0, size, COLUMNS):
+        if lo:
+            partial += distance(lo, places)
+        # An abandoned pair stays so; a point that all queries abandoned is not looked at again.
+        partial[partial > wider(min(lo + COLUMNS, size))[:, None]] = np.inf
+        wanted = np.isfinite(partial).any(axis=0)
+        places, partial = places[wanted], partial[:, wanted]
+    # All distances are whole now, so the nearest ones themselves set the limit, with room for rounding.
+    limit = np.minimum(limit, np.partition(partial, count - 1, axis=1)[:, count - 1])
+    q, p = np.nonzero(partial <= wider(size)[:, None])
+    return q, places[p]
 
 
 def _searched(shared, count: int):

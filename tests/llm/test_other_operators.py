@@ -58,6 +58,19 @@ def test_search_finds_the_nearest_with_copies_and_unusable_vectors(spark):
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("size", [500, 3000])
+def test_default_settings_find_nine_of_ten_neighbours(spark, size):
+    chance = np.random.default_rng(size)
+    matrix = chance.standard_normal((size, 32)).astype(np.float32)
+    table = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(matrix)], "id long, vector array<float>")
+    found = vector_search.nearest_vectors(table, table.where("id % 20 = 0")).collect()
+    scores = matrix[::20].astype(float) @ matrix.T.astype(float)
+    scores[np.arange(len(scores)), np.arange(0, size, 20)] = -np.inf
+    nearest = {(20 * query, int(k)) for query, row in enumerate(scores) for k in np.argsort(-row)[:20]}
+    assert len(found) == len(nearest)
+    assert len({(r.query_id, r.vec_id) for r in found} & nearest) >= 0.9 * len(nearest)
+
+
 def test_components_of_a_chain_a_star_and_odd_links(spark):
     chain = [(k, k + 1) for k in range(10, 60)]
     star = [(100, k) for k in range(101, 160)]
