@@ -10,6 +10,7 @@ aggregates in order of position.
 from __future__ import annotations
 
 import base64
+import contextlib
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -25,8 +26,8 @@ from lendpulse.llm.common import table
 
 #: Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words a worker remembers before it starts afresh, and those it encodes in one query.
-REMEMBERED, AT_ONCE = 250_000, 10_000
+#: Distinct words a task remembers before it starts afresh with those that still occur, and those it encodes in one query.
+REMEMBERED, AT_ONCE = 125_000, 10_000
 _TEXTS = 500
 #: Bytes of the longest word that contracts one pair per step.
 LONGEST = 64
@@ -115,6 +116,7 @@ class SqlEncoder:
         self.single = {base64.b64decode(b): int(r) for b, r in ranks}
         self.split = regex.compile(PATTERN)
         self.known: dict[str, tuple[int, str, bytes]] = {}
+        self.older = self.known
 
     def _load(self, name: str, columns: dict[str, pa.Array]) -> None:
         self.db.register("given", pa.table(columns))
@@ -123,7 +125,12 @@ class SqlEncoder:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode and decode words that are not known yet."""
-        new = sorted({w for w in words if w and w not in self.known})
+        new = set(words) - self.known.keys() - {""}
+        if self.older:
+            again = new & self.older.keys()
+            self.known.update((w, self.older[w]) for w in again)
+            new -= again
+        new = sorted(new)
         for lo in range(0, len(new), AT_ONCE):
             self._learn(new[lo : lo + AT_ONCE])
 
@@ -150,7 +157,7 @@ class SqlEncoder:
     def __call__(self, texts: list[str | None]) -> Iterator[tuple[int, str, bytes]]:
         """For each text: the number of ids, the ids joined by commas, and the bytes they decode to."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         cut = [cut_words(text or "") for text in texts]
         self.learn(word for words in cut for word in words)
         for words in cut:
@@ -158,20 +165,18 @@ class SqlEncoder:
             yield sum([f[0] for f in found]), ",".join([f[1] for f in found]), b"".join([f[2] for f in found])
 
 
-_encoders: dict[str, SqlEncoder] = {}
-
-
 def _over_texts(path: str, describe: Callable[[int, str, bytes], tuple], names: list[str]):
     """Replace the column ``text`` by what ``describe`` makes of each encoded text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if path not in _encoders:
-            _encoders[path] = SqlEncoder(path)
-        for batch in batches:
-            for lo in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(lo, _TEXTS)
-                columns = zip(*(describe(*row) for row in _encoders[path](part.column("text").to_pylist())), strict=True)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *map(pa.array, columns)], names=["doc_id", *names])
+        # Python workers outlive their tasks; the database must not, or later stages lack its memory.
+        encoder = SqlEncoder(path)
+        with contextlib.closing(encoder.db):
+            for batch in batches:
+                for lo in range(0, batch.num_rows, _TEXTS):
+                    part = batch.slice(lo, _TEXTS)
+                    columns = zip(*(describe(*row) for row in encoder(part.column("text").to_pylist())), strict=True)
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *map(pa.array, columns)], names=["doc_id", *names])
 
     return run
 
