@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendpulse.operators.rules import rule_windows, with_rules
-from lendpulse.operators.series import SERIES_KEY, by_date, frame_stats_by_length, is_count, non_null, seasonal_stats, trailing, zscore
+from lendpulse.operators.series import SERIES_KEY, by_date, is_count, non_null, seasonal_stats, trailing, with_band, zscore
 from lendpulse.operators.signals import SIGNAL_LETTERS, signal_count, signal_flags, status_of
 
 
@@ -23,20 +23,27 @@ def graded_points(series: DataFrame, rules: DataFrame, days: int = 7) -> DataFra
     rule excludes. Returns the series key, ``as_of_date``, ``status`` and one
     boolean column per signal letter.
     """
-    typed = series.withColumn("_type", F.max_by("value_type", "as_of_date").over(Window.partitionBy(*SERIES_KEY)))
+    kind = F.max_by("value_type", "as_of_date").over(Window.partitionBy(*SERIES_KEY))
+    typed = series.select(*SERIES_KEY, "as_of_date", "value", kind.alias("_type"))
     usable = with_rules(non_null(typed), rules).filter(~F.array_contains(F.col("weekdays"), F.weekday("as_of_date")))
-    points = usable.withColumn("x", trailing(F.col("value"), days, is_count("_type")))
-    x = F.col("x")
-    band = frame_stats_by_length(x, rule_windows(rules))
-    season, previous = seasonal_stats(x), F.lag("x").over(by_date())
+    points = with_band(usable.withColumn("x", trailing(F.col("value"), days, is_count("_type"))), "x", rule_windows(rules))
+    x, previous = F.col("x"), F.col("_previous")
+    season = {name: F.col(f"_season_{name}") for name in ("count", "mean", "stddev")}
+    points = points.withColumns(
+        {
+            "_position": F.row_number().over(by_date()),
+            "_previous": F.lag("x").over(by_date()),
+            **{f"_season_{name}": stat for name, stat in seasonal_stats(x).items()},
+        }
+    )
     min_history = F.coalesce(F.col("min_history"), F.greatest(F.col("window"), F.lit(10)))
-    ready = (F.row_number().over(by_date()) >= min_history) & (band["count"] == F.col("window"))
+    ready = (F.col("_position") >= min_history) & (F.col("_band_count") == F.col("window"))
     dynamic = F.col("mode") == "dynamic"
-    spread = F.col("k") * band["stddev"]
+    spread = F.col("k") * F.col("_band_std")
     evaluated = points.withColumns(
         {
-            "lower": F.when(dynamic, F.when(ready, band["mean"] - spread)).otherwise(F.col("lower")),
-            "upper": F.when(dynamic, F.when(ready, band["mean"] + spread)).otherwise(F.col("upper")),
+            "lower": F.when(dynamic, F.when(ready, F.col("_band_mean") - spread)).otherwise(F.col("lower")),
+            "upper": F.when(dynamic, F.when(ready, F.col("_band_mean") + spread)).otherwise(F.col("upper")),
             "z": F.when(dynamic, zscore(x, season, F.col("min_seasonal"))),
             "change": F.when(previous != 0, (x - previous) / previous),
         }

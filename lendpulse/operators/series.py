@@ -59,13 +59,26 @@ def frame_stats(value: Column, window: int, keys: Sequence[str] = SERIES_KEY) ->
     }
 
 
-def frame_stats_by_length(value: Column, lengths: Sequence[int], keys: Sequence[str] = SERIES_KEY) -> dict[str, Column]:
-    """``frame_stats`` over the length that each row's column ``window`` names, one of ``lengths``."""
-    every = {n: frame_stats(value, n, keys) for n in lengths}
-    return {
-        name: F.coalesce(*[F.when(F.col("window") == n, stats[name]) for n, stats in every.items()])
-        for name in ("count", "mean", "stddev")
+def with_band(rows: DataFrame, value: str, lengths: Sequence[int], keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Add the statistics of ``frame_stats`` over the length that each row's column ``window`` names, one of ``lengths``.
+
+    They become ``_band_count``, ``_band_mean`` and ``_band_std``. Every
+    statistic of a frame is computed once, as a column of its own.
+    """
+    v, frames = F.col(value), {}
+    for n in lengths:
+        frame = by_date(keys).rowsBetween(-(n - 1), 0)
+        for name, stat in (("count", F.count), ("min", F.min), ("max", F.max), ("avg", F.avg), ("std", F.stddev_pop)):
+            frames[f"_{name}_{n}"] = stat(v).over(frame)
+    own = lambda name: F.coalesce(*[F.when(F.col("window") == n, F.col(f"_{name}_{n}")) for n in lengths])
+    picked = rows.withColumns(frames).withColumns({f"_{name}": own(name) for name in ("count", "min", "max", "avg", "std")})
+    flat = F.col("_min") == F.col("_max")
+    band = {
+        "_band_count": F.col("_count"),
+        "_band_mean": F.when(flat, F.col("_min")).otherwise(F.col("_avg")),
+        "_band_std": F.when(flat, F.lit(0.0)).otherwise(F.col("_std")),
     }
+    return picked.withColumns(band).drop("_count", "_min", "_max", "_avg", "_std", *frames)
 
 
 def control_bands(
