@@ -27,8 +27,8 @@ from lendpulse.llm.common import table
 #: Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words a task remembers before it starts afresh with those that still occur, and those it encodes in one query.
-REMEMBERED, AT_ONCE = 125_000, 10_000
-_TEXTS = 500
+REMEMBERED, AT_ONCE = 125_000, 30_000
+_TEXTS = 1000
 #: Bytes of the longest word that contracts one pair per step.
 LONGEST = 64
 
@@ -47,25 +47,30 @@ WITH pairs AS (
 SELECT p.*, coalesce(l.merged > p.merged, true) AS calm FROM pairs p LEFT JOIN lowest l ON l.token = p.merged
 """
 
-#: One contraction per word and step.
+#: One contraction per word and step. Each row knows the token and the position after it, so that only the merged
+#: row and the one before it change; a word without a pair left comes out once more, marked as whole.
 ENCODE = """
 WITH RECURSIVE steps AS (
-    SELECT piece, pos, token, 0 AS step FROM symbols WHERE size <= {longest}
+    SELECT piece, pos, token, lead(token) OVER own AS following, lead(pos) OVER own AS next_pos, false AS whole
+    FROM symbols WHERE size <= {longest} WINDOW own AS (PARTITION BY piece ORDER BY pos)
     UNION ALL
-    SELECT piece, pos, CASE WHEN pos = pick % (1 << 20) THEN merged ELSE token END, step + 1
-    FROM (
-        SELECT *, min(merged * (1::BIGINT << 20) + pos) OVER (PARTITION BY piece) AS pick
-        FROM (
-            SELECT s.*, m.merged
-            FROM (
-                SELECT *, lead(token) OVER own AS following, coalesce(lag(pos) OVER own, -1) AS previous
-                FROM steps WINDOW own AS (PARTITION BY piece ORDER BY pos)
-            ) s LEFT JOIN merges m ON m.a = s.token AND m.b = s.following
+    (
+        WITH ranked AS MATERIALIZED (
+            SELECT s.*, m.merged, m.merged * (1::BIGINT << 20) + s.pos AS place
+            FROM steps s LEFT JOIN merges m ON m.a = s.token AND m.b = s.following WHERE NOT whole
+        ), picked AS MATERIALIZED (
+            SELECT piece, (least >> 20)::INTEGER AS best, (least & 1048575)::INTEGER AS spot, gone
+            FROM (SELECT piece, min(place) AS least, arg_min(next_pos, place) AS gone FROM ranked GROUP BY piece)
+        ), contracted AS MATERIALIZED (
+            SELECT p.*, r.following AS after_token, r.next_pos AS after_pos FROM picked p LEFT JOIN ranked r ON r.piece = p.piece AND r.pos = p.gone
         )
+        SELECT piece, pos, CASE WHEN pos = spot THEN best ELSE token END,
+               CASE WHEN pos = spot THEN after_token WHEN next_pos = spot THEN best ELSE following END,
+               CASE WHEN pos = spot THEN after_pos ELSE next_pos END, best IS NULL
+        FROM ranked JOIN contracted USING (piece) WHERE pos IS DISTINCT FROM gone
     )
-    WHERE pick IS NOT NULL AND previous <> pick % (1 << 20)
 )
-SELECT piece, pos, token FROM steps QUALIFY step = max(step) OVER (PARTITION BY piece)
+SELECT piece, pos, token FROM steps WHERE whole
 """
 
 #: The same outcome for long words in far fewer steps: all pairs of the lowest rank at once where that is safe.
@@ -96,11 +101,14 @@ WITH RECURSIVE steps AS (
 SELECT piece, pos, token FROM steps QUALIFY step = max(step) OVER (PARTITION BY piece)
 """
 
+#: The database has one thread, so strings are put together in the order of the sorted rows.
 JOINED = """
-SELECT w.word, count(*) AS n, string_agg(t.token::VARCHAR, ',' ORDER BY w.place, t.pos) AS ids,
-       unhex(string_agg(hex(v.bytes), '' ORDER BY w.place, t.pos)) AS decoded
-FROM words w JOIN tokens t USING (piece) JOIN vocabulary v USING (token)
-GROUP BY w.word
+SELECT word, count(*) AS n, string_agg(token::VARCHAR, ',') AS ids, unhex(string_agg(hex(bytes), '')) AS decoded
+FROM (
+    SELECT w.word, t.token, v.bytes FROM words w JOIN tokens t USING (piece) JOIN vocabulary v USING (token)
+    ORDER BY w.word, w.place, t.pos
+)
+GROUP BY word
 """
 
 
@@ -114,9 +122,10 @@ class SqlEncoder:
         self._load("vocabulary", {"token": pa.array([int(r) for _, r in ranks], pa.int32()), "bytes": pa.array([base64.b64decode(b) for b, _ in ranks], pa.binary())})
         self.db.execute(MERGES)
         self.single = {base64.b64decode(b): int(r) for b, r in ranks}
+        self.of_byte = np.array([self.single[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN)
         self.known: dict[str, tuple[int, str, bytes]] = {}
-        self.older = self.known
+        self.older: dict[str, tuple[int, str, bytes]] = {}
 
     def _load(self, name: str, columns: dict[str, pa.Array]) -> None:
         self.db.register("given", pa.table(columns))
@@ -141,12 +150,19 @@ class SqlEncoder:
             for n, found in enumerate(self.split.findall(text)):
                 word.append(k), place.append(n), piece.append(pieces.setdefault(found.encode(), len(pieces)))
         whole = [(k, self.single[b]) for b, k in pieces.items() if b in self.single]
-        rows = [(k, n, self.single[b[n : n + 1]], len(b)) for b, k in pieces.items() if b not in self.single for n in range(len(b))]
+        parted = [(k, b) for b, k in pieces.items() if b not in self.single]
+        sizes = np.array([len(b) for _, b in parted], np.int32)
+        starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        symbols = {
+            "piece": np.repeat(np.array([k for k, _ in parted], np.int32), sizes),
+            "pos": np.arange(len(starts), dtype=np.int32) - starts.astype(np.int32),
+            "token": self.of_byte[np.frombuffer(b"".join([b for _, b in parted]), np.uint8)],
+            "size": np.repeat(sizes, sizes),
+        }
         integers = lambda values: pa.array(values, pa.int32())
-        columns = lambda found, names: {name: integers(values) for name, values in zip(names, zip(*found, strict=True) if found else [[]] * len(names), strict=True)}
         self._load("words", {"word": integers(word), "place": integers(place), "piece": integers(piece)})
-        self._load("symbols", columns(rows, ["piece", "pos", "token", "size"]))
-        self._load("single", columns(whole, ["piece", "token"]))
+        self._load("symbols", {name: integers(values) for name, values in symbols.items()})
+        self._load("single", {"piece": integers([k for k, _ in whole]), "token": integers([t for _, t in whole])})
         self.db.execute(f"CREATE OR REPLACE TABLE tokens AS {ENCODE.format(longest=LONGEST)}")
         if any(len(b) > LONGEST for b in pieces):
             self.db.execute(f"INSERT INTO tokens {ENCODE_LONG.format(longest=LONGEST)}")
@@ -159,10 +175,11 @@ class SqlEncoder:
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
         cut = [cut_words(text or "") for text in texts]
-        self.learn(word for words in cut for word in words)
+        self.learn(set().union(*cut))
         for words in cut:
             found = [self.known[w] for w in words if w]
-            yield sum([f[0] for f in found]), ",".join([f[1] for f in found]), b"".join([f[2] for f in found])
+            counts, ids, decoded = zip(*found, strict=True) if found else ((), (), ())
+            yield sum(counts), ",".join(ids), b"".join(decoded)
 
 
 def _over_texts(path: str, describe: Callable[[int, str, bytes], tuple], names: list[str]):

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.common import mix, stored, table, word_hashes
+from lendpulse.llm.common import in_parts, mix, stored, table, word_hashes
 
 #: Word positions that each mask selects (1) and ignores (0). Any two positions are ignored together by some mask.
 MASKS = (
@@ -75,7 +75,7 @@ def _runs(shared, margin: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(np.frombuffer(shared.value, np.uint8)).view(bool)
-        for batch in batches:
+        for batch in in_parts(batches):
             words, first = word_hashes(pc.utf8_lower(batch.column("text")))
             docs, ats, texts, hits = [], [], [], []
             step = 1 << 18

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.common import mix, shingle_sets, stored, table
+from lendpulse.llm.common import in_parts, mix, shingle_sets, stored, table
 from lendpulse.llm.components import components
 
 #: Bands and rows per band: a pair of similarity 0.8 shares no band with a probability of 3e-5.
@@ -61,7 +61,7 @@ def _signatures(width: int):
     salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(977))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sizes, keys, signatures, bands = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 sizes.append(len(shingles))
@@ -166,7 +166,7 @@ def _across(least: list[int], percent: int):
 
 def _shingles(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = pa.array([shingles.tobytes() for shingles in shingle_sets(batch.column("text"), width)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), sets], names=["id", "shingles"])
 

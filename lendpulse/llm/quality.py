@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendpulse.llm.common import PIECE_BYTES, table, utf8, word_hashes
+from lendpulse.llm.common import PIECE_BYTES, in_parts, table, utf8, word_hashes
 
 #: Groups of bytes whose shares are features of their own.
 _GROUPS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" \t\r\n", b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]
@@ -45,7 +45,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = pa.array([row.tobytes() for row in text_features(batch.column("text"))], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("trusted"), rows], names=["trusted", "features"])
 
@@ -68,7 +68,7 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
 
 def _scored(centre: np.ndarray, scale: np.ndarray, weights: np.ndarray, into: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             features = np.clip((text_features(batch.column("text")) - centre) / scale, -10, 10)
             level = features @ weights[:-1] + weights[-1]
             score = pa.array(1 / (1 + np.exp(-np.clip(level, -500, 500))))
