@@ -27,11 +27,12 @@ def _windows(docs: DataFrame) -> DataFrame:
         return F.struct(at.alias("at"), F.xxhash64(*three).alias("h"), F.hash(*three).alias("g"))
 
     every = F.when(F.size("lines") >= WINDOW, F.transform(F.sequence(F.lit(0), F.size("lines") - WINDOW), window))
-    return docs.select("doc_id", _key().alias("key"), lines.alias("lines")).select("doc_id", "key", F.explode(every).alias("w")).select("doc_id", "key", "w.*")
+    return docs.select(_key().alias("key"), lines.alias("lines")).select("key", F.explode(every).alias("w")).select("key", "w.*")
 
 
 def _key() -> Column:
-    return F.xxhash64("doc_id", "text")
+    """What tells documents apart, in order of ``doc_id``; as parts of a struct, null ids are equal to each other."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def without_lines(text: str, starts: list[int]) -> tuple[str, int]:
@@ -64,7 +65,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     both id and text count as one document and are treated alike.
     """
     windows = _windows(docs)
-    place = F.struct("doc_id", "key", "at")
+    place = F.struct("key", "at")
     repeated = windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("h", "g", "first")
     later = windows.join(repeated, ["h", "g"]).where(place != F.col("first"))
     starts = later.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("starts"))
