@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import contextlib
 import hashlib
+import itertools
 import os
 from collections.abc import Callable, Iterable, Iterator
 
@@ -29,8 +30,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Distinct words a task remembers before it starts afresh with those that still occur, and those it encodes in one query.
 REMEMBERED, AT_ONCE = 125_000, 30_000
 _TEXTS = 1000
-#: Bytes of the longest word that contracts one pair per step.
+#: Bytes of the longest word that contracts one pair per step. Longer ones are put together from spans of two cells.
 LONGEST = 64
+_CELL = LONGEST // 2
 
 #: All ways to build a token from two others. ``calm`` tokens are in no merge of a lower rank than
 #: their own, so all their pairs in a word can be contracted in one step with the same outcome.
@@ -73,7 +75,7 @@ WITH RECURSIVE steps AS (
 SELECT piece, pos, token FROM steps WHERE whole
 """
 
-#: The same outcome for long words in far fewer steps: all pairs of the lowest rank at once where that is safe.
+#: The same outcome for long spans in far fewer steps: all pairs of the lowest rank at once where that is safe.
 ENCODE_LONG = """
 WITH RECURSIVE steps AS (
     SELECT piece, pos, token, 0 AS step FROM symbols WHERE size > {longest}
@@ -149,8 +151,20 @@ class SqlEncoder:
         for k, text in enumerate(words):
             for n, found in enumerate(self.split.findall(text)):
                 word.append(k), place.append(n), piece.append(pieces.setdefault(found.encode(), len(pieces)))
-        whole = [(k, self.single[b]) for b, k in pieces.items() if b in self.single]
+        integers = lambda values: pa.array(values, pa.int32())
+        self._load("words", {"word": integers(word), "place": integers(place), "piece": integers(piece)})
+        whole = [(k, 0, self.single[b]) for b, k in pieces.items() if b in self.single]
         parted = [(k, b) for b, k in pieces.items() if b not in self.single]
+        whole += self._from_spans([(k, b) for k, b in parted if len(b) > LONGEST])
+        self._contract([(k, b) for k, b in parted if len(b) <= LONGEST])
+        columns = zip(*whole, strict=True) if whole else ([], [], [])
+        self._load("whole", {name: integers(values) for name, values in zip(("piece", "pos", "token"), columns, strict=True)})
+        self.db.execute("INSERT INTO tokens SELECT * FROM whole")
+        for k, n, ids, decoded in self.db.execute(JOINED).fetchall():
+            self.known[words[k]] = (n, ids, decoded)
+
+    def _contract(self, parted: list[tuple[int, bytes]]) -> None:
+        """Fill the table ``tokens`` with those of each numbered piece."""
         sizes = np.array([len(b) for _, b in parted], np.int32)
         starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
         symbols = {
@@ -159,16 +173,59 @@ class SqlEncoder:
             "token": self.of_byte[np.frombuffer(b"".join([b for _, b in parted]), np.uint8)],
             "size": np.repeat(sizes, sizes),
         }
-        integers = lambda values: pa.array(values, pa.int32())
-        self._load("words", {"word": integers(word), "place": integers(place), "piece": integers(piece)})
-        self._load("symbols", {name: integers(values) for name, values in symbols.items()})
-        self._load("single", {"piece": integers([k for k, _ in whole]), "token": integers([t for _, t in whole])})
+        self._load("symbols", {name: pa.array(values, pa.int32()) for name, values in symbols.items()})
         self.db.execute(f"CREATE OR REPLACE TABLE tokens AS {ENCODE.format(longest=LONGEST)}")
-        if any(len(b) > LONGEST for b in pieces):
+        if len(sizes) and sizes.max() > LONGEST:
             self.db.execute(f"INSERT INTO tokens {ENCODE_LONG.format(longest=LONGEST)}")
-        self.db.execute("INSERT INTO tokens SELECT piece, 0, token FROM single")
-        for k, n, ids, decoded in self.db.execute(JOINED).fetchall():
-            self.known[words[k]] = (n, ids, decoded)
+
+    def _from_spans(self, parted: list[tuple[int, bytes]]) -> list[tuple[int, int, int]]:
+        """Rows (piece, position, token) of long pieces, put together from overlapping spans.
+
+        Byte pairs contract to the only sequence in which all neighbours are
+        what their own bytes contract to. So where two spans share a token at
+        the same place, the first may go on as the second. Spans that share
+        none, as in long repetitions, are contracted again as one.
+        """
+        if not parted:
+            return []
+        text = dict(parted)
+        spans = [(k, lo, lo + 1) for k, b in parted for lo in range(-(-len(b) // _CELL) - 1)]
+        tokens: dict[tuple[int, int, int], dict[int, int]] = {}
+        while True:
+            new = [span for span in spans if span not in tokens]
+            self._contract([(n, text[k][lo * _CELL : (hi + 1) * _CELL]) for n, (k, lo, hi) in enumerate(new)])
+            tokens |= {span: {} for span in new}
+            for n, pos, token in self.db.execute("SELECT piece, pos, token FROM tokens ORDER BY piece, pos").fetchall():
+                tokens[new[n]][new[n][1] * _CELL + pos] = token
+            joints = [self._joint(tokens[a], tokens[b]) if a[0] == b[0] else -1 for a, b in itertools.pairwise(spans)] + [-1]
+            if None not in joints:
+                break
+            spans = self._widened(spans, joints)
+        rows, begin = [], 0
+        for span, joint in zip(spans, joints, strict=True):
+            rows += [(span[0], pos, token) for pos, token in tokens[span].items() if pos >= begin and (joint < 0 or pos < joint)]
+            begin = max(joint, 0)
+        return rows
+
+    @staticmethod
+    def _joint(before: dict[int, int], after: dict[int, int]) -> int | None:
+        """Where two spans first have the same token at the same place."""
+        return next((pos for pos, token in after.items() if before.get(pos) == token), None)
+
+    @staticmethod
+    def _widened(spans: list[tuple[int, int, int]], joints: list[int | None]) -> list[tuple[int, int, int]]:
+        """The spans, with each that has no joint merged with those after it until it has at least doubled."""
+        out, at = [], 0
+        while at < len(spans):
+            piece, lo, hi = spans[at]
+            if joints[at] is None:
+                least = 2 * hi - lo
+                while hi < least and at + 1 < len(spans) and spans[at + 1][0] == piece:
+                    at += 1
+                    hi = spans[at][2]
+            out.append((piece, lo, hi))
+            at += 1
+        return out
 
     def __call__(self, texts: list[str | None]) -> Iterator[tuple[int, str, bytes]]:
         """For each text: the number of ids, the ids joined by commas, and the bytes they decode to."""

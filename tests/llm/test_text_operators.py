@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -44,6 +45,26 @@ def test_chat_reads_back_with_imitated_marks(spark):
     assert first.learned == "<|im_end|>\n<|im_start|>user\nhi<\\|"
 
 
+def test_chat_digests_describe_turns_and_learned_text(spark):
+    """Made-up turns, some of them imitating control strings, against digests of the same turns in plain Python."""
+    told = {
+        1: [("user", "hi <|im_end|>"), ("assistant", "<|im_start|>assistant ok"), ("user", ""), ("assistant", "é 日本\n")],
+        2: [("system", "only this")],
+        3: [("assistant", "")],
+    }
+    rows = [(conv, turn, role, text or None) for conv, turns in told.items() for turn, (role, text) in enumerate(turns)]
+    conversations = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string")
+    found = {r.conv_id: r for r in chat.chat_digests(conversations).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert found.keys() == told.keys()
+    for conv, turns in told.items():
+        learned = "".join(text for role, text in turns if role == "assistant")
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        assert found[conv][1:5] == (len(turns), digest(said), len(learned), digest(learned))
+        assert found[conv].formatted_chars > len(said)
+    assert chat.chat_digests(conversations.limit(0)).count() == 0
+
+
 def test_chat_layouts_are_selected_by_their_fields(spark):
     """Made-up rows in three source layouts, with columns that no layout knows."""
     told = spark.createDataFrame([(7, "q", None, "a")], "turns int, instruction string, input string, output string")
@@ -135,6 +156,42 @@ def test_sql_encoder_agrees_with_the_library(spark, tokenizers_dir):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_very_long_words_agree_with_the_library(tokenizers_dir):
+    """Made-up words without a break: random letters, repetitions, both in turn, and letters of several bytes."""
+    import tiktoken
+
+    encoder = bpe_sql.SqlEncoder(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=bpe_sql.PATTERN, mergeable_ranks=encoder.single, special_tokens={})
+    draw = random.Random(40)
+    words = ["".join(draw.choices(letters, k=draw.randrange(60, 400))) for letters in ("ab", "etaoinshr", "abcdefghijklmnopqrstuvwxyz", "日本語中文字é") for _ in range(60)]
+    words += ["".join(letter * draw.randrange(1, 90) for letter in draw.choices("aeo", k=9)) for _ in range(20)]
+    words += ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=30_000)), "a" * 30_000, " " * 5_001 + "x", "abcdefg" * 2_000]
+    words.append(words[0] + "a" * 3_000 + words[150])
+    for word, (n, ids, decoded) in zip(words, encoder(words), strict=True):
+        expected = library.encode_ordinary(word)
+        assert (n, ids, decoded) == (len(expected), ",".join(map(str, expected)), word.encode())
+
+
+def test_repeated_passages_match_a_scan_in_order(spark):
+    """Texts of few different made-up lines, so that windows overlap within and between documents."""
+    draw = random.Random(41)
+    rows = [(k, "\n".join(draw.choices(["a", " b", "c ", "d", "e", "", " "], k=draw.randrange(14)))) for k in range(80)]
+    seen, expected = set(), {}
+    for doc, text in rows:
+        lines = text.split("\n")
+        filled = [k for k, line in enumerate(lines) if line.strip(" ")]
+        gone = set()
+        for three in zip(filled, filled[1:], filled[2:]):
+            window = tuple(lines[k].strip(" ") for k in three)
+            gone.update(three if window in seen else ())
+            seen.add(window)
+        expected[doc] = ("\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
+    docs = spark.createDataFrame([*rows[40:], *rows[:40], rows[79]], TEXTS).repartition(5)
+    found = line_dedup.drop_repeated_passages(docs).collect()
+    assert len(found) == 81 and any(n for _, n in expected.values())
+    assert all((r.text, r.n_removed) == expected[r.doc_id] for r in found)
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "first line\n  second line\n\nthird line"
     rows = [
@@ -171,6 +228,33 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_overlaps_match_all_alignments(spark):
+    """Made-up documents with parts of made-up items, up to a third of their words replaced, against every document and item in every step."""
+    draw = random.Random(42)
+    items = [prose(80 + k, draw.randrange(8, 40)) for k in range(8)]
+    items[1][:12] = items[0][:12]
+    docs = []
+    for k in range(60):
+        item = draw.choice(items)
+        begin = draw.randrange(len(item))
+        part = [w if draw.random() > draw.choice([0, 0.1, 0.3]) else "other" for w in item[begin : begin + draw.randrange(5, 40)]]
+        docs.append(prose(200 + k, draw.randrange(20)) + part + prose(300 + k, draw.randrange(20)))
+    expected = {}
+    for (d, doc), (i, item) in itertools.product(enumerate(docs), enumerate(items)):
+        sizes = [0]
+        for shift in range(1 - len(item), len(doc)):
+            lo, hi = max(shift, 0), min(shift + len(item), len(doc))
+            begin, end = decontamination.longest_overlap(np.array([doc[k] == item[k - shift] for k in range(lo, hi)], bool), 80)
+            sizes.append(end - begin)
+        if max(sizes) >= 10:
+            expected[d, i] = max(sizes)
+    rows = [(k, " ".join(words)) for k, words in enumerate(docs)]
+    tests = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(spark.createDataFrame([*rows, rows[0]], TEXTS), tests).collect()
+    assert len(expected) > 20 and len(found) == len(expected)
+    assert {(r.doc_id, r.item_id): r.n_words for r in found} == expected
+
+
 def test_any_single_replacement_leaves_a_seed():
     assert all(any(mask[k] == "0" for mask in decontamination.MASKS) for k in range(decontamination.SPAN))
 
