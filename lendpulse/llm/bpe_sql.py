@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import contextlib
+import gc
 import hashlib
 import itertools
 import os
@@ -114,6 +115,18 @@ GROUP BY word
 """
 
 
+@contextlib.contextmanager
+def _without_collection() -> Iterator[None]:
+    """Pause Python's search for reference cycles, which takes long where many small objects are made and none refers back."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class SqlEncoder:
     """Encodes and decodes words with the ranks of a ``.tiktoken`` file."""
 
@@ -142,8 +155,9 @@ class SqlEncoder:
             self.known.update((w, self.older[w]) for w in again)
             new -= again
         new = sorted(new)
-        for lo in range(0, len(new), AT_ONCE):
-            self._learn(new[lo : lo + AT_ONCE])
+        with _without_collection():
+            for lo in range(0, len(new), AT_ONCE):
+                self._learn(new[lo : lo + AT_ONCE])
 
     def _learn(self, words: list[str]) -> None:
         pieces: dict[bytes, int] = {}
