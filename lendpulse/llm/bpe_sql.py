@@ -245,10 +245,11 @@ class SqlEncoder:
         """For each text: the number of ids, the ids joined by commas, and the bytes they decode to."""
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
-        cut = [cut_words(text or "") for text in texts]
-        self.learn(set().union(*cut))
-        for words in cut:
-            found = [self.known[w] for w in words if w]
+        first, words, distinct = cut_words(texts)
+        self.learn(distinct)
+        entries = [self.known[distinct[k]] for k in words.to_pylist()]
+        for lo, hi in itertools.pairwise(first):
+            found = entries[lo:hi]
             counts, ids, decoded = zip(*found, strict=True) if found else ((), (), ())
             yield sum(counts), ",".join(ids), b"".join(decoded)
 

@@ -25,7 +25,7 @@ from lendpulse.session import run_dir
 #: Ids per chunk (more only where one document has more) and per independently decodable block.
 CHUNK, BLOCK = 1 << 20, 256
 #: Texts encoded at once.
-_TEXTS = 500
+_TEXTS = 2000
 
 _CHUNKS = "file int, chunk int, before long, doc_ids array<long>, lengths array<long>, bits binary, checkpoints binary"
 
@@ -131,8 +131,8 @@ def _ids(batch: pa.RecordBatch, k: int) -> np.ndarray:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for k in range(batch.num_rows):
-            own = np.bincount(_ids(batch, k), minlength=len(total))
+        if batch.num_rows:
+            own = np.bincount(np.concatenate([_ids(batch, k) for k in range(batch.num_rows)]), minlength=len(total))
             own[: len(total)] += total
             total = own
     used = np.flatnonzero(total)

@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lendpulse.llm import bpe_sql, chat, decontamination, line_dedup, lm_scoring, near_duplicates, quality, token_files
+from lendpulse.llm import bpe_sql, byte_bpe, chat, decontamination, line_dedup, lm_scoring, near_duplicates, quality, token_files
 
 TEXTS = "doc_id long, text string"
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("", "n", "rt", "ss")]
@@ -145,6 +145,34 @@ def test_token_files_read_back(spark, tokenizers_dir, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def spaced_texts(seed: int) -> list[str]:
+    """Made-up texts of words, marks and all kinds of white space in random order."""
+    parts = ["a", "b", "the", " of", "'s", "1", "!", "é", "日", "“", "ł", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "\u2009", "\u3000", "\u200b", "<|endoftext|>"]
+    draw = random.Random(seed)
+    return ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3000)]
+
+
+def test_many_words_are_tokenized_as_one_text(tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    encoder, given = byte_bpe.WordEncoder(path), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"{a}{b}" for b in WORDS) for a in WORDS]
+    for group in (texts, spaced_texts(43)):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in group]
+        assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder(group)] == expected
+        assert group is not texts or len(given) < len(WORDS) * 3
+
+
 def test_sql_encoder_agrees_with_the_library(spark, tokenizers_dir):
     import tiktoken
 
