@@ -15,7 +15,8 @@ import gc
 import hashlib
 import itertools
 import os
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -23,14 +24,16 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from lendpulse.llm.byte_bpe import cut_words
+from lendpulse.llm.byte_bpe import cut_words, joined
 from lendpulse.llm.common import table
 
 #: Split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words that the pattern surely leaves whole.
+_ONE_PIECE = re.compile(" [A-Za-z]+").fullmatch
 #: Distinct words a task remembers before it starts afresh with those that still occur, and those it encodes in one query.
 REMEMBERED, AT_ONCE = 125_000, 30_000
-_TEXTS = 1000
+_TEXTS = 2000
 #: Bytes of the longest word that contracts one pair per step. Longer ones are put together from spans of two cells.
 LONGEST = 64
 _CELL = LONGEST // 2
@@ -106,12 +109,9 @@ SELECT piece, pos, token FROM steps QUALIFY step = max(step) OVER (PARTITION BY
 
 #: The database has one thread, so strings are put together in the order of the sorted rows.
 JOINED = """
-SELECT word, count(*) AS n, string_agg(token::VARCHAR, ',') AS ids, unhex(string_agg(hex(bytes), '')) AS decoded
-FROM (
-    SELECT w.word, t.token, v.bytes FROM words w JOIN tokens t USING (piece) JOIN vocabulary v USING (token)
-    ORDER BY w.word, w.place, t.pos
-)
-GROUP BY word
+SELECT piece, count(*) AS n, string_agg(written, '') AS ids, unhex(string_agg(digits, '')) AS decoded
+FROM (SELECT t.piece, v.written, v.digits FROM tokens t JOIN vocabulary v USING (token) ORDER BY t.piece, t.pos)
+GROUP BY piece
 """
 
 
@@ -135,6 +135,8 @@ class SqlEncoder:
             ranks = [line.split() for line in file if line.strip()]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._load("vocabulary", {"token": pa.array([int(r) for _, r in ranks], pa.int32()), "bytes": pa.array([base64.b64decode(b) for b, _ in ranks], pa.binary())})
+        self.db.execute("ALTER TABLE vocabulary ADD COLUMN written VARCHAR; ALTER TABLE vocabulary ADD COLUMN digits VARCHAR")
+        self.db.execute("UPDATE vocabulary SET written = token || ',', digits = hex(bytes)")
         self.db.execute(MERGES)
         self.single = {base64.b64decode(b): int(r) for b, r in ranks}
         self.of_byte = np.array([self.single[bytes([b])] for b in range(256)], np.int32)
@@ -147,35 +149,44 @@ class SqlEncoder:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode and decode words that are not known yet."""
-        new = set(words) - self.known.keys() - {""}
+    def _remembered(self, words: list[str]) -> list[tuple[int, str, bytes] | None]:
+        """What is known of each word; what only the older memory has moves to the newer one."""
+        found = [*map(self.known.get, words)]
         if self.older:
-            again = new & self.older.keys()
-            self.known.update((w, self.older[w]) for w in again)
-            new -= again
-        new = sorted(new)
+            for k, word in enumerate(words):
+                if found[k] is None and word in self.older:
+                    found[k] = self.known[word] = self.older[word]
+        return found
+
+    def learn(self, words: list[str]) -> list[tuple[int, str, bytes]]:
+        """Encode and decode distinct words. Each piece of a new word is encoded once and remembered like a word."""
         with _without_collection():
-            for lo in range(0, len(new), AT_ONCE):
-                self._learn(new[lo : lo + AT_ONCE])
-
-    def _learn(self, words: list[str]) -> None:
-        pieces: dict[bytes, int] = {}
-        word, place, piece = [], [], []
-        for k, text in enumerate(words):
-            for n, found in enumerate(self.split.findall(text)):
-                word.append(k), place.append(n), piece.append(pieces.setdefault(found.encode(), len(pieces)))
+            found = self._remembered(words)
+            new = [k for k, entry in enumerate(found) if entry is None]
+            parted = [[words[k]] if _ONE_PIECE(words[k]) else self.split.findall(words[k]) for k in new]
+            pieces = list(set(itertools.chain.from_iterable(parted)))
+            unknown = [piece for piece, entry in zip(pieces, self._remembered(pieces), strict=True) if entry is None]
+            for lo in range(0, len(unknown), AT_ONCE):
+                self._learn(unknown[lo : lo + AT_ONCE])
+            for k, own in zip(new, parted, strict=True):
+                if len(own) > 1:
+                    counts, ids, decoded = zip(*[self.known[piece] for piece in own], strict=True)
+                    self.known[words[k]] = sum(counts), "".join(ids), b"".join(decoded)
+                found[k] = self.known[words[k]]
+        return found
+
+    def _learn(self, pieces: list[str]) -> None:
+        texts = [piece.encode() for piece in pieces]
         integers = lambda values: pa.array(values, pa.int32())
-        self._load("words", {"word": integers(word), "place": integers(place), "piece": integers(piece)})
-        whole = [(k, 0, self.single[b]) for b, k in pieces.items() if b in self.single]
-        parted = [(k, b) for b, k in pieces.items() if b not in self.single]
+        whole = [(k, 0, self.single[b]) for k, b in enumerate(texts) if b in self.single]
+        parted = [(k, b) for k, b in enumerate(texts) if b not in self.single]
         whole += self._from_spans([(k, b) for k, b in parted if len(b) > LONGEST])
         self._contract([(k, b) for k, b in parted if len(b) <= LONGEST])
         columns = zip(*whole, strict=True) if whole else ([], [], [])
         self._load("whole", {name: integers(values) for name, values in zip(("piece", "pos", "token"), columns, strict=True)})
         self.db.execute("INSERT INTO tokens SELECT * FROM whole")
         for k, n, ids, decoded in self.db.execute(JOINED).fetchall():
-            self.known[words[k]] = (n, ids, decoded)
+            self.known[pieces[k]] = (n, ids, decoded)
 
     def _contract(self, parted: list[tuple[int, bytes]]) -> None:
         """Fill the table ``tokens`` with those of each numbered piece."""
@@ -246,12 +257,10 @@ class SqlEncoder:
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
         first, words, distinct = cut_words(texts)
-        self.learn(distinct)
-        entries = [self.known[distinct[k]] for k in words.to_pylist()]
-        for lo, hi in itertools.pairwise(first):
-            found = entries[lo:hi]
-            counts, ids, decoded = zip(*found, strict=True) if found else ((), (), ())
-            yield sum(counts), ",".join(ids), b"".join(decoded)
+        counts, ids, decoded = zip(*self.learn(distinct), strict=True) if distinct else ((), (), ())
+        before = np.append(0, np.cumsum(np.array(counts, np.int64)[words.to_numpy()]))[first]
+        for n, own, data in zip(np.diff(before).tolist(), joined(ids, words, first), joined(decoded, words, first), strict=True):
+            yield n, own[:-1].decode(), data
 
 
 def _over_texts(path: str, describe: Callable[[int, str, bytes], tuple], names: list[str]):
@@ -266,6 +275,7 @@ def _over_texts(path: str, describe: Callable[[int, str, bytes], tuple], names:
                     part = batch.slice(lo, _TEXTS)
                     columns = zip(*(describe(*row) for row in encoder(part.column("text").to_pylist())), strict=True)
                     yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *map(pa.array, columns)], names=["doc_id", *names])
+        pa.default_memory_pool().release_unused()
 
     return run
 

@@ -184,6 +184,21 @@ def test_sql_encoder_agrees_with_the_library(spark, tokenizers_dir):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_each_piece_is_contracted_once(tokenizers_dir, monkeypatch):
+    """Made-up words that differ only in the marks around them."""
+    import tiktoken
+
+    encoder, contracted = bpe_sql.SqlEncoder(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken")), []
+    contract = encoder._contract
+    monkeypatch.setattr(encoder, "_contract", lambda parted: (contracted.extend(piece for _, piece in parted), contract(parted)))
+    library = tiktoken.Encoding("own", pat_str=bpe_sql.PATTERN, mergeable_ranks=encoder.single, special_tokens={})
+    for texts in ([f"so {word}{word}qx{mark}" for word in WORDS] for mark in ("", ",", ".\n", "!?")):
+        assert [ids for _, ids, _ in encoder(texts)] == [",".join(map(str, library.encode_ordinary(text))) for text in texts]
+    assert len(contracted) == len(set(contracted)) >= len(WORDS)
+    texts = spaced_texts(44)
+    assert [(ids, decoded.decode()) for _, ids, decoded in encoder(texts)] == [(",".join(map(str, library.encode_ordinary(text))), text) for text in texts]
+
+
 def test_very_long_words_agree_with_the_library(tokenizers_dir):
     """Made-up words without a break: random letters, repetitions, both in turn, and letters of several bytes."""
     import tiktoken
