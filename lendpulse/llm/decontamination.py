@@ -78,7 +78,7 @@ def _runs(shared, margin: int):
         for batch in in_parts(batches):
             words, first = word_hashes(pc.utf8_lower(batch.column("text")))
             docs, ats, texts, hits = [], [], [], []
-            step = 1 << 18
+            step = 1 << 15
             found, values = [], []
             for lo in range(0, len(words), step):
                 seeds = _seeds(words[lo : lo + step + SPAN - 1])

@@ -6,10 +6,12 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendpulse.llm import bpe_sql, byte_bpe, chat, decontamination, line_dedup, lm_scoring, near_duplicates, quality, token_files
@@ -298,6 +300,19 @@ def test_benchmark_overlaps_match_all_alignments(spark):
     assert {(r.doc_id, r.item_id): r.n_words for r in found} == expected
 
 
+def test_seeds_of_many_words_need_little_memory():
+    class Nothing:
+        value = bytes(decontamination.FILTER_BITS // 8)
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [" ".join(prose(53, 300_000))]})
+    list(decontamination._runs(Nothing, 30)(iter([batch])))
+    tracemalloc.start()
+    list(decontamination._runs(Nothing, 30)(iter([batch])))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 60 << 20
+
+
 def test_any_single_replacement_leaves_a_seed():
     assert all(any(mask[k] == "0" for mask in decontamination.MASKS) for k in range(decontamination.SPAN))
 
