@@ -119,6 +119,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     rolled = joined(width, 0, len(hashes))
     for lo, hi in zip(first[:-1], first[1:], strict=True):
         if hi - lo >= width:
-            yield np.unique(rolled[lo : hi - width + 1])
+            own = np.sort(rolled[lo : hi - width + 1])
+            yield own[np.diff(own, prepend=~own[:1]) != 0]
         else:
             yield joined(hi - lo, lo, hi) if hi > lo else rolled[:0]

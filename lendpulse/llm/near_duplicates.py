@@ -12,8 +12,9 @@ texts within the chosen miss probability:
    the miss probability. Each class keeps its most similar hubs.
 4. Survivors are confirmed on their full shingle sets and joined into groups.
 5. Buckets whose members still lie in different groups are compared across
-   groups, block against block, and each task confirms what it finds. So no link
-   is lost to the choice of hubs, and large groups never list their pairs.
+   groups, so no link is lost to the choice of hubs. Small buckets list these
+   pairs, which then pass steps 3 and 4. Large ones never do: they are compared
+   block against block, and each task confirms what it finds.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ BANDS, ROWS = 20, 4
 BATCH = 16
 #: Classes of a bucket that are compared with each other in one task.
 BLOCK = 1024
+#: Buckets of at most so many classes list their pairs across groups.
+FEW = 32
+
+#: One hash function per signature value: products with an odd number, in 32 bits.
+_FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 _DIGEST = "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>"
 
@@ -56,33 +62,38 @@ def fewest_matches(threshold: float, miss: float, steps: list[int]) -> list[int]
     return out
 
 
+def _minima(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """MinHash values, a row per set. The sets lie in one array, so that each hash function takes one pass over all of them."""
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    hashed, least = np.empty_like(values), np.empty((BANDS * ROWS, len(starts)), np.uint32)
+    for k, factor in enumerate(_FACTORS):
+        np.multiply(values, factor, out=hashed)
+        np.minimum.reduceat(hashed, starts, out=least[k])
+    return np.ascontiguousarray(least.T)
+
+
 def _signatures(width: int):
-    factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(977))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            sizes, keys, signatures, bands = [], [], [], []
-            for shingles in shingle_sets(batch.column("text"), width):
-                sizes.append(len(shingles))
-                if not len(shingles):
-                    keys.append(None), signatures.append(None), bands.append(None)
-                    continue
-                least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-                for lo in range(0, len(shingles), 4096):
-                    product = np.multiply.outer(factors, shingles[lo : lo + 4096])
-                    np.minimum(least, product.min(axis=1), out=least)
-                least = mix(least)
-                keys.append(np.array([shingles.sum(), mix(shingles).sum()], np.uint64).tobytes())
-                signatures.append((least >> np.uint64(32)).astype(np.uint32).tobytes())
-                joined = salts.copy()
-                for value in least.reshape(BANDS, ROWS).T:
+            sets = list(shingle_sets(batch.column("text"), width))
+            sizes = np.array([len(shingles) for shingles in sets], np.int64)
+            keys, signatures, bands = ([None] * len(sets) for _ in range(3))
+            filled = np.flatnonzero(sizes)
+            if len(filled):
+                shingles, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[filled]
+                sums = np.stack([np.add.reduceat(values, starts) for values in (shingles, mix(shingles))], axis=1)
+                least = _minima(shingles, starts)
+                joined = np.broadcast_to(salts, (len(filled), BANDS))
+                for value in np.moveaxis(mix(least.astype(np.uint64)).reshape(-1, BANDS, ROWS), 2, 0):
                     joined = mix(joined ^ value)
-                bands.append(joined.view(np.int64))
+                for k, key, signature, own in zip(filled, sums, least, joined.view(np.int64), strict=True):
+                    keys[k], signatures[k], bands[k] = key.tobytes(), signature.tobytes(), own
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
-                    pa.array(sizes, pa.int64()),
+                    pa.array(sizes),
                     pa.array(keys, pa.binary()),
                     pa.array(signatures, pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
@@ -215,13 +226,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     members = stored(members.join(shared, "bucket"), "buckets")
 
     least = fewest_matches(percent / 100, miss, list(range(BATCH, BANDS * ROWS + 1, BATCH)))
+
+    def tested(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(_sided(signatures, "a", "signature", "sig_a"), "a").join(_sided(signatures, "b", "signature", "sig_b"), "b")
+        return both.mapInArrow(_tested(least), "a long, b long, equal int")
+
     pairs = members.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    tested = (
-        pairs.join(_sided(signatures, "a", "signature", "sig_a"), "a")
-        .join(_sided(signatures, "b", "signature", "sig_b"), "b")
-        .mapInArrow(_tested(least), "a long, b long, equal int")
-    )
-    ranked = tested.groupBy("a").agg(F.slice(F.sort_array(F.collect_set(F.struct("equal", "b")), asc=False), 1, hubs).alias("best"))
+    ranked = tested(pairs).groupBy("a").agg(F.slice(F.sort_array(F.collect_set(F.struct("equal", "b")), asc=False), 1, hubs).alias("best"))
     first = stored(ranked.select("a", F.explode("best.b").alias("b")), "pairs")
 
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
@@ -237,8 +248,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     links = confirmed(first)
     placed = members.join(components(links), F.col("id") == F.col("node"), "left").select("bucket", "band", "n", "id", F.coalesce("root", "id").alias("root"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket", "low")
-    apart = placed.join(mixed, "bucket").join(signatures, "id").join(sets, "id")
-    apart = apart.withColumns({"minor": F.expr("root != low"), "blocks": F.ceil(F.col("n") / BLOCK)}).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    apart = stored(placed.join(mixed, "bucket").withColumn("minor", F.expr("root != low")), "apart")
+
+    few = apart.where(F.col("n") <= FEW)
+    both = few.where("minor").alias("l").join(few.alias("r"), "bucket").where("l.root != r.root and (not r.minor or r.id > l.id)")
+    listed = both.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+    links = links.unionByName(confirmed(stored(tested(listed).select("a", "b"), "pairs")))
+
+    apart = apart.where(F.col("n") > FEW).join(signatures, "id").join(sets, "id")
+    apart = apart.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     left = apart.where("minor").select(*columns, F.col("block").alias("x"), every.alias("y"))
     right = apart.select(*(F.expr(c).alias(c) for c in columns), F.col("block").alias("y"), every.alias("x"))
     rest = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_across(least, percent), "a long, b long")

@@ -116,6 +116,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], TEXTS)).count() == 0
 
 
+def test_small_buckets_are_compared_together(spark, monkeypatch):
+    """Only large buckets get a task of their own, and both ways find the same groups."""
+    docs = spark.createDataFrame(near_copies(), TEXTS)
+    found = lambda: sorted(map(str, near_duplicates.near_duplicates(docs, width=2).collect()))
+    with monkeypatch.context() as patched:
+        patched.setattr(near_duplicates, "FEW", 0)
+        expected = found()
+
+    def refused(least, percent):
+        def run(left: pa.Table, right: pa.Table) -> pa.Table:
+            raise AssertionError(f"a task for {right.num_rows} rows")
+
+        return run
+
+    monkeypatch.setattr(near_duplicates, "_across", refused)
+    assert found() == expected
+
+
 def test_code_is_a_prefix_code_and_packs_back():
     counts = np.array([0, 1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 233, 377, 610])
     for limit in (4, 6, 18):
@@ -186,6 +204,17 @@ def test_sql_encoder_agrees_with_the_library(spark, tokenizers_dir):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_token_ids_leave_a_task_in_small_batches(tokenizers_dir):
+    """One large batch of made-up texts must not come out as one, for its ids take several times the memory of the texts."""
+    path = os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken")
+    texts = [None if k % 100 == 7 else " ".join(prose(k, 5)) for k in range(1201)]
+    batch = pa.record_batch({"doc_id": pa.array([None, *range(1200)], pa.int64()), "text": texts})
+    found = list(bpe_sql._over_texts(path, lambda n, ids, decoded: (n, decoded), ["n_tokens", "decoded"])(iter([batch])))
+    assert max(part.num_rows for part in found) <= 250
+    assert pa.Table.from_batches(found)["doc_id"].to_pylist() == batch["doc_id"].to_pylist()
+    assert [data.decode() for part in found for data in part["decoded"].to_pylist()] == [text or "" for text in texts]
+
+
 def test_each_piece_is_contracted_once(tokenizers_dir, monkeypatch):
     """Made-up words that differ only in the marks around them."""
     import tiktoken
