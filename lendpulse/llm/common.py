@@ -48,15 +48,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _byte_codes() -> np.ndarray:
-    """A 64-bit code per byte: 0 for white space, and one code for both cases of A-Z."""
+def _byte_codes(cased: bool) -> np.ndarray:
+    """A 64-bit code per byte: 0 for white space, and unless ``cased``, one code for both cases of A-Z."""
     codes = mix(np.arange(1, 257, dtype=np.uint64))
-    codes[65:91] = codes[97:123]
+    if not cased:
+        codes[65:91] = codes[97:123]
     codes[[9, 10, 11, 12, 13, 32]] = 0
     return codes
 
 
-BYTE_CODES = _byte_codes()
+BYTE_CODES, CASED_CODES = _byte_codes(cased=False), _byte_codes(cased=True)
 IS_SPACE = BYTE_CODES == 0
 
 
@@ -79,11 +80,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return everything[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, codes: np.ndarray = BYTE_CODES) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the index of each text's first word (one more entry for the end).
 
     Words are runs of bytes other than ASCII white space; A-Z and a-z count
-    as the same letters. Whole texts are hashed, in pieces of bounded size.
+    as the same letters, except with ``CASED_CODES``. Whole texts are hashed,
+    in pieces of bounded size.
     """
     data, text_at = utf8(texts)
     word = ~IS_SPACE[data]
@@ -97,7 +99,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
         start, end = at[lo], at[hi] if hi < len(at) else len(data)
         own = at[lo:hi] - start
-        terms = BYTE_CODES[data[start:end]] * _power_table(_PRIME, end - start)[: end - start]
+        terms = codes[data[start:end]] * _power_table(_PRIME, end - start)[: end - start]
         hashes[lo:hi] = np.add.reduceat(terms, own) * _power_table(_INVERSE, end - start)[own]
     return mix(hashes), np.searchsorted(at, text_at)
 

@@ -434,6 +434,28 @@ def test_word_order_tells_the_target_from_the_background(spark):
     assert max(scores[k] for k in range(11, 20, 2)) < min(scores[k] for k in range(0, 20, 2)) - 0.2
 
 
+def test_scores_do_not_depend_on_the_pieces(spark, monkeypatch):
+    """Made-up texts, some of them copies, null or under a repeated or missing id."""
+    rows = [*((k % 50, " ".join(prose(k % 40, 30))) for k in range(60)), (None, "a b"), (None, None), (70, "A a")]
+    docs, targets = spark.createDataFrame(rows, TEXTS), spark.createDataFrame([(k,) for k in range(0, 80, 3)], "doc_id long")
+
+    def scores() -> list[tuple]:
+        return sorted(((r.doc_id or -1, r.n_bytes, round(r.score or 0, 9)) for r in lm_scoring.cross_entropy_difference(docs, targets).collect()))
+
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "PIECE_BYTES", 1000)
+    assert len(whole) == len(rows) and scores() == whole
+
+
+def test_a_piece_sends_each_pair_once_and_in_little_room():
+    texts = [" ".join(prose(k % 100, 200)) for k in range(400)]
+    piece = pa.table({"doc_id": range(400), "text": texts, "listed": [True] * 400, "piece": [0] * 400})
+    sent = lm_scoring._listed(3)(piece)
+    pairs = {p for t in texts for p in itertools.pairwise(["", *t.split()])}
+    assert sum(r["n"] for r in sent.to_pylist() if r["kind"] == 0) == len(pairs)
+    assert sum(sent[c].nbytes for c in ("keys", "target", "background")) < 9 * sum(sent["n"].to_pylist())
+
+
 def test_different_word_pairs_never_share_a_count(spark):
     texts = [f"w{k} v{k}" for k in range(200_000)]
     counts = lm_scoring.count_pairs(spark.createDataFrame([(" ".join(texts), True)], "text string, target boolean"))
