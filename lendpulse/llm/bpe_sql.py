@@ -33,8 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _ONE_PIECE = re.compile(" [A-Za-z]+").fullmatch
 #: Distinct words a task remembers before it starts afresh with those that still occur, and those it encodes in one query.
 REMEMBERED, AT_ONCE = 60_000, 10_000
-#: Texts whose words are encoded together, and those that leave a task in one batch.
-_TEXTS, _ROWS = 1000, 250
+#: Texts whose words are encoded together and that leave a task in one batch. All their new words are remembered at once.
+_TEXTS = 250
 #: Bytes of the longest word that contracts one pair per step. Longer ones are put together from spans of two cells.
 LONGEST = 64
 _CELL = LONGEST // 2
@@ -274,10 +274,8 @@ def _over_texts(path: str, describe: Callable[[int, str, bytes], tuple], names:
             for batch in batches:
                 for lo in range(0, batch.num_rows, _TEXTS):
                     part = batch.slice(lo, _TEXTS)
-                    rows = zip(part.column("doc_id").to_pylist(), encoder(part.column("text").to_pylist()), strict=True)
-                    for some in itertools.batched(rows, _ROWS):
-                        columns = zip(*(describe(*row) for _, row in some), strict=True)
-                        yield pa.RecordBatch.from_arrays([pa.array([doc for doc, _ in some], pa.int64()), *map(pa.array, columns)], names=["doc_id", *names])
+                    columns = zip(*(describe(*row) for row in encoder(part.column("text").to_pylist())), strict=True)
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *map(pa.array, columns)], names=["doc_id", *names])
         pa.default_memory_pool().release_unused()
 
     return run

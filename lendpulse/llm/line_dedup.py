@@ -71,7 +71,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     starts = later.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("starts"))
     rows = docs.select(F.struct("*").alias("row"), _key().alias("key")).join(starts, "key", "left")
     text = F.when(F.col("starts").isNotNull(), F.col("row.text"))
-    rows = rows.withColumn("clean", _cleaned(text, "starts"))
+    # Else a later filter on the result is moved before it, and Python cleans every text a second time, in further workers.
+    rows = rows.withColumn("clean", _cleaned.asNondeterministic()(text, "starts"))
     own = [F.coalesce("clean.text", "row.text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "n_removed"]
     return rows.select(*own, F.col("clean.removed").alias("n_removed"))
 

@@ -215,6 +215,25 @@ def test_token_ids_leave_a_task_in_small_batches(tokenizers_dir):
     assert [data.decode() for part in found for data in part["decoded"].to_pylist()] == [text or "" for text in texts]
 
 
+def test_remembered_words_do_not_grow_with_a_batch(tokenizers_dir, monkeypatch):
+    """One batch of made-up texts that share no word."""
+    monkeypatch.setattr(bpe_sql, "REMEMBERED", 1000)
+    learn, held = bpe_sql.SqlEncoder.learn, []
+
+    def watched(encoder, words):
+        found = learn(encoder, words)
+        held.append(len(encoder.known))
+        return found
+
+    monkeypatch.setattr(bpe_sql.SqlEncoder, "learn", watched)
+    words = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghij", repeat=5), 10_000)]
+    batch = pa.record_batch({"doc_id": range(1000), "text": [" ".join(words[k : k + 10]) for k in range(0, 10_000, 10)]})
+    path = os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken")
+    found = pa.Table.from_batches(bpe_sql._over_texts(path, lambda n, ids, decoded: (decoded,), ["decoded"])(iter([batch])))
+    assert [data.decode() for data in found["decoded"].to_pylist()] == batch["text"].to_pylist()
+    assert max(held) <= 1000 + 250 * 10
+
+
 def test_each_piece_is_contracted_once(tokenizers_dir, monkeypatch):
     """Made-up words that differ only in the marks around them."""
     import tiktoken
@@ -284,6 +303,15 @@ def test_repeated_passages_stay_once(spark):
     assert line_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_filter_on_the_result_cleans_texts_only_once(spark, capsys):
+    """Cleaning a text twice takes twice the time and twice the Python workers."""
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nc"), (3, "d")], TEXTS)
+    found = line_dedup.drop_repeated_passages(docs).where("n_removed = 0 or text != ''")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [(1, "a\nb\nc"), (3, "d")]
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = prose(50, 30)
     replaced = [w if k % 9 else "other" for k, w in enumerate(item)]
