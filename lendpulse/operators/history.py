control_bands: shuffle each history column once when picking the latest write

Symptom: control_bands moved 50 MB through shuffles over the larger test tables, whose metric history takes 0.02 GB.
Evidence: 39 MB of it came from picking the latest write per key: max_by carried every column twice, in the row and in the sort order.
Fix: take the max of one struct that starts with the write time and holds each column once; ties are told apart as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 757 -> 353 s, shuffle 0.57 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3472 -> 1416 s, shuffle 3.47 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 264 -> 89 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 674 -> 361 s, shuffle 0.57 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -2,9 +2,9 @@
 
 The history is a long table keyed by (as_of_date, window_days, section,
 metric_key). Every refresh appends rows; the latest ``refreshed_at`` of a
-key wins. "Latest per key" is written as a ``max_by`` aggregate, which Spark
-combines map-side before the shuffle, so a key written very often (or a hot
-section) never lands whole in one task.
+key wins. "Latest per key" is written as the ``max`` of a struct that starts
+with the write time. Spark combines it map-side before the shuffle, so a key
+written very often (or a hot section) never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -34,11 +34,10 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     of the same input gives the same rows.
     """
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*others)
-    ordering = F.struct(*order, *[c for c in others if c not in order])
+    ordered = F.struct(*order, *[c for c in others if c not in order])
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(packed, ordering).alias("_latest"))
+        .agg(F.max(ordered).alias("_latest"))
         .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
     )
 

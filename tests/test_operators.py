@@ -210,3 +210,22 @@ def test_normalize_feed_renames_group_and_raw_labels(spark):
         ("Sales", "Apps through the door", 10.0, None),
         ("Sales", "Bid Rate", 0.5, None),
     ]
+
+
+def test_latest_rows_tell_ties_apart_and_keep_missing_values(spark):
+    """Rows made up for the test: ties, a NaN, missing values and keys, and a row that comes twice."""
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    rows = [("a", 1.0, "x", late), ("a", 9.0, "z", early), ("a", None, "z", late), ("b", float("nan"), None, early), ("b", 5.0, None, early), (None, 2.0, "y", late), (None, 2.0, "y", late), ("c", None, None, None)]
+    df = spark.createDataFrame(rows, "key string, value double, label string, written timestamp")
+    latest = H.latest_rows(df, ["key"], ["written"])
+    assert latest.columns == df.columns
+    assert {(r.key, str(r.value), r.label, r.written) for r in latest.collect()} == {
+        ("a", "1.0", "x", late), ("b", "nan", None, early), (None, "2.0", "y", late), ("c", "None", None, None),
+    }
+
+
+def test_latest_rows_shuffle_each_column_once(spark):
+    df = spark.createDataFrame([("a", "x", 1)], "key string, label string, written int")
+    plan = H.latest_rows(df, ["key"], ["written"])._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert aggregate.count("label#") == 1
