control_bands: compute each frame statistic once

Symptom: control_bands spent most of its time in one window stage, 27 CPU seconds of about 32 over the larger test tables.
Evidence: mean and deviation stand in several result columns, and Spark evaluated their window expressions again for each.
Fix: add the frame statistics as columns first and derive the band from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 757 -> 353 s, shuffle 0.57 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 3472 -> 1416 s, shuffle 3.47 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 264 -> 89 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 674 -> 361 s, shuffle 0.57 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -91,12 +91,12 @@ def control_bands(
     """
     if min_points is None:
         min_points = max(window, 10)
-    s = non_null(series)
-    stats = frame_stats(F.col("value"), window)
-    position = F.row_number().over(by_date())
-    ready = (stats["count"] == window) & (position >= min_points)
-    mean = F.when(ready, stats["mean"])
-    std = F.when(ready, stats["stddev"])
+    stats = frame_stats(F.col("value"), window) | {"position": F.row_number().over(by_date())}
+    # Columns of their own: Spark evaluates a window expression again wherever it is repeated.
+    s = non_null(series).withColumns({f"_{name}": stat for name, stat in stats.items()})
+    ready = (F.col("_count") == window) & (F.col("_position") >= min_points)
+    mean = F.when(ready, F.col("_mean"))
+    std = F.when(ready, F.col("_stddev"))
     return s.select(
         *SERIES_KEY, "as_of_date", "value",
         mean.alias("mean"), std.alias("stddev"),

@@ -19,6 +19,7 @@ from lendpulse.operators import alert_log as L
 from lendpulse.operators import history as H
 from lendpulse.operators import rules as R
 from lendpulse.operators import sales as A
+from lendpulse.operators import series as S
 from lendpulse.operators import signals as G
 from lendpulse.schemas import ALERTS, HISTORY, METRIC_CATALOG
 
@@ -229,3 +230,11 @@ def test_latest_rows_shuffle_each_column_once(spark):
     plan = H.latest_rows(df, ["key"], ["written"])._jdf.queryExecution().optimizedPlan().toString()
     aggregate = next(line for line in plan.splitlines() if "Aggregate" in line)
     assert aggregate.count("label#") == 1
+
+
+def test_control_bands_compute_each_statistic_once(spark):
+    bands = S.control_bands(_series(spark, [1, 2, None, 3] * 5), window=3)
+    plan = bands._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("stddev_pop(") == plan.count("row_number()") == 1
+    got = [(r.value, r.mean, r.points_used) for r in bands.orderBy("as_of_date").collect()]
+    assert len(got) == 15 and got[8] == (3.0, None, 0) and got[9] == (1.0, 2.0, 3)
