refresh_replay: find the retention horizon and expired months in one pass

Symptom: refresh_replay read 20,616,490 rows over the larger test tables to return 956,840.
Evidence: each run scanned the merged history six times: for the months to archive, for the archive and for the kept rows, each time with one more scan for the horizon.
Fix: one aggregate by month gives the horizon and the expired months; the two writes then filter by a known date. All jobs that store a history this way gain.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 680 s, shuffle 1.96 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.24 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 3110 -> 2134 s, shuffle 11.29 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 19.44 -> 19.17 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 855 -> 725 s, shuffle 1.96 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.24 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -93,17 +93,32 @@ def retention_horizon(history: DataFrame, days: int) -> DataFrame:
     return history.agg(F.date_sub(F.max("as_of_date"), days - 1).alias("_horizon"))
 
 
-def split_retention(history: DataFrame, days: int = 730) -> DataFrame:
+def retention_months(history: DataFrame, days: int) -> tuple[dt.date | None, list[str]]:
+    """The first kept date and the ``yyyy_MM`` months that hold older rows, from one pass over the dates.
+
+    The driver gets one row per calendar month.
+    """
+    months = history.groupBy(year_month("as_of_date").alias("month")).agg(
+        F.min("as_of_date").alias("first"), F.max("as_of_date").alias("last")
+    )
+    found = [row for row in months.collect() if row["month"] is not None]
+    if not found or days <= 0:
+        return None, []
+    horizon = max(row["last"] for row in found) - dt.timedelta(days=days - 1)
+    return horizon, [row["month"] for row in found if row["first"] < horizon]
+
+
+def split_retention(history: DataFrame, days: int = 730, horizon: dt.date | None = None) -> DataFrame:
     """Every row once, flagged ``kept`` when it is inside the retention horizon.
 
-    The horizon is a scalar subquery (one global aggregate, partial per
-    partition), so flagging the rows needs no shuffle of the history itself.
-    ``days <= 0`` keeps everything.
+    Unless the caller knows the ``horizon``, it is a scalar subquery (one
+    global aggregate, partial per partition), so flagging the rows needs no
+    shuffle of the history itself. ``days <= 0`` keeps everything.
     """
     if days <= 0:
         return history.withColumn("kept", F.lit(True))
-    horizon = retention_horizon(history, days).scalar()
-    return history.withColumn("kept", F.col("as_of_date") >= horizon)
+    first_kept = retention_horizon(history, days).scalar() if horizon is None else F.lit(horizon)
+    return history.withColumn("kept", F.col("as_of_date") >= first_kept)
 
 
 def expired_rows(history: DataFrame, days: int = 730) -> DataFrame:

@@ -161,15 +161,17 @@ QUALIFY row_number() OVER (PARTITION BY as_of_date, window_days, section, metric
 )
 
 
-def merge_into_archive(expired: DataFrame, archive_dir: str) -> None:
+def merge_into_archive(expired: DataFrame, archive_dir: str, months: list[str] | None = None) -> None:
     """Fold expired rows into the monthly archive; per key the latest write wins.
 
-    Only the months of ``expired`` are read and replaced. A replacement that
-    an earlier run left unfinished is finished first, so no row is lost.
+    Only the months of ``expired`` are read and replaced; a caller that knows
+    them saves a pass over the rows. A replacement that an earlier run left
+    unfinished is finished first, so no row is lost.
     """
     spark = expired.sparkSession
     finish_replacement(spark, archive_dir, ARCHIVE, "archive_month")
-    months = [row[0] for row in expired.select(year_month("as_of_date")).distinct().collect()]
+    if months is None:
+        months = [row[0] for row in expired.select(year_month("as_of_date")).distinct().collect()]
     previous = None
     if path_exists(spark, archive_dir):
         previous = read_archive(spark, archive_dir).filter(F.col("archive_month").isin(months))
@@ -181,8 +183,9 @@ def store_history(history: DataFrame, base: str, archive_dir: str, days: int = 7
 
     ``history`` is evaluated several times, so it should be a stored table.
     """
-    flagged = H.split_retention(history, days)
-    merge_into_archive(flagged.filter(~F.col("kept")).drop("kept"), archive_dir)
+    horizon, months = H.retention_months(history, days)
+    flagged = H.split_retention(history, days, horizon)
+    merge_into_archive(flagged.filter(~F.col("kept")).drop("kept"), archive_dir, months)
     write_table(flagged.filter(F.col("kept")).drop("kept").sortWithinPartitions(*HISTORY_ORDER), f"{base}/history")
     return history.sparkSession.read.parquet(f"{base}/history").select(*HISTORY_COLUMNS)
 

@@ -238,3 +238,14 @@ def test_control_bands_compute_each_statistic_once(spark):
     assert plan.count("stddev_pop(") == plan.count("row_number()") == 1
     got = [(r.value, r.mean, r.points_used) for r in bands.orderBy("as_of_date").collect()]
     assert len(got) == 15 and got[8] == (3.0, None, 0) and got[9] == (1.0, 2.0, 3)
+
+
+def test_retention_months_are_those_with_expired_rows(spark):
+    dates = [D(2025, 1, 31), D(2025, 2, 1), D(2025, 2, 10), D(2025, 3, 1)]
+    history = _history(spark, [(day, 1, "S", "M", "m", 1.0, "count", "x", dt.datetime(2025, 3, 2)) for day in dates])
+    for days in (0, 1, 20, 21, 29, 30, 31, 90):
+        horizon, months = H.retention_months(history, days)
+        expired = {f"{r.as_of_date:%Y_%m}" for r in H.expired_rows(history, days).collect()}
+        assert set(months) == expired
+        assert H.split_retention(history, days, horizon).collect() == H.split_retention(history, days).collect()
+    assert H.retention_months(history.limit(0), 30) == (None, [])
