incremental_history_refresh: deduplicate the touched series once per batch

Symptom: incremental_history_refresh read 673 MB from shuffles over the larger test tables, though it wrote 356 MB.
Evidence: the serving snapshot reads the series three times; each time Spark picked the latest writes again and shuffled the rows by series again.
Fix: bring the series together by key and date once, with only the columns the snapshot needs, and keep them on disk until the batch is served.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2155 -> 2602 s, shuffle 4.13 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.97 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 688 -> 403 MB; at 6 GB of input CPU 9597 -> 7009 s, shuffle 24.64 -> 13.71 GB, spill 10.47 -> 1.40 GB, read 18.48 -> 22.80 GB, longest task 78 -> 24 s, peak JVM execution memory of a task 2987 -> 872 MB; with hot keys, at 1 GB of input CPU 2454 -> 1842 s, shuffle 4.13 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.96 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 655 -> 403 MB.

@@ -20,6 +20,7 @@ the next unprocessed file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,12 +94,21 @@ def rebuild_serving(
     series are kept as they are (with their own refresh time).
     """
     series = H.daily_series(read_history(spark, history_path))
-    rows = serving_snapshot(series if touched is None else series.join(touched, on=SERIES_KEY, how="left_semi"), rules).select(*SERVING_COLUMNS)
-    finish_replacement(spark, serving_path, rows.schema)
-    if touched is not None and path_exists(spark, serving_path):
-        kept = spark.read.parquet(serving_path).join(touched, on=SERIES_KEY, how="left_anti")
-        rows = rows.unionByName(kept.select(*SERVING_COLUMNS))
-    replace_stored(rows, serving_path)
+    if touched is not None:
+        series = series.join(touched, on=SERIES_KEY, how="left_semi")
+    # The snapshot reads the series several times, each time by series and mostly by date: they are brought together
+    # and sorted once, and kept on disk because they grow with the history.
+    series = series.select(*SERIES_KEY, "as_of_date", "metric_label", "value", "value_type").repartition(*SERIES_KEY)
+    series = series.sortWithinPartitions(*SERIES_KEY, "as_of_date").persist(StorageLevel.DISK_ONLY)
+    try:
+        rows = serving_snapshot(series, rules).select(*SERVING_COLUMNS)
+        finish_replacement(spark, serving_path, rows.schema)
+        if touched is not None and path_exists(spark, serving_path):
+            kept = spark.read.parquet(serving_path).join(touched, on=SERIES_KEY, how="left_anti")
+            rows = rows.unionByName(kept.select(*SERVING_COLUMNS))
+        replace_stored(rows, serving_path)
+    finally:
+        series.unpersist()
 
 
 def start_history_stream(

@@ -15,7 +15,7 @@ from lendpulse.operators.signals import SERVING_COLUMNS, serving_snapshot
 from lendpulse.operators.segments import daily_segment_rates
 from lendpulse.schemas import APPLICATIONS, HISTORY_COLUMNS, LOANS, METRIC_CATALOG, METRIC_HISTORY
 from lendpulse.streaming.accepts import start_accept_count_stream
-from lendpulse.streaming.history import read_history, start_history_stream
+from lendpulse.streaming.history import fold_batch, read_history, rebuild_serving, start_history_stream
 from lendpulse.streaming.segments import segment_counts, start_segment_counts_stream
 from tests.duck_compare import rows_of
 
@@ -124,3 +124,18 @@ def test_history_stream_equals_batch_upsert_and_replays_safely(spark):
 
     start_history_stream(spark, source, history, serving, f"{base}/ckpt-replay", rules).awaitTermination()
     assert rows(read_history(spark, history)) == stored
+
+
+def test_serving_rows_read_the_stored_history_once(spark, tmp_path, monkeypatch):
+    """Rows made up for the test."""
+    path, read = f"{tmp_path}/history", []
+    fold_batch(spark, spark.createDataFrame([_metric("2025-09-01", "A", 1.0, dt.datetime(2025, 9, 2))], METRIC_HISTORY), path)
+
+    def stored(rows, target):
+        leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+        read.extend(leaves.apply(i).toString() for i in range(leaves.size()))
+
+    monkeypatch.setattr("lendpulse.streaming.history.replace_stored", stored)
+    rebuild_serving(spark, path, _catalog(spark), f"{tmp_path}/serving")
+    assert any("InMemoryRelation" in leaf for leaf in read)
+    assert not [leaf for leaf in read if "refreshed_at" in leaf and "InMemoryRelation" not in leaf]
